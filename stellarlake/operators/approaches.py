@@ -50,25 +50,32 @@ def feed_entries(files: DataFrame) -> DataFrame:
     km = F.col("obj.estimated_diameter.kilometers")
     return entries.select(
         "file_path", "file_name", "landed_at", "date_position", "date_key", "list_position",
-        json_literal(F.col("obj.id")).alias("neo_id"),
+        F.col("obj.id").alias("neo_id"),
         F.col("obj.name").alias("name"),
-        json_literal(F.col("obj.absolute_magnitude_h")).alias("magnitude"),
+        F.col("obj.absolute_magnitude_h").alias("magnitude"),
         F.col("obj.is_potentially_hazardous_asteroid").alias("hazard"),
-        json_literal(km["estimated_diameter_min"]).alias("diameter_min"),
-        json_literal(km["estimated_diameter_max"]).alias("diameter_max"),
+        km["estimated_diameter_min"].alias("diameter_min"),
+        km["estimated_diameter_max"].alias("diameter_max"),
         first["close_approach_date_full"].alias("approach_time"),
-        json_literal(first["relative_velocity"]["kilometers_per_second"]).alias("speed"),
-        json_literal(first["miss_distance"]["kilometers"]).alias("distance"),
+        first["relative_velocity"]["kilometers_per_second"].alias("speed"),
+        first["miss_distance"]["kilometers"].alias("distance"),
         "ingestion_ts",
     )
 
 
+_TEXT_FIELDS = ("neo_id", "name", "magnitude", "hazard", "diameter_min", "diameter_max",
+                "approach_time", "speed", "distance")
+
+
 def unnest_feed(landing: DataFrame) -> DataFrame:
-    """Entries of every distinct well-formed feed file with the raw field texts."""
+    """Entries of every distinct well-formed feed file with the raw field texts.
+
+    JSON numbers and booleans appear as their literal text. Values parse the same from the
+    reader's own rendering, so only this raw view restores the literal form.
+    """
     return feed_entries(feed_files(landing)).select(
-        "file_path", "date_key", F.col("list_position").cast("int"), "neo_id", "name",
-        "magnitude", "hazard", "diameter_min", "diameter_max", "approach_time", "speed",
-        "distance", "ingestion_ts")
+        "file_path", "date_key", F.col("list_position").cast("int"),
+        *[json_literal(F.col(c)).alias(c) for c in _TEXT_FIELDS], "ingestion_ts")
 
 
 def parse_feed_measures(landing: DataFrame) -> DataFrame:
