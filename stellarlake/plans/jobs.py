@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
-from stellarlake.operators import loading, reports
+from stellarlake.operators import loading, models, reports, sampling, stored
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, APPROACHES_TABLE, POSITION_KEY, POSITIONS_TABLE
 from stellarlake.sources import tables
@@ -128,3 +128,57 @@ def q5_hazard_speed_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hazardous_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hazardous(tables.stored_approaches(spark, tables_dir))
+
+
+# Stored-table analyses -------------------------------------------------------------------------
+
+def distance_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.distance_band_counts(tables.stored_approaches(spark, tables_dir))
+
+
+def object_approach_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.object_approach_summary(tables.stored_approaches(spark, tables_dir))
+
+
+def monthly_fastest_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.monthly_fastest_hazards(tables.stored_approaches(spark, tables_dir))
+
+
+def position_feed_gaps(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 3600) -> DataFrame:
+    return stored.position_feed_gaps(tables.stored_positions(spark, tables_dir), max_gap_seconds)
+
+
+def implausible_position_jumps(spark: SparkSession, tables_dir: str, max_kms: float = 8.5) -> DataFrame:
+    return stored.implausible_position_jumps(tables.stored_positions(spark, tables_dir), max_kms)
+
+
+def daily_position_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.daily_position_coverage(tables.stored_positions(spark, tables_dir))
+
+
+def quadrant_hour_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.quadrant_hour_rollup(tables.stored_positions(spark, tables_dir))
+
+
+def approach_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.approach_times(tables.stored_approaches(spark, tables_dir))
+
+
+def stored_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.stored_table_checks(tables.stored_positions(spark, tables_dir),
+                                      tables.stored_approaches(spark, tables_dir))
+
+
+def magnitude_diameter_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.magnitude_diameter_fit(tables.stored_approaches(spark, tables_dir))
+
+
+def sample_positions_by_hour(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                             seed: int = 7) -> DataFrame:
+    rows = tables.stored_positions(spark, tables_dir).select(
+        "id", "timestamp_unix", "hora_utc", "latitude", "longitude")
+    return sampling.stratified_sample(rows, "hora_utc", "id", fraction, seed)
+
+
+def hazard_flag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.hazard_flag_classifier(tables.stored_approaches(spark, tables_dir))
