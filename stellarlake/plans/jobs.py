@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
-from stellarlake.operators import loading, models, reports, sampling, stored
+from stellarlake.operators import landing_views, loading, models, reports, sampling, stored
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, APPROACHES_TABLE, POSITION_KEY, POSITIONS_TABLE
 from stellarlake.sources import tables
@@ -182,3 +182,45 @@ def sample_positions_by_hour(spark: SparkSession, tables_dir: str, fraction: flo
 
 def hazard_flag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.hazard_flag_classifier(tables.stored_approaches(spark, tables_dir))
+
+
+# Landing-table views ---------------------------------------------------------------------------
+
+def late_landings(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
+    return landing_views.late_landings(tables.position_landing(spark, tables_dir),
+                                       tables.approach_landing(spark, tables_dir), max_delay_seconds)
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.redelivered_files(tables.position_landing(spark, tables_dir),
+                                           tables.approach_landing(spark, tables_dir))
+
+
+def stale_timestamp_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.stale_timestamp_runs(tables.position_landing(spark, tables_dir))
+
+
+def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.land_raw_documents(tables.position_landing(spark, tables_dir),
+                                            tables.approach_landing(spark, tables_dir))
+
+
+def mask_api_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.mask_api_keys(tables.approach_landing(spark, tables_dir))
+
+
+def malformed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.malformed_documents(tables.position_landing(spark, tables_dir),
+                                             tables.approach_landing(spark, tables_dir))
+
+
+def element_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.element_count_mismatch(tables.approach_landing(spark, tables_dir))
+
+
+def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.request_windows(tables.approach_landing(spark, tables_dir))
+
+
+def feed_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_views.feed_window_coverage(tables.approach_landing(spark, tables_dir))

@@ -24,6 +24,13 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("payload", _S),
 ])
 
+# Provenance fields every landed document carries.
+ENVELOPE = T.StructType([
+    T.StructField("_ingestion_ts", _S),
+    T.StructField("_source", _S),
+    T.StructField(CORRUPT_COLUMN, _S),
+])
+
 POSITION_DOCUMENT = T.StructType([
     T.StructField("timestamp", _S),
     T.StructField("iss_position", _struct("latitude", "longitude")),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellarlake.functions import file_name
-from stellarlake.schemas import CORRUPT_COLUMN, FEED_DOCUMENT, POSITION_DOCUMENT
+from stellarlake.schemas import CORRUPT_COLUMN, ENVELOPE, FEED_DOCUMENT, POSITION_DOCUMENT
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -83,3 +83,20 @@ def feed_documents(landing: DataFrame) -> DataFrame:
     return with_copy_identity(landing).select(
         "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload", doc.alias("doc"),
     ).withColumn("malformed", is_malformed(F.col("payload"), F.col("doc")))
+
+
+def envelope_documents(landing: DataFrame) -> DataFrame:
+    """One row per landed copy with the provenance fields and whether the payload is malformed.
+
+    Only the two provenance fields are materialised, so this is the cheap view for jobs that
+    treat documents as opaque files.
+    """
+    doc = parse_document(F.col("payload"), ENVELOPE)
+    return with_copy_identity(landing).select(
+        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload", doc.alias("doc"),
+    ).select(
+        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload",
+        is_malformed(F.col("payload"), F.col("doc")).alias("malformed"),
+        F.col("doc._ingestion_ts").alias("ingestion_ts"),
+        F.col("doc._source").alias("source"),
+    )
