@@ -59,6 +59,7 @@ def feed_entries(files: DataFrame) -> DataFrame:
         first["close_approach_date_full"].alias("approach_time"),
         first["relative_velocity"]["kilometers_per_second"].alias("speed"),
         first["miss_distance"]["kilometers"].alias("distance"),
+        F.col("obj.close_approach_data").alias("approach_list"),
         "ingestion_ts",
     )
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
-from stellarlake.operators import landing_views, loading, models, reports, sampling, stored
+from stellarlake.operators import (
+    feed_history, landing_views, loading, models, reports, sampling, stored,
+)
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, APPROACHES_TABLE, POSITION_KEY, POSITIONS_TABLE
 from stellarlake.sources import tables
@@ -224,3 +226,33 @@ def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_views.feed_window_coverage(tables.approach_landing(spark, tables_dir))
+
+
+# Feed history ----------------------------------------------------------------------------------
+
+def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.forecast_revisions(tables.approach_landing(spark, tables_dir))
+
+
+def hazard_flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.hazard_flag_changes(tables.approach_landing(spark, tables_dir))
+
+
+def object_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.object_catalog(tables.approach_landing(spark, tables_dir))
+
+
+def approx_distinct_objects_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.approx_distinct_objects_monthly(tables.approach_landing(spark, tables_dir))
+
+
+def approx_distance_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.approx_distance_quantiles_monthly(tables.approach_landing(spark, tables_dir))
+
+
+def nearest_listed_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.nearest_listed_approach(tables.approach_landing(spark, tables_dir))
+
+
+def object_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.object_alias_groups(spark, tables.approach_landing(spark, tables_dir))
