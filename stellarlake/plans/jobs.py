@@ -13,7 +13,9 @@ from stellarlake.operators import (
 )
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, APPROACHES_TABLE, POSITION_KEY, POSITIONS_TABLE
+from stellarlake.plans import cycle
 from stellarlake.sources import tables
+from stellarlake.workspace import new_work_dir
 
 
 # Parsing and cleaning ------------------------------------------------------------------------
@@ -256,3 +258,23 @@ def nearest_listed_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def object_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history.object_alias_groups(spark, tables.approach_landing(spark, tables_dir))
+
+
+# Whole runs ------------------------------------------------------------------------------------
+
+def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cycle.row_accounting(
+        tables.position_landing(spark, tables_dir), tables.approach_landing(spark, tables_dir),
+        tables.stored_positions(spark, tables_dir), tables.stored_approaches(spark, tables_dir))
+
+
+def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cycle.run_reports(
+        spark, tables.stored_positions(spark, tables_dir),
+        tables.stored_approaches(spark, tables_dir), new_work_dir(spark, "reports"))
+
+
+def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cycle.clean_csv_round_trip(
+        spark, tables.approach_landing(spark, tables_dir),
+        tables.position_landing(spark, tables_dir), new_work_dir(spark, "extracts"))
