@@ -139,3 +139,91 @@ def position_duplicates(landing: DataFrame) -> DataFrame:
         (F.col("latitude").eqNullSafe(F.col("winner_latitude"))
          & F.col("longitude").eqNullSafe(F.col("winner_longitude"))).alias("same_position"),
     )
+
+
+# The same cleaning in DuckDB SQL over ``position_landing``, for checking. DuckDB's JSON
+# functions fail on invalid text, so a document is swapped for ``{}`` before extraction unless
+# it is a valid JSON object.
+
+_DUCKDB_NUMBER = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+
+POSITION_FILES_SQL = rf"""
+WITH landed AS (
+  SELECT file_path, landed_at, payload,
+         row_number() OVER (PARTITION BY file_path ORDER BY landed_at, md5(payload)) AS copy_rank
+  FROM position_landing),
+gated AS (
+  SELECT file_path, landed_at, payload, regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+         CASE WHEN json_valid(payload) THEN payload ELSE 'null' END AS j0
+  FROM landed WHERE copy_rank = 1),
+docs AS (
+  SELECT *, NOT coalesce(json_type(j0) = 'OBJECT', false) AS malformed,
+         CASE WHEN json_type(j0) = 'OBJECT' THEN j0 ELSE '{{}}' END AS j
+  FROM gated),
+fields AS (
+  SELECT file_path, file_name, landed_at, payload, malformed,
+         json_extract_string(j, '$.timestamp') AS ts,
+         json_extract_string(j, '$.iss_position.latitude') AS lat,
+         json_extract_string(j, '$.iss_position.longitude') AS lon,
+         json_extract_string(j, '$.message') AS message,
+         json_extract_string(j, '$._ingestion_ts') AS ingestion_ts,
+         json_extract_string(j, '$._source') AS source
+  FROM docs),
+parsed AS (
+  SELECT *,
+         NOT malformed AND (ts IS NULL OR lat IS NULL OR lon IS NULL) AS incomplete,
+         coalesce(regexp_full_match(ts, {_DUCKDB_NUMBER}), false) AS ts_ok,
+         coalesce(regexp_full_match(lat, {_DUCKDB_NUMBER}), false)
+           AND coalesce(regexp_full_match(lon, {_DUCKDB_NUMBER}), false) AS coords_ok,
+         CAST(trunc(TRY_CAST(trim(ts) AS DECIMAL(38,9))) AS BIGINT) AS tsl,
+         TRY_CAST(trim(lat) AS DECIMAL(10,6)) AS lat6,
+         TRY_CAST(trim(lon) AS DECIMAL(10,6)) AS lon6,
+         TRY_CAST(trim(lat) AS DOUBLE) AS latd,
+         TRY_CAST(trim(lon) AS DOUBLE) AS lond
+  FROM fields),
+files AS (
+  SELECT *,
+         CASE WHEN malformed THEN 'malformed'
+              WHEN incomplete THEN NULL
+              WHEN NOT ts_ok OR tsl IS NULL OR tsl < -62135596800 OR tsl > 253402300799
+                THEN 'bad_timestamp'
+              WHEN NOT coords_ok THEN 'bad_coordinate'
+              WHEN lat6 IS NULL OR lon6 IS NULL THEN 'overflow'
+              WHEN coalesce(strlen(message) > 50, false) OR coalesce(strlen(source) > 50, false)
+                   OR coalesce(strlen(ingestion_ts) > 30, false) THEN 'too_long'
+         END AS reason
+  FROM parsed),
+valid AS (
+  SELECT * FROM files WHERE NOT malformed AND NOT incomplete AND reason IS NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tsl ORDER BY file_name, file_path) AS arrival
+  FROM valid)
+"""
+
+CLEAN_POSITIONS_SQL = POSITION_FILES_SQL + """
+SELECT tsl AS timestamp_unix, make_timestamp(tsl * 1000000) AS timestamp_utc,
+       lat6 AS latitude, lon6 AS longitude, CAST(hour(make_timestamp(tsl * 1000000)) AS INTEGER) AS hora_utc,
+       (CASE WHEN latd >= 0 THEN 'N' ELSE 'S' END) || (CASE WHEN lond >= 0 THEN 'E' ELSE 'W' END)
+         AS quadrante,
+       message, ingestion_ts, source
+FROM ranked WHERE arrival = 1
+"""
+
+INCOMPLETE_POSITIONS_SQL = POSITION_FILES_SQL + """
+SELECT file_path,
+       concat_ws(',', CASE WHEN ts IS NULL THEN 'timestamp' END,
+                 CASE WHEN lat IS NULL THEN 'latitude' END,
+                 CASE WHEN lon IS NULL THEN 'longitude' END) AS missing
+FROM files WHERE incomplete
+"""
+
+POSITION_REJECTS_SQL = POSITION_FILES_SQL + """
+SELECT file_path, reason, payload FROM files WHERE reason IS NOT NULL
+"""
+
+POSITION_DUPLICATES_SQL = POSITION_FILES_SQL + """
+SELECT r.file_path, r.tsl AS timestamp_unix, w.file_path AS winner_file_path,
+       (r.lat6 = w.lat6 AND r.lon6 = w.lon6) AS same_position
+FROM ranked r JOIN ranked w ON r.tsl = w.tsl AND w.arrival = 1
+WHERE r.arrival > 1
+"""

@@ -83,9 +83,10 @@ def quadrant_hour_rollup(positions: DataFrame) -> DataFrame:
 
 def distance_band_counts(approaches: DataFrame) -> DataFrame:
     """Approaches per month, lunar-distance band and hazard flag."""
-    ld = F.col("distancia_km") / F.lit(LUNAR_DISTANCE_KM)
-    band = (F.when(F.col("distancia_km").isNull(), "unknown")
-            .when(ld < 1, "<1").when(ld < 5, "1-5").when(ld < 20, "5-20").otherwise(">=20"))
+    km = F.col("distancia_km")
+    band = (F.when(km.isNull(), "unknown")
+            .when(km < LUNAR_DISTANCE_KM, "<1").when(km < 5 * LUNAR_DISTANCE_KM, "1-5")
+            .when(km < 20 * LUNAR_DISTANCE_KM, "5-20").otherwise(">=20"))
     return approaches.groupBy(
         month_text("data_referencia").alias("mes_referencia"), band.alias("band"),
         F.coalesce(F.col("is_perigoso") == 1, F.lit(False)).alias("hazardous"),
@@ -203,3 +204,88 @@ def magnitude_diameter_fit(approaches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_used"),
         F.regr_r2("y", "x").alias("r2"),
     )
+
+
+# The same analyses in DuckDB SQL over the stored tables, for checking.
+
+DISTANCE_BAND_COUNTS_SQL = """
+SELECT strftime(data_referencia, '%Y-%m') AS mes_referencia,
+       CASE WHEN distancia_km IS NULL THEN 'unknown'
+            WHEN distancia_km < 384400 THEN '<1'
+            WHEN distancia_km < 5 * 384400 THEN '1-5'
+            WHEN distancia_km < 20 * 384400 THEN '5-20'
+            ELSE '>=20' END AS band,
+       coalesce(is_perigoso = 1, false) AS hazardous,
+       count(*) AS approaches
+FROM neo_objects GROUP BY 1, 2, 3
+"""
+
+OBJECT_APPROACH_SUMMARY_SQL = """
+SELECT neo_id, count(*) AS approaches, min(data_referencia) AS first_date,
+       max(data_referencia) AS last_date, min(distancia_km) AS min_distancia_km,
+       max(velocidade_kms) AS max_velocidade_kms,
+       coalesce(bool_or(is_perigoso = 1), false) AS ever_hazardous,
+       CAST(count(DISTINCT nome) AS INTEGER) AS name_variants
+FROM neo_objects GROUP BY neo_id
+"""
+
+MONTHLY_FASTEST_HAZARDS_SQL = """
+SELECT mes_referencia, neo_id, data_referencia, velocidade_kms, rank_in_month
+FROM (SELECT strftime(data_referencia, '%Y-%m') AS mes_referencia, neo_id, data_referencia,
+             velocidade_kms,
+             CAST(rank() OVER (PARTITION BY strftime(data_referencia, '%Y-%m')
+                               ORDER BY velocidade_kms DESC) AS INTEGER) AS rank_in_month
+      FROM neo_objects WHERE is_perigoso = 1 AND velocidade_kms IS NOT NULL) t
+WHERE rank_in_month <= 3
+"""
+
+POSITION_FEED_GAPS_SQL = """
+SELECT gap_start, gap_end, gap_end - gap_start AS gap_seconds
+FROM (SELECT lag(timestamp_unix) OVER (ORDER BY timestamp_unix) AS gap_start,
+             timestamp_unix AS gap_end
+      FROM (SELECT DISTINCT timestamp_unix FROM iss_positions) d) t
+WHERE gap_end - gap_start > 3600
+"""
+
+DAILY_POSITION_COVERAGE_SQL = """
+SELECT CAST(timestamp_utc AS DATE) AS day, count(*) AS positions,
+       CAST(count(DISTINCT hour(timestamp_utc)) AS INTEGER) AS hours_covered,
+       min(timestamp_unix) AS first_ts, max(timestamp_unix) AS last_ts
+FROM iss_positions GROUP BY 1
+"""
+
+QUADRANT_HOUR_ROLLUP_SQL = """
+SELECT CASE GROUPING(quadrante, hora_utc) WHEN 0 THEN 'cell' WHEN 1 THEN 'quadrant'
+            ELSE 'all' END AS level,
+       quadrante, hora_utc, count(*) AS positions
+FROM iss_positions GROUP BY ROLLUP (quadrante, hora_utc)
+"""
+
+STORED_TABLE_CHECKS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN latitude >= 0 THEN 'N' ELSE 'S' END AS ns,
+            CASE WHEN longitude >= 0 THEN 'E' ELSE 'W' END AS ew
+  FROM iss_positions)
+SELECT 'iss_positions' AS "table", id, 'hour_mismatch' AS problem FROM p
+WHERE hora_utc IS NULL OR hora_utc <> hour(timestamp_utc)
+UNION ALL
+SELECT 'iss_positions', id, 'quadrant_mismatch' FROM p
+WHERE quadrante IS NULL OR NOT coalesce(length(quadrante) = 2
+      AND (substr(quadrante, 1, 1) = ns OR (latitude = 0 AND substr(quadrante, 1, 1) IN ('N', 'S')))
+      AND (substr(quadrante, 2, 1) = ew OR (longitude = 0 AND substr(quadrante, 2, 1) IN ('E', 'W'))), false)
+UNION ALL
+SELECT 'iss_positions', id, 'time_mismatch' FROM p
+WHERE NOT coalesce(timestamp_utc = make_timestamp(timestamp_unix * 1000000), false)
+UNION ALL
+SELECT 'iss_positions', id, 'nan_text' FROM p
+WHERE 'nan' IN (quadrante, message, ingestion_ts, source)
+UNION ALL
+SELECT 'iss_positions', id, 'empty_text' FROM p
+WHERE '' IN (quadrante, message, ingestion_ts, source)
+UNION ALL
+SELECT 'neo_objects', id, 'nan_text' FROM neo_objects
+WHERE 'nan' IN (neo_id, nome, data_aproximacao, ingestion_ts, source)
+UNION ALL
+SELECT 'neo_objects', id, 'empty_text' FROM neo_objects
+WHERE '' IN (neo_id, nome, data_aproximacao, ingestion_ts, source)
+"""

@@ -278,3 +278,8 @@ def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cycle.clean_csv_round_trip(
         spark, tables.approach_landing(spark, tables_dir),
         tables.position_landing(spark, tables_dir), new_work_dir(spark, "extracts"))
+
+
+def clean_positions_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-of-day profile straight from the landed position documents."""
+    return reports.hourly_profile(clean_positions(spark, tables_dir))

@@ -1,0 +1,25 @@
+"""DuckDB SQL of the jobs whose results SQL can state, keyed by job name."""
+
+from stellarlake.operators import landing_views, positions, reports, stored
+
+ORACLE_SQL = {
+    "clean_positions": positions.CLEAN_POSITIONS_SQL,
+    "incomplete_positions": positions.INCOMPLETE_POSITIONS_SQL,
+    "position_rejects": positions.POSITION_REJECTS_SQL,
+    "position_duplicates": positions.POSITION_DUPLICATES_SQL,
+    "q1_hourly_profile": reports.HOURLY_PROFILE_SQL,
+    "q2_nearest_approaches": reports.NEAREST_APPROACHES_SQL,
+    "q3_monthly_distance": reports.MONTHLY_DISTANCE_SQL,
+    "q4_quadrant_extents": reports.QUADRANT_EXTENTS_SQL,
+    "q5_hazard_speed_ranking": reports.HAZARD_SPEED_RANKING_SQL,
+    "hazardous_approaches": reports.HAZARDOUS_SQL,
+    "distance_band_counts": stored.DISTANCE_BAND_COUNTS_SQL,
+    "object_approach_summary": stored.OBJECT_APPROACH_SUMMARY_SQL,
+    "monthly_fastest_hazards": stored.MONTHLY_FASTEST_HAZARDS_SQL,
+    "position_feed_gaps": stored.POSITION_FEED_GAPS_SQL,
+    "daily_position_coverage": stored.DAILY_POSITION_COVERAGE_SQL,
+    "quadrant_hour_rollup": stored.QUADRANT_HOUR_ROLLUP_SQL,
+    "stored_table_checks": stored.STORED_TABLE_CHECKS_SQL,
+    "late_landings": landing_views.LATE_LANDINGS_SQL,
+    "redelivered_files": landing_views.REDELIVERED_FILES_SQL,
+}
