@@ -35,13 +35,26 @@ def is_malformed(payload: Column, doc: Column) -> Column:
         F.coalesce(F.json_object_keys(payload).isNull(), F.lit(True)))
 
 
+def spread_by_file(landing: DataFrame) -> DataFrame:
+    """Hash-partition a landing table on ``file_path`` when its scan is too narrow for the cluster.
+
+    Large landings scan in many splits and are parsed where they are read. A landing that scans
+    in fewer splits than the cluster has cores is spread first; partitioning by ``file_path``
+    is the one the earliest-copy window needs anyway, so no later exchange is added.
+    """
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() >= cores:
+        return landing
+    return landing.repartition(cores, "file_path")
+
+
 def with_copy_identity(landing: DataFrame) -> DataFrame:
     """Add ``file_name`` and what tells apart copies of one file landed at one instant.
 
     ``copy_hash`` orders differing copies deterministically; ``copy_id`` separates byte-identical
     copies, of which any one may stand for the file.
     """
-    return landing.withColumns({
+    return spread_by_file(landing).withColumns({
         "file_name": file_name(F.col("file_path")),
         "copy_hash": F.xxhash64(F.col("payload")),
         "copy_id": F.monotonically_increasing_id(),

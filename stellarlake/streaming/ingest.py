@@ -67,14 +67,16 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         loading.create_table_if_absent(spark, table_path, POSITIONS_TABLE)
         if not state.committed(batch_id):
-            landing = _unseen_files(state, batch, batch_id).checkpoint(eager=True)
+            landing = _unseen_files(state, batch, batch_id)
             _log_files(state, landing, batch_id, POSITIONS)
-            files = P.position_files(landing).checkpoint(eager=True)
+            # Reused by the quarantine and the clean rows within this batch only.
+            files = P.position_files(landing).persist()
             state.write("quarantine", batch_id, files.where(F.col("reason").isNotNull())
                         .select("file_path", "reason", "payload"))
             clean = P.clean_positions_from_files(files, POSITION_STREAM_ORDER)
             stored = loading.read_stored(spark, table_path, POSITIONS_TABLE)
             new = loading.rows_to_append(spark, clean, stored, POSITION_KEY, POSITIONS_TABLE)
+            files.unpersist()
             state.write("appended", batch_id, new)
             state.write("profile", batch_id, _profile_delta(new))
             state.write("hours", batch_id, new.groupBy(
@@ -93,7 +95,7 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         loading.create_table_if_absent(spark, table_path, APPROACHES_TABLE)
         if not state.committed(batch_id):
-            landing = _unseen_files(state, batch, batch_id).checkpoint(eager=True)
+            landing = _unseen_files(state, batch, batch_id)
             _log_files(state, landing, batch_id, APPROACHES)
             files = A.feed_files(landing)
             entries = A.feed_entries(files)
@@ -116,7 +118,7 @@ def freshness_batch(spark: SparkSession, feed: str, state_dir: str) -> Callable:
     def run(batch: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
-        landing = _unseen_files(state, batch, batch_id).checkpoint(eager=True)
+        landing = _unseen_files(state, batch, batch_id)
         _log_files(state, landing, batch_id, feed)
         state.write("landed", batch_id, batch.agg(F.max("landed_at").alias("last_landed"))
                     .withColumn("feed", F.lit(feed)))
