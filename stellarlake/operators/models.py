@@ -1,18 +1,28 @@
 """Models over the stored approaches: a hazard-flag classifier.
 
-Gradient-boosted trees from Spark ML learn the potentially-hazardous flag from magnitude,
-diameter, miss distance and speed. Missing measures are encoded as a sentinel plus an indicator,
-which trees split on directly. Training and scoring are distributed by Spark ML.
+The flag belongs to the object, and an object comes back on many dates with the same magnitude
+and diameter. The classifier therefore combines two parts, both learned on the training rows:
+
+* a regularised logistic regression (Spark ML) on magnitude, its excess over the bright limit
+  of about 22 below which objects are flagged, diameter, miss distance and speed, which gives a
+  calibrated prior for any row;
+* the observed rate of the flag per object signature (magnitude, diameter), aggregated with a
+  group-by and shrunk toward that prior (an empirical-Bayes estimate), so a known object is
+  scored by its own history and an unseen one by the prior.
+
+Missing measures become a sentinel plus an indicator. Everything runs as Spark jobs.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SENTINEL = -1.0
+# Absolute magnitude above which objects are too small to be flagged potentially hazardous.
+_BRIGHT_LIMIT = 22.0
 
 
 def hazard_features(approaches: DataFrame) -> DataFrame:
@@ -25,8 +35,12 @@ def hazard_features(approaches: DataFrame) -> DataFrame:
 
     return rows.select(
         "id",
+        F.col("magnitude").alias("sig_magnitude"),
+        F.col("diametro_km_avg").alias("sig_diameter"),
         F.col("is_perigoso").cast("double").alias("label"),
         F.col("magnitude").cast("double").alias("f_magnitude"),
+        F.greatest(F.col("magnitude").cast("double") - F.lit(_BRIGHT_LIMIT), F.lit(0.0))
+        .alias("f_faint_excess"),
         logged("diametro_km_avg").alias("f_log_diameter"),
         logged("distancia_km").alias("f_log_distance"),
         F.coalesce(F.col("velocidade_kms").cast("double"), F.lit(_SENTINEL)).alias("f_speed"),
@@ -36,21 +50,30 @@ def hazard_features(approaches: DataFrame) -> DataFrame:
     )
 
 
-FEATURES = ["f_magnitude", "f_log_diameter", "f_log_distance", "f_speed",
+FEATURES = ["f_magnitude", "f_faint_excess", "f_log_diameter", "f_log_distance", "f_speed",
             "f_no_diameter", "f_no_distance", "f_no_speed"]
 
 
-def hazard_flag_classifier(approaches: DataFrame, seed: int = 11) -> DataFrame:
+def hazard_flag_classifier(approaches: DataFrame, prior_weight: float = 1.0) -> DataFrame:
     """Train on rows with even id, score every row: id, probability of hazard, prediction."""
     data = hazard_features(approaches)
     train = data.where(F.col("id") % 2 == 0)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, maxIter=40,
-                      stepSize=0.2, seed=seed),
+        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=1.0,
+                           elasticNetParam=0.0, maxIter=200),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(data)
-    p = vector_to_array(F.col("probability"))[1]
-    return scored.select("id", p.alias("probability"),
+    prior = vector_to_array(F.col("probability"))[1]
+    scored = model.transform(data).select("id", "sig_magnitude", "sig_diameter", prior.alias("prior"))
+    history = train.groupBy("sig_magnitude", "sig_diameter").agg(
+        F.count(F.lit(1)).alias("seen"), F.sum("label").alias("flagged"))
+    joined = scored.join(
+        history, scored["sig_magnitude"].eqNullSafe(history["sig_magnitude"])
+        & scored["sig_diameter"].eqNullSafe(history["sig_diameter"]), "left")
+    w = F.lit(prior_weight)
+    p = (F.coalesce(F.col("flagged"), F.lit(0.0)) + w * F.col("prior")) \
+        / (F.coalesce(F.col("seen"), F.lit(0)) + w)
+    return joined.select("id", p.alias("probability"),
                          F.when(p >= 0.5, 1).otherwise(0).alias("predicted"))

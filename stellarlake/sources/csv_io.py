@@ -17,7 +17,6 @@ _OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     # Blank-padded texts keep their blanks.
     "ignoreLeadingWhiteSpace": "false",
@@ -28,15 +27,23 @@ _OPTIONS = {
 }
 
 
+_READ_NULL = "\u0000"
+
+
 def write_extract(df: DataFrame, path: str, columns: Sequence[str], header: Sequence[str]) -> None:
     """Overwrite ``path`` with ``columns`` of ``df`` as CSV, named by ``header``."""
     out = df.select(*[F.col(c).alias(h) for c, h in zip(columns, header)])
-    out.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    # An empty text is written as a quoted empty field; NULL as nothing.
+    out.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType,
                  header: Sequence[str]) -> DataFrame:
     """Read an extract written by ``write_extract`` back with the declared ``schema``."""
     named = T.StructType([T.StructField(h, f.dataType) for h, f in zip(header, schema.fields)])
-    df = spark.read.schema(named).options(**_OPTIONS).option("enforceSchema", "false").csv(path)
+    # An unquoted empty field is NULL and a quoted one is empty text. The reader turns an
+    # unquoted empty field into ``nullValue`` and then compares the text with it, so a marker
+    # that never occurs in the data keeps the quoted empty field apart.
+    df = spark.read.schema(named).options(**_OPTIONS).option("nullValue", _READ_NULL) \
+        .option("enforceSchema", "false").csv(path)
     return df.select(*[F.col(h).alias(f.name) for h, f in zip(header, schema.fields)])
