@@ -21,6 +21,13 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def read_stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table, or an empty one with its schema when none exists yet."""
+    if table_exists(spark, path, schema):
+        return read_stored(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
         read_stored(spark, path, schema).limit(0).collect()
