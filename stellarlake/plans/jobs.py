@@ -283,3 +283,8 @@ def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_positions_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-of-day profile straight from the landed position documents."""
     return reports.hourly_profile(clean_positions(spark, tables_dir))
+
+
+# The same in DuckDB SQL: the cleaned positions fed to the hourly profile.
+CLEAN_POSITIONS_HOURLY_PROFILE_SQL = reports.HOURLY_PROFILE_SQL.replace(
+    "FROM iss_positions", "FROM (" + P.CLEAN_POSITIONS_SQL + ") clean_positions")

@@ -1,9 +1,11 @@
 """DuckDB SQL of the jobs whose results SQL can state, keyed by job name."""
 
 from stellarlake.operators import landing_views, positions, reports, stored
+from stellarlake.plans import jobs
 
 ORACLE_SQL = {
     "clean_positions": positions.CLEAN_POSITIONS_SQL,
+    "clean_positions_hourly_profile": jobs.CLEAN_POSITIONS_HOURLY_PROFILE_SQL,
     "incomplete_positions": positions.INCOMPLETE_POSITIONS_SQL,
     "position_rejects": positions.POSITION_REJECTS_SQL,
     "position_duplicates": positions.POSITION_DUPLICATES_SQL,
