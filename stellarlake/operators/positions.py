@@ -110,7 +110,10 @@ def clean_positions(landing: DataFrame) -> DataFrame:
 def scan_position_snapshots(landing: DataFrame) -> DataFrame:
     """Every distinct file once, with its name and the document's field texts."""
     files = earliest_copy(position_documents(landing))
-    text = lambda c: F.when(~F.col("malformed"), json_literal(F.col(c))).alias(c)
+
+    def text(c):
+        return F.when(~F.col("malformed"), json_literal(F.col(c))).alias(c)
+
     return files.select(
         "file_path", "file_name", "landed_at", "malformed",
         text("timestamp"), text("latitude"), text("longitude"),

@@ -12,7 +12,7 @@ from stellarlake.operators import (
     feed_history, landing_views, loading, models, reports, sampling, stored,
 )
 from stellarlake.operators import positions as P
-from stellarlake.schemas import APPROACH_KEY, APPROACHES_TABLE, POSITION_KEY, POSITIONS_TABLE
+from stellarlake.schemas import APPROACH_KEY, POSITION_KEY, POSITIONS_TABLE
 from stellarlake.plans import cycle
 from stellarlake.sources import tables
 from stellarlake.workspace import new_work_dir

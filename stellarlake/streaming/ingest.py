@@ -208,7 +208,7 @@ def alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, state_dirs: dict) -> DataFrame:
     """Per feed: files landed, newest landing, newest fetch and worst landing delay."""
-    out = None
+    parts = []
     for feed, state_dir in state_dirs.items():
         state = BatchState(spark, state_dir)
         files = state.read("files")
@@ -218,10 +218,20 @@ def feed_freshness(spark: SparkSession, state_dirs: dict) -> DataFrame:
         fetched = fetch_time_from_name(F.col("file_path"))
         delay = ((utc_epoch_micros("landed_at") - utc_epoch_seconds(fetched) * F.lit(1_000_000))
                  / F.lit(1_000_000)).cast("long")
-        f = files.select(F.lit(feed).alias("feed"), fetched.alias("fetched"), delay.alias("delay")) \
-            .groupBy("feed").agg(F.count(F.lit(1)).alias("files"), F.max("fetched").alias("last_fetch"),
-                                 F.max("delay").alias("max_delay_seconds"))
-        l = landed.groupBy("feed").agg(F.max("last_landed").alias("last_landed"))
-        one = f.join(l, "feed").select("feed", "files", "last_landed", "last_fetch", "max_delay_seconds")
-        out = one if out is None else out.unionByName(one)
-    return out
+        parts.append(files.select(
+            F.lit(feed).alias("feed"), F.lit(1).alias("files"),
+            F.lit(None).cast("timestamp").alias("last_landed"), fetched.alias("last_fetch"),
+            delay.alias("max_delay_seconds")))
+        parts.append(landed.select(
+            F.lit(feed).alias("feed"), F.lit(0).alias("files"), "last_landed",
+            F.lit(None).cast("timestamp_ntz").alias("last_fetch"),
+            F.lit(None).cast("long").alias("max_delay_seconds")))
+    if not parts:
+        return spark.createDataFrame([], "feed string, files bigint, last_landed timestamp, "
+                                         "last_fetch timestamp_ntz, max_delay_seconds bigint")
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("feed").agg(
+        F.sum("files").cast("long").alias("files"), F.max("last_landed").alias("last_landed"),
+        F.max("last_fetch").alias("last_fetch"), F.max("max_delay_seconds").alias("max_delay_seconds"))

@@ -5,7 +5,6 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stellarlake.operators import approaches as A  # noqa: F401  (used by the tests)
 from stellarlake.schemas import APPROACHES_TABLE, LANDING_SCHEMA, POSITIONS_TABLE
 
 BASE = dt.datetime(2026, 6, 1, 0, 0, 0)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from stellarlake.operators import approaches as A
 from stellarlake.operators import loading
 from stellarlake.schemas import POSITIONS_TABLE, APPROACHES_TABLE
 from stellarlake.streaming import ingest
@@ -90,7 +91,7 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
 def test_stored_keys_win_and_alerts_fire_once(spark, tmp_path):
     table, state = str(tmp_path / "neo"), str(tmp_path / "state")
     seed = fixtures.golden_approaches(spark)
-    loading.append_unseen(spark, fixtures.A.clean_approaches(seed).where(F.col("neo_id") == "1001"),
+    loading.append_unseen(spark, A.clean_approaches(seed).where(F.col("neo_id") == "1001"),
                           table, ["neo_id", "data_referencia"], APPROACHES_TABLE)
     fn = ingest.approach_batch(spark, table, state)
     fn(seed, 0)
