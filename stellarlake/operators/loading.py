@@ -8,7 +8,7 @@ own output. Surrogate ids start above the stored maximum and are dense: each par
 new rows gets an offset equal to the rows of the partitions before it.
 """
 
-from typing import Sequence
+from typing import Optional, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,9 +47,23 @@ def max_id(stored: DataFrame) -> int:
     return stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored (exact comparison of the key values)."""
-    return batch.join(stored.select(*key).distinct(), list(key), "left_anti")
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str],
+                range_column: Optional[str] = None) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored (exact comparison of the key values).
+
+    With ``range_column`` (a key column that grows with time), the stored keys are first
+    restricted to the batch's range of that column. The batch must then be materialised; the
+    range filter reaches the Parquet scan, whose statistics skip the files of older loads, so
+    an hourly load does not read the key column of all history.
+    """
+    stored_keys = stored.select(*key)
+    if range_column is not None:
+        lo, hi = batch.agg(F.min(range_column), F.max(range_column)).first()
+        if lo is None:
+            stored_keys = stored_keys.limit(0)
+        else:
+            stored_keys = stored_keys.where(F.col(range_column).between(lo, hi))
+    return batch.join(stored_keys.distinct(), list(key), "left_anti")
 
 
 def with_dense_ids(rows: DataFrame, first_id: int, id_column: str = "id") -> DataFrame:
@@ -70,11 +84,17 @@ def with_dense_ids(rows: DataFrame, first_id: int, id_column: str = "id") -> Dat
     return joined.withColumn(id_column, new_id).drop("_pid", "_mono", "_off", "_base")
 
 
+# Key column of each stored table that grows with time, used to bound the anti-join.
+RANGE_COLUMNS = {"timestamp_unix": "timestamp_unix", "data_referencia": "data_referencia"}
+
+
 def rows_to_append(spark: SparkSession, batch: DataFrame, stored: DataFrame,
                    key: Sequence[str], schema: T.StructType) -> DataFrame:
     """The rows an insert-if-absent load would append, with new ids, materialised."""
     base = max_id(stored)
-    new = unseen_rows(batch, stored, key).checkpoint(eager=True)
+    range_column = next((RANGE_COLUMNS[k] for k in key if k in RANGE_COLUMNS), None)
+    batch = batch.checkpoint(eager=True)
+    new = unseen_rows(batch, stored, key, range_column).checkpoint(eager=True)
     with_ids = with_dense_ids(new, base + 1)
     return with_ids.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
         .checkpoint(eager=True)
@@ -90,5 +110,6 @@ def append_unseen(spark: SparkSession, batch: DataFrame, table_path: str,
     create_table_if_absent(spark, table_path, schema)
     stored = read_stored(spark, table_path, schema)
     new = rows_to_append(spark, batch, stored, key, schema)
-    new.write.mode("append").parquet(table_path)
+    # Sorted files keep tight key statistics, which later loads use to skip them.
+    new.sortWithinPartitions(*key).write.mode("append").parquet(table_path)
     return new

@@ -42,14 +42,29 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
             .parquet(landing_dir))
 
 
+def _fetch_day(path_col):
+    return F.to_date(fetch_time_from_name(path_col))
+
+
 def _unseen_files(state: BatchState, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of files that no earlier batch has seen.
+
+    The ledger of seen files grows with all history, so it is first restricted to the fetch
+    days this batch carries; the ledger files of other days are skipped by their statistics.
+    """
     seen = state.earlier("files", batch_id)
-    return batch if seen is None else batch.join(seen.select("file_path"), "file_path", "left_anti")
+    if seen is None:
+        return batch
+    lo, hi = batch.select(_fetch_day(F.col("file_path")).alias("d")).agg(F.min("d"), F.max("d")).first()
+    if lo is not None:
+        seen = seen.where(F.col("fetch_day").between(lo, hi) | F.col("fetch_day").isNull())
+    return batch.join(seen.select("file_path"), "file_path", "left_anti")
 
 
 def _log_files(state: BatchState, landing: DataFrame, batch_id: int, feed: str) -> None:
     state.write("files", batch_id, landing.groupBy("file_path").agg(
-        F.min("landed_at").alias("landed_at")).withColumn("feed", F.lit(feed)))
+        F.min("landed_at").alias("landed_at")).withColumns({
+            "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}))
 
 
 def _append_logged(spark: SparkSession, state: BatchState, batch_id: int, table_path: str,
@@ -57,7 +72,8 @@ def _append_logged(spark: SparkSession, state: BatchState, batch_id: int, table_
     logged = state.read_batch("appended", batch_id).drop("batch_id")
     stored = loading.read_stored(spark, table_path, schema)
     missing = loading.unseen_rows(logged, stored, key)
-    missing.select(*[f.name for f in schema.fields]).write.mode("append").parquet(table_path)
+    missing.select(*[f.name for f in schema.fields]).sortWithinPartitions(*key) \
+        .write.mode("append").parquet(table_path)
 
 
 def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Callable:
