@@ -16,7 +16,6 @@ Missing measures become a sentinel plus an indicator. Everything runs as Spark j
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +53,15 @@ FEATURES = ["f_magnitude", "f_faint_excess", "f_log_diameter", "f_log_distance",
             "f_no_diameter", "f_no_distance", "f_no_speed"]
 
 
+def fitted_probability(std, weights, intercept: float):
+    """Logistic probability of the scaled features, as a column expression."""
+    logit = F.lit(float(intercept))
+    for name, sd, w in zip(FEATURES, std, weights):
+        if sd > 0:
+            logit = logit + F.col(name) * F.lit(float(w) / float(sd))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+
+
 def hazard_flag_classifier(approaches: DataFrame, prior_weight: float = 1.0) -> DataFrame:
     """Train on rows with even id, score every row: id, probability of hazard, prediction."""
     data = hazard_features(approaches)
@@ -65,8 +73,10 @@ def hazard_flag_classifier(approaches: DataFrame, prior_weight: float = 1.0) ->
                            elasticNetParam=0.0, maxIter=200),
     ])
     model = pipeline.fit(train)
-    prior = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(data).select("id", "sig_magnitude", "sig_diameter", prior.alias("prior"))
+    # Score with the fitted weights as column arithmetic: no model object travels to the tasks.
+    prior = fitted_probability(model.stages[1].std.toArray(), model.stages[2].coefficients.toArray(),
+                               model.stages[2].intercept)
+    scored = data.select("id", "sig_magnitude", "sig_diameter", prior.alias("prior"))
     history = train.groupBy("sig_magnitude", "sig_diameter").agg(
         F.count(F.lit(1)).alias("seen"), F.sum("label").alias("flagged"))
     joined = scored.join(

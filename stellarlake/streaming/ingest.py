@@ -83,9 +83,9 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         loading.create_table_if_absent(spark, table_path, POSITIONS_TABLE)
         if not state.committed(batch_id):
-            landing = _unseen_files(state, batch, batch_id)
+            # The micro-batch is bounded by the trigger size; it is read once and reused.
+            landing = _unseen_files(state, batch, batch_id).persist()
             _log_files(state, landing, batch_id, POSITIONS)
-            # Reused by the quarantine and the clean rows within this batch only.
             files = P.position_files(landing).persist()
             state.write("quarantine", batch_id, files.where(F.col("reason").isNotNull())
                         .select("file_path", "reason", "payload"))
@@ -93,6 +93,7 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
             stored = loading.read_stored(spark, table_path, POSITIONS_TABLE)
             new = loading.rows_to_append(spark, clean, stored, POSITION_KEY, POSITIONS_TABLE)
             files.unpersist()
+            landing.unpersist()
             state.write("appended", batch_id, new)
             state.write("profile", batch_id, _profile_delta(new))
             state.write("hours", batch_id, new.groupBy(
@@ -111,7 +112,7 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         loading.create_table_if_absent(spark, table_path, APPROACHES_TABLE)
         if not state.committed(batch_id):
-            landing = _unseen_files(state, batch, batch_id)
+            landing = _unseen_files(state, batch, batch_id).persist()
             _log_files(state, landing, batch_id, APPROACHES)
             files = A.feed_files(landing)
             entries = A.feed_entries(files)
@@ -119,6 +120,7 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
             clean = A.clean_approaches_from_valid(valid, APPROACH_STREAM_ORDER)
             stored = loading.read_stored(spark, table_path, APPROACHES_TABLE)
             new = loading.rows_to_append(spark, clean, stored, APPROACH_KEY, APPROACHES_TABLE)
+            landing.unpersist()
             state.write("appended", batch_id, new)
             state.write("alerts", batch_id, hazard_alerts(new))
             state.commit(batch_id)
