@@ -196,3 +196,201 @@ def scan_feed_snapshots(landing: DataFrame) -> DataFrame:
         F.when(ok, F.col("doc._ingestion_ts")).alias("ingestion_ts"),
         F.when(ok, F.col("doc._source")).alias("source"),
     )
+
+
+# The same unnesting and cleaning in DuckDB SQL over ``approach_landing``, for checking. A
+# document is swapped for ``{}`` unless it is a valid JSON object, since DuckDB's JSON functions
+# fail on invalid text.
+
+_DUCKDB_NUMBER = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+
+FEED_ENTRIES_SQL = rf"""
+WITH landed AS (
+  SELECT file_path, landed_at, payload,
+         row_number() OVER (PARTITION BY file_path ORDER BY landed_at, md5(payload)) AS copy_rank
+  FROM approach_landing),
+gated AS (
+  SELECT file_path, landed_at, payload, regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+         CASE WHEN json_valid(payload) THEN payload ELSE 'null' END AS j0
+  FROM landed WHERE copy_rank = 1),
+docs AS (
+  SELECT *, NOT coalesce(json_type(j0) = 'OBJECT', false) AS malformed,
+         CASE WHEN json_type(j0) = 'OBJECT' THEN j0 ELSE '{{}}' END AS j
+  FROM gated),
+dates AS (
+  SELECT file_path, file_name, j, unnest(json_keys(j, '$.near_earth_objects')) AS date_key,
+         generate_subscripts(json_keys(j, '$.near_earth_objects'), 1) - 1 AS date_position
+  FROM docs WHERE NOT malformed AND json_type(j, '$.near_earth_objects') = 'OBJECT'),
+lists AS (
+  SELECT file_path, file_name, date_key, date_position,
+         json_extract_string(j, '$._ingestion_ts') AS ingestion_ts,
+         json_extract(j, '$.near_earth_objects."' || date_key || '"') AS lst
+  FROM dates),
+arrays AS (
+  SELECT *, CAST(CASE WHEN json_type(lst) = 'ARRAY' THEN lst ELSE '[]' END AS JSON[]) AS objs
+  FROM lists),
+objects AS (
+  SELECT file_path, file_name, date_key, date_position, ingestion_ts,
+         unnest(objs) AS obj, generate_subscripts(objs, 1) - 1 AS list_position
+  FROM arrays),
+entries AS (
+  SELECT file_path, file_name, date_key, date_position, list_position, ingestion_ts, obj,
+         json_extract_string(obj, '$.id') AS neo_id,
+         json_extract_string(obj, '$.name') AS name,
+         json_extract_string(obj, '$.absolute_magnitude_h') AS magnitude_text,
+         json_extract_string(obj, '$.is_potentially_hazardous_asteroid') AS hazard,
+         json_extract_string(obj, '$.estimated_diameter.kilometers.estimated_diameter_min') AS dmin,
+         json_extract_string(obj, '$.estimated_diameter.kilometers.estimated_diameter_max') AS dmax,
+         json_extract_string(obj, '$.close_approach_data[0].close_approach_date_full') AS approach_time,
+         json_extract_string(obj, '$.close_approach_data[0].relative_velocity.kilometers_per_second') AS speed,
+         json_extract_string(obj, '$.close_approach_data[0].miss_distance.kilometers') AS distance
+  FROM objects),
+typed AS (
+  SELECT *,
+         neo_id IS NULL OR distance IS NULL OR speed IS NULL AS incomplete,
+         CASE WHEN regexp_full_match(date_key, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(date_key AS DATE) END AS data_referencia,
+         coalesce(approach_time, date_key) AS data_aproximacao,
+         coalesce(regexp_full_match(dmin, {_DUCKDB_NUMBER}), false)
+           AND coalesce(regexp_full_match(dmax, {_DUCKDB_NUMBER}), false)
+           AND TRY_CAST(trim(dmin) AS DOUBLE) <> 0 AND TRY_CAST(trim(dmax) AS DOUBLE) <> 0 AS bounds_ok,
+         coalesce(regexp_full_match(speed, {_DUCKDB_NUMBER}), false) AS speed_ok,
+         coalesce(regexp_full_match(distance, {_DUCKDB_NUMBER}), false) AS distance_ok,
+         coalesce(regexp_full_match(magnitude_text, {_DUCKDB_NUMBER}), false) AS magnitude_ok,
+         lower(trim(hazard)) AS flag
+  FROM entries),
+measured AS (
+  SELECT *,
+         CASE WHEN bounds_ok THEN TRY_CAST((TRY_CAST(trim(dmin) AS DECIMAL(30,18))
+                                           + TRY_CAST(trim(dmax) AS DECIMAL(30,18))) * 0.5
+                                          AS DECIMAL(12,6)) END AS diametro_km_avg,
+         CASE WHEN speed_ok THEN TRY_CAST(trim(speed) AS DECIMAL(12,6)) END AS velocidade_kms,
+         CASE WHEN distance_ok THEN TRY_CAST(trim(distance) AS DECIMAL(20,3)) END AS distancia_km,
+         CASE WHEN magnitude_ok THEN TRY_CAST(trim(magnitude_text) AS DECIMAL(8,3)) END AS magnitude,
+         CASE WHEN flag IN ('true', '1') THEN 1 ELSE 0 END AS is_perigoso
+  FROM typed),
+checked AS (
+  SELECT *,
+         CASE WHEN incomplete THEN NULL
+              WHEN data_referencia IS NULL THEN 'bad_date_key'
+              WHEN hazard IS NOT NULL AND NOT coalesce(flag IN ('true', 'false', '1', '0'), false)
+                THEN 'bad_hazard_flag'
+              WHEN strlen(neo_id) > 20 OR coalesce(strlen(name) > 200, false)
+                   OR strlen(data_aproximacao) > 50 OR coalesce(strlen(ingestion_ts) > 30, false)
+                THEN 'too_long'
+              WHEN (speed_ok AND velocidade_kms IS NULL) OR (distance_ok AND distancia_km IS NULL)
+                   OR (magnitude_ok AND magnitude IS NULL) OR (bounds_ok AND diametro_km_avg IS NULL)
+                THEN 'overflow'
+         END AS reason
+  FROM measured),
+valid AS (
+  SELECT *, row_number() OVER (PARTITION BY neo_id, data_referencia
+                               ORDER BY file_name, file_path, date_position, list_position) AS arrival
+  FROM checked WHERE NOT incomplete AND reason IS NULL)
+"""
+
+CLEAN_APPROACHES_SQL = FEED_ENTRIES_SQL + """
+SELECT neo_id, name AS nome, data_referencia, data_aproximacao, diametro_km_avg, velocidade_kms,
+       distancia_km, is_perigoso, magnitude, ingestion_ts, 'nasa_neows' AS source
+FROM valid WHERE arrival = 1
+"""
+
+INCOMPLETE_APPROACHES_SQL = FEED_ENTRIES_SQL + """
+SELECT file_path, date_key, CAST(list_position AS INTEGER) AS list_position,
+       concat_ws(',', CASE WHEN neo_id IS NULL THEN 'id' END,
+                 CASE WHEN distance IS NULL THEN 'distance' END,
+                 CASE WHEN speed IS NULL THEN 'speed' END) AS missing
+FROM checked WHERE incomplete
+"""
+
+APPROACH_REJECTS_SQL = FEED_ENTRIES_SQL + """
+SELECT file_path, date_key, CAST(list_position AS INTEGER) AS list_position, neo_id, reason
+FROM checked WHERE reason IS NOT NULL
+"""
+
+APPROACH_DUPLICATES_SQL = FEED_ENTRIES_SQL + """
+SELECT v.file_path, v.date_key, CAST(v.list_position AS INTEGER) AS list_position, v.neo_id,
+       v.data_referencia, w.file_path AS winner_file_path,
+       CAST(w.list_position AS INTEGER) AS winner_list_position,
+       (v.distancia_km IS NOT DISTINCT FROM w.distancia_km
+        AND v.velocidade_kms IS NOT DISTINCT FROM w.velocidade_kms
+        AND v.is_perigoso IS NOT DISTINCT FROM w.is_perigoso) AS same_values
+FROM valid v JOIN valid w
+  ON v.neo_id = w.neo_id AND v.data_referencia = w.data_referencia AND w.arrival = 1
+WHERE v.arrival > 1
+"""
+
+PARSE_FEED_MEASURES_SQL = FEED_ENTRIES_SQL + """
+SELECT file_path, date_key, CAST(list_position AS INTEGER) AS list_position,
+       CASE WHEN distance_ok THEN TRY_CAST(trim(distance) AS DOUBLE) END AS distance,
+       CASE WHEN speed_ok THEN TRY_CAST(trim(speed) AS DOUBLE) END AS speed,
+       CASE WHEN magnitude_ok THEN TRY_CAST(trim(magnitude_text) AS DOUBLE) END AS magnitude,
+       CASE WHEN coalesce(regexp_full_match(dmin, """ + _DUCKDB_NUMBER + """), false)
+            THEN TRY_CAST(trim(dmin) AS DOUBLE) END AS diameter_min,
+       CASE WHEN coalesce(regexp_full_match(dmax, """ + _DUCKDB_NUMBER + """), false)
+            THEN TRY_CAST(trim(dmax) AS DOUBLE) END AS diameter_max
+FROM typed
+"""
+
+ALREADY_STORED_APPROACHES_SQL = FEED_ENTRIES_SQL + """
+SELECT v.neo_id, v.data_referencia, s.distancia_km AS stored_distancia_km,
+       v.distancia_km AS landed_distancia_km, s.velocidade_kms AS stored_velocidade_kms,
+       v.velocidade_kms AS landed_velocidade_kms,
+       (v.distancia_km IS DISTINCT FROM s.distancia_km
+        OR v.velocidade_kms IS DISTINCT FROM s.velocidade_kms) AS differs
+FROM valid v JOIN neo_objects s ON s.neo_id = v.neo_id AND s.data_referencia = v.data_referencia
+WHERE v.arrival = 1
+"""
+
+SCAN_FEED_SNAPSHOTS_SQL = FEED_ENTRIES_SQL + r"""
+, counted AS (SELECT file_path, count(*) AS n FROM objects GROUP BY file_path)
+SELECT d.file_path, d.landed_at, d.malformed,
+       CASE WHEN NOT d.malformed
+                 AND regexp_full_match(json_extract_string(d.j, '$.element_count'), '\s*-?[0-9]+\s*')
+            THEN TRY_CAST(trim(json_extract_string(d.j, '$.element_count')) AS BIGINT) END
+         AS element_count,
+       CASE WHEN NOT d.malformed THEN coalesce(
+            CASE WHEN json_type(d.j, '$.near_earth_objects') = 'OBJECT'
+                 THEN json_keys(d.j, '$.near_earth_objects') END, []) END AS date_keys,
+       CASE WHEN NOT d.malformed THEN coalesce(c.n, 0) END AS entries,
+       CASE WHEN NOT d.malformed THEN json_extract_string(d.j, '$._ingestion_ts') END AS ingestion_ts,
+       CASE WHEN NOT d.malformed THEN json_extract_string(d.j, '$._source') END AS source
+FROM docs d LEFT JOIN counted c ON c.file_path = d.file_path
+"""
+
+ELEMENT_COUNT_MISMATCH_SQL = "SELECT file_path, element_count, entries, " \
+    "entries - element_count AS difference FROM (" + SCAN_FEED_SNAPSHOTS_SQL + \
+    ") s WHERE NOT malformed AND (element_count IS NULL OR element_count <> entries)"
+
+NEAREST_LISTED_APPROACH_SQL = FEED_ENTRIES_SQL + rf"""
+, listed AS (
+  SELECT file_path, date_key, list_position,
+         CAST(CASE WHEN json_type(obj, '$.close_approach_data') = 'ARRAY'
+                   THEN json_extract(obj, '$.close_approach_data') ELSE '[]' END AS JSON[]) AS al
+  FROM entries),
+elements AS (
+  SELECT file_path, date_key, list_position, unnest(al) AS a, generate_subscripts(al, 1) - 1 AS pos
+  FROM listed),
+parsed_elements AS (
+  SELECT *, CASE WHEN regexp_full_match(json_extract_string(a, '$.miss_distance.kilometers'),
+                                        {_DUCKDB_NUMBER})
+                 THEN TRY_CAST(trim(json_extract_string(a, '$.miss_distance.kilometers')) AS DOUBLE)
+            END AS km
+  FROM elements),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path, date_key, list_position
+                               ORDER BY km, pos) AS rk
+  FROM parsed_elements WHERE km IS NOT NULL)
+SELECT file_path, date_key, CAST(list_position AS INTEGER) AS list_position, km AS nearest_km,
+       CAST(pos AS INTEGER) AS nearest_position,
+       json_extract_string(a, '$.close_approach_date') AS nearest_date,
+       json_extract_string(a, '$.orbiting_body') AS nearest_body, pos = 0 AS first_is_nearest
+FROM best WHERE rk = 1
+"""
+
+UNNEST_FEED_SQL = FEED_ENTRIES_SQL + """
+SELECT file_path, date_key, CAST(list_position AS INTEGER) AS list_position, neo_id, name,
+       magnitude_text AS magnitude, hazard, dmin AS diameter_min, dmax AS diameter_max,
+       approach_time, speed, distance, ingestion_ts
+FROM entries
+"""

@@ -137,3 +137,39 @@ def object_alias_groups(spark: SparkSession, approach_landing: DataFrame) -> Dat
         "neo_id", F.coalesce(F.col("label"), F.col("neo_id")).alias("group_id"))
     sizes = all_ids.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return all_ids.join(sizes, "group_id").select("neo_id", "group_id", "group_size")
+
+
+# The same histories in DuckDB SQL over ``approach_landing``, for checking.
+
+FORECAST_REVISIONS_SQL = A.FEED_ENTRIES_SQL + """
+SELECT neo_id, data_referencia, count(*) AS versions,
+       arg_min(distancia_km, arrival) AS first_distance_km,
+       arg_max(distancia_km, arrival) AS last_distance_km,
+       CAST(max(distancia_km) - min(distancia_km) AS DECIMAL(20,3)) AS distance_range_km,
+       CAST(max(velocidade_kms) - min(velocidade_kms) AS DECIMAL(12,6)) AS speed_range_kms,
+       min(is_perigoso) <> max(is_perigoso) AS hazard_changed
+FROM valid GROUP BY neo_id, data_referencia
+"""
+
+HAZARD_FLAG_CHANGES_SQL = A.FEED_ENTRIES_SQL + """
+SELECT neo_id, count(*) AS entries, count(*) FILTER (WHERE is_perigoso = 1) AS hazardous_entries,
+       count(*) FILTER (WHERE is_perigoso = 0) AS safe_entries
+FROM valid GROUP BY neo_id
+HAVING count(*) FILTER (WHERE is_perigoso = 1) > 0 AND count(*) FILTER (WHERE is_perigoso = 0) > 0
+"""
+
+OBJECT_CATALOG_SQL = A.FEED_ENTRIES_SQL + """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY neo_id
+                               ORDER BY file_name DESC, file_path DESC, date_position DESC,
+                                        list_position DESC) AS from_last
+  FROM valid)
+SELECT neo_id,
+       max(CASE WHEN from_last = 1 THEN name END) AS nome,
+       max(CASE WHEN from_last = 1 THEN magnitude END) AS magnitude,
+       max(CASE WHEN from_last = 1 THEN diametro_km_avg END) AS diametro_km_avg,
+       max(CASE WHEN from_last = 1 THEN is_perigoso END) AS is_perigoso,
+       min(data_referencia) AS first_listed, max(data_referencia) AS last_listed,
+       count(DISTINCT file_path) AS fetches
+FROM ordered GROUP BY neo_id
+"""

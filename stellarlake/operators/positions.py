@@ -230,3 +230,35 @@ SELECT r.file_path, r.tsl AS timestamp_unix, w.file_path AS winner_file_path,
 FROM ranked r JOIN ranked w ON r.tsl = w.tsl AND w.arrival = 1
 WHERE r.arrival > 1
 """
+
+STALE_TIMESTAMP_RUNS_SQL = POSITION_FILES_SQL + r"""
+, fetched AS (
+  SELECT tsl, lat, lon,
+         try_strptime(regexp_extract(file_path, '_raw_([0-9]{8}_[0-9]{6})\.json$', 1),
+                      '%Y%m%d_%H%M%S') AS fetch_time
+  FROM parsed WHERE NOT malformed AND ts_ok AND tsl IS NOT NULL)
+SELECT tsl AS timestamp_unix, count(*) AS files, min(fetch_time) AS first_fetch,
+       max(fetch_time) AS last_fetch,
+       (epoch_us(max(fetch_time)) - epoch_us(min(fetch_time))) // 1000000 AS span_seconds,
+       count(DISTINCT {'lat': lat, 'lon': lon}) AS positions
+FROM fetched GROUP BY tsl HAVING count(*) >= 2
+"""
+
+ALREADY_STORED_POSITIONS_SQL = POSITION_FILES_SQL + """
+SELECT r.tsl AS timestamp_unix, s.latitude AS stored_latitude, s.longitude AS stored_longitude,
+       r.lat6 AS landed_latitude, r.lon6 AS landed_longitude,
+       (r.lat6 IS DISTINCT FROM s.latitude OR r.lon6 IS DISTINCT FROM s.longitude) AS differs
+FROM ranked r JOIN iss_positions s ON s.timestamp_unix = r.tsl
+WHERE r.arrival = 1
+"""
+
+SCAN_POSITION_SNAPSHOTS_SQL = POSITION_FILES_SQL + """
+SELECT file_path, file_name, landed_at, malformed,
+       CASE WHEN NOT malformed THEN ts END AS timestamp,
+       CASE WHEN NOT malformed THEN lat END AS latitude,
+       CASE WHEN NOT malformed THEN lon END AS longitude,
+       CASE WHEN NOT malformed THEN message END AS message,
+       CASE WHEN NOT malformed THEN ingestion_ts END AS ingestion_ts,
+       CASE WHEN NOT malformed THEN source END AS source
+FROM parsed
+"""

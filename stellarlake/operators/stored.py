@@ -289,3 +289,50 @@ UNION ALL
 SELECT 'neo_objects', id, 'empty_text' FROM neo_objects
 WHERE '' IN (neo_id, nome, data_aproximacao, ingestion_ts, source)
 """
+
+MAGNITUDE_DIAMETER_FIT_SQL = """
+SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, count(*) AS rows_used,
+       regr_r2(y, x) AS r2
+FROM (SELECT CAST(magnitude AS DOUBLE) AS x, log10(CAST(diametro_km_avg AS DOUBLE)) AS y
+      FROM neo_objects WHERE magnitude IS NOT NULL AND diametro_km_avg > 0) t
+"""
+
+IMPLAUSIBLE_POSITION_JUMPS_SQL = """
+WITH p AS (
+  SELECT timestamp_unix, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon,
+         lag(timestamp_unix) OVER (ORDER BY timestamp_unix) AS prev_ts,
+         lag(CAST(latitude AS DOUBLE)) OVER (ORDER BY timestamp_unix) AS prev_lat,
+         lag(CAST(longitude AS DOUBLE)) OVER (ORDER BY timestamp_unix) AS prev_lon
+  FROM iss_positions),
+d AS (
+  SELECT timestamp_unix, prev_ts,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(lat) - radians(prev_lat)) / 2), 2)
+           + cos(radians(prev_lat)) * cos(radians(lat))
+             * pow(sin((radians(lon) - radians(prev_lon)) / 2), 2)))) AS distance_km,
+         timestamp_unix - prev_ts AS seconds
+  FROM p WHERE prev_ts IS NOT NULL)
+SELECT timestamp_unix, prev_ts AS prev_timestamp_unix, distance_km, seconds,
+       distance_km / seconds AS speed_kms
+FROM d WHERE distance_km / seconds > 8.5
+"""
+
+APPROACH_TIMES_SQL = r"""
+WITH t AS (
+  SELECT id, data_aproximacao, data_referencia, lower(trim(data_aproximacao)) AS x,
+         regexp_extract(lower(trim(data_aproximacao)),
+           '^([0-9]{4})-(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2})$',
+           ['y', 'm', 'd', 'h', 'mi']) AS p
+  FROM neo_objects),
+a AS (
+  SELECT id, data_aproximacao, data_referencia,
+         CASE WHEN p.y <> '' THEN TRY_CAST(printf('%s-%02d-%02d %02d:%s:00', p.y,
+                  list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], p.m),
+                  CAST(p.d AS INTEGER), CAST(p.h AS INTEGER), p.mi) AS TIMESTAMP)
+              WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_CAST(x AS DATE) AS TIMESTAMP)
+         END AS approach_at
+  FROM t)
+SELECT id, data_aproximacao, approach_at,
+       CASE WHEN approach_at IS NOT NULL THEN CAST(approach_at AS DATE) = data_referencia END AS same_day
+FROM a
+"""

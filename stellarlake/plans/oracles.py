@@ -1,6 +1,6 @@
 """DuckDB SQL of the jobs whose results SQL can state, keyed by job name."""
 
-from stellarlake.operators import landing_views, positions, reports, stored
+from stellarlake.operators import approaches, feed_history, landing_views, positions, reports, stored
 from stellarlake.plans import jobs
 
 ORACLE_SQL = {
@@ -9,6 +9,14 @@ ORACLE_SQL = {
     "incomplete_positions": positions.INCOMPLETE_POSITIONS_SQL,
     "position_rejects": positions.POSITION_REJECTS_SQL,
     "position_duplicates": positions.POSITION_DUPLICATES_SQL,
+    "clean_approaches": approaches.CLEAN_APPROACHES_SQL,
+    "incomplete_approaches": approaches.INCOMPLETE_APPROACHES_SQL,
+    "approach_rejects": approaches.APPROACH_REJECTS_SQL,
+    "approach_duplicates": approaches.APPROACH_DUPLICATES_SQL,
+    "parse_feed_measures": approaches.PARSE_FEED_MEASURES_SQL,
+    "forecast_revisions": feed_history.FORECAST_REVISIONS_SQL,
+    "hazard_flag_changes": feed_history.HAZARD_FLAG_CHANGES_SQL,
+    "object_catalog": feed_history.OBJECT_CATALOG_SQL,
     "q1_hourly_profile": reports.HOURLY_PROFILE_SQL,
     "q2_nearest_approaches": reports.NEAREST_APPROACHES_SQL,
     "q3_monthly_distance": reports.MONTHLY_DISTANCE_SQL,
@@ -23,5 +31,21 @@ ORACLE_SQL = {
     "quadrant_hour_rollup": stored.QUADRANT_HOUR_ROLLUP_SQL,
     "stored_table_checks": stored.STORED_TABLE_CHECKS_SQL,
     "late_landings": landing_views.LATE_LANDINGS_SQL,
+    "malformed_documents": landing_views.MALFORMED_DOCUMENTS_SQL,
+    "land_raw_documents": landing_views.LAND_RAW_DOCUMENTS_SQL,
+    "mask_api_keys": landing_views.MASK_API_KEYS_SQL,
+    "request_windows": landing_views.REQUEST_WINDOWS_SQL,
+    "stale_timestamp_runs": positions.STALE_TIMESTAMP_RUNS_SQL,
+    "already_stored_positions": positions.ALREADY_STORED_POSITIONS_SQL,
+    "already_stored_approaches": approaches.ALREADY_STORED_APPROACHES_SQL,
+    "scan_feed_snapshots": approaches.SCAN_FEED_SNAPSHOTS_SQL,
+    "element_count_mismatch": approaches.ELEMENT_COUNT_MISMATCH_SQL,
+    "nearest_listed_approach": approaches.NEAREST_LISTED_APPROACH_SQL,
+    "scan_position_snapshots": positions.SCAN_POSITION_SNAPSHOTS_SQL,
+    "unnest_feed": approaches.UNNEST_FEED_SQL,
+    "magnitude_diameter_fit": stored.MAGNITUDE_DIAMETER_FIT_SQL,
+    "implausible_position_jumps": stored.IMPLAUSIBLE_POSITION_JUMPS_SQL,
+    "approach_times": stored.APPROACH_TIMES_SQL,
+    "feed_window_coverage": landing_views.FEED_WINDOW_COVERAGE_SQL,
     "redelivered_files": landing_views.REDELIVERED_FILES_SQL,
 }
