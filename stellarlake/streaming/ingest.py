@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stellarlake.constants import APPROACHES, LUNAR_DISTANCE_KM, POSITIONS
-from stellarlake.functions import fetch_time_from_name, utc_epoch_micros, utc_epoch_seconds
+from stellarlake.functions import (
+    epoch_to_utc, fetch_time_from_name, utc_epoch_micros, utc_epoch_seconds,
+)
 from stellarlake.operators import approaches as A
 from stellarlake.operators import loading
 from stellarlake.operators import positions as P
@@ -96,8 +98,7 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
             landing.unpersist()
             state.write("appended", batch_id, new)
             state.write("profile", batch_id, _profile_delta(new))
-            state.write("hours", batch_id, new.groupBy(
-                F.date_trunc("hour", "timestamp_utc").cast("timestamp_ntz").alias("hour_start"))
+            state.write("hours", batch_id, new.groupBy(hour_start("timestamp_utc").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("positions")))
             state.commit(batch_id)
         _append_logged(spark, state, batch_id, table_path, POSITION_KEY, POSITIONS_TABLE)
@@ -145,6 +146,12 @@ def freshness_batch(spark: SparkSession, feed: str, state_dir: str) -> Callable:
     return run
 
 
+def hour_start(ntz: str):
+    """The UTC hour holding a ``timestamp_ntz``, computed on epoch seconds (no time zone)."""
+    seconds = utc_epoch_seconds(ntz)
+    return epoch_to_utc(F.floor(seconds / F.lit(3600)).cast("long") * F.lit(3600))
+
+
 def _profile_delta(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hora_utc").agg(
         F.count(F.lit(1)).alias("n"), F.count("latitude").alias("n_lat"),
