@@ -3,7 +3,7 @@
 from stellarlake.operators import approaches, feed_history, landing_views, positions, reports, stored
 from stellarlake.plans import jobs
 
-ORACLE_SQL = {
+DUCKDB_SQL = {
     "clean_positions": positions.CLEAN_POSITIONS_SQL,
     "clean_positions_hourly_profile": jobs.CLEAN_POSITIONS_HOURLY_PROFILE_SQL,
     "incomplete_positions": positions.INCOMPLETE_POSITIONS_SQL,
