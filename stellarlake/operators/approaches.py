@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from stellarlake.constants import (
     APPROACH_TEXT_LIMITS, DIAMETER_TYPE, DISTANCE_TYPE, FEED_SOURCE, MAGNITUDE_TYPE, SPEED_TYPE,
 )
-from stellarlake.functions import (
-    as_decimal, is_number_text, json_literal, lenient_double, overflows,
-)
+from stellarlake.functions import is_number_text, json_literal, lenient_double
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import APPROACH_COLUMNS, APPROACH_KEY
 from stellarlake.sources.landing import earliest_copy, feed_documents
@@ -95,43 +93,58 @@ def _missing_list():
 
 
 def validated_entries(entries: DataFrame) -> DataFrame:
-    """Entries with completeness, reject reason and the values as the stored table types them."""
-    lo, hi = F.col("diameter_min"), F.col("diameter_max")
-    bounds_usable = is_number_text(lo) & is_number_text(hi) & \
-        (lenient_double(lo) != 0) & (lenient_double(hi) != 0)
-    exact_mid = (F.trim(lo).try_cast(_BOUND_TYPE) + F.trim(hi).try_cast(_BOUND_TYPE)) * F.lit(0.5)
-    diameter = F.when(bounds_usable, exact_mid.try_cast(DIAMETER_TYPE))
-    flag = F.lower(F.trim(F.col("hazard")))
-    data_aproximacao = F.coalesce(F.col("approach_time"), F.col("date_key"))
-    data_referencia = F.when(F.col("date_key").rlike(_DATE_PATTERN),
-                             F.try_to_date(F.col("date_key"), "yyyy-MM-dd"))
+    """Entries with completeness, reject reason and the values as the stored table types them.
+
+    Each text is tested and converted once, in its own projection; the reason and the typed
+    values then refer to those results.
+    """
+    measures = {"speed": SPEED_TYPE, "distance": DISTANCE_TYPE, "magnitude": MAGNITUDE_TYPE}
+    checked = entries.withColumns({
+        f"_{c}_ok": F.coalesce(is_number_text(c), F.lit(False))
+        for c in ("speed", "distance", "magnitude", "diameter_min", "diameter_max")
+    }).withColumns({
+        **{f"_{c}": F.when(F.col(f"_{c}_ok"), F.trim(c).try_cast(t)) for c, t in measures.items()},
+        "_lo": F.when(F.col("_diameter_min_ok"), F.trim("diameter_min").try_cast(_BOUND_TYPE)),
+        "_hi": F.when(F.col("_diameter_max_ok"), F.trim("diameter_max").try_cast(_BOUND_TYPE)),
+        "_lo_zero": F.trim("diameter_min").try_cast("double") == 0,
+        "_hi_zero": F.trim("diameter_max").try_cast("double") == 0,
+        "_flag": F.lower(F.trim(F.col("hazard"))),
+        "data_referencia": F.when(F.col("date_key").rlike(_DATE_PATTERN),
+                                  F.try_to_date(F.col("date_key"), "yyyy-MM-dd")),
+    })
+    bounds_usable = F.col("_diameter_min_ok") & F.col("_diameter_max_ok") \
+        & ~F.coalesce(F.col("_lo_zero"), F.lit(False)) & ~F.coalesce(F.col("_hi_zero"), F.lit(False))
+    exact_mid = (F.col("_lo") + F.col("_hi")) * F.lit(0.5)
     incomplete = F.col("neo_id").isNull() | F.col("distance").isNull() | F.col("speed").isNull()
-    df = entries.withColumns({
+    df = checked.withColumns({
         "nome": F.col("name"),
-        "data_referencia": data_referencia,
-        "data_aproximacao": data_aproximacao,
-        "diametro_km_avg": diameter,
-        "velocidade_kms": as_decimal("speed", SPEED_TYPE),
-        "distancia_km": as_decimal("distance", DISTANCE_TYPE),
-        "magnitude_value": as_decimal("magnitude", MAGNITUDE_TYPE),
-        "is_perigoso": F.when(flag.isin("true", "1"), 1).otherwise(0),
+        "data_aproximacao": F.coalesce(F.col("approach_time"), F.col("date_key")),
+        "diametro_km_avg": F.when(bounds_usable, exact_mid.try_cast(DIAMETER_TYPE)),
+        "_bounds_usable": bounds_usable,
+        "velocidade_kms": F.col("_speed"),
+        "distancia_km": F.col("_distance"),
+        "magnitude_value": F.col("_magnitude"),
+        "is_perigoso": F.when(F.col("_flag").isin("true", "1"), 1).otherwise(0),
         "incomplete": incomplete,
         "missing": F.when(incomplete, _missing_list()),
     })
     too_long = F.lit(False)
     for c, limit in APPROACH_TEXT_LIMITS.items():
         too_long = too_long | F.coalesce(F.octet_length(c) > limit, F.lit(False))
-    overflow = (overflows("speed", SPEED_TYPE) | overflows("distance", DISTANCE_TYPE)
-                | overflows("magnitude", MAGNITUDE_TYPE)
-                | (bounds_usable & F.col("diametro_km_avg").isNull()))
-    bad_flag = F.col("hazard").isNotNull() & ~F.coalesce(flag.isin("true", "false", "1", "0"), F.lit(False))
+    overflow = F.lit(False)
+    for c in measures:
+        overflow = overflow | (F.col(f"_{c}_ok") & F.col(f"_{c}").isNull())
+    overflow = overflow | (F.col("_bounds_usable") & F.col("diametro_km_avg").isNull())
+    bad_flag = F.col("hazard").isNotNull() & ~F.coalesce(
+        F.col("_flag").isin("true", "false", "1", "0"), F.lit(False))
     reason = (F.when(F.col("incomplete"), None)
               .when(F.col("data_referencia").isNull(), "bad_date_key")
               .when(bad_flag, "bad_hazard_flag")
               .when(too_long, "too_long")
               .when(overflow, "overflow"))
+    helpers = [c for c in df.columns if c.startswith("_")]
     return df.withColumn("reason", reason).withColumn(
-        "valid", ~F.col("incomplete") & F.col("reason").isNull())
+        "valid", ~F.col("incomplete") & F.col("reason").isNull()).drop(*helpers)
 
 
 def valid_approaches(entries: DataFrame) -> DataFrame:

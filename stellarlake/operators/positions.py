@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellarlake.constants import COORDINATE_TYPE, POSITION_TEXT_LIMITS
-from stellarlake.functions import (
-    epoch_to_utc, is_number_text, json_literal, lenient_double, quadrant, truncated_long,
-)
+from stellarlake.functions import epoch_to_utc, is_number_text, json_literal, quadrant
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from stellarlake.sources.landing import earliest_copy, position_documents
@@ -32,46 +30,52 @@ def _missing_list():
 
 
 def validated_positions(landing: DataFrame) -> DataFrame:
-    """Per landed copy: texts, completeness, reject reason and typed, enriched values."""
+    """Per landed copy: texts, completeness, reject reason and typed, enriched values.
+
+    Each text is tested and converted once, in its own projection; the reason and the typed
+    values then refer to those results.
+    """
     docs = position_documents(landing)
-    ts_long = truncated_long(F.col("timestamp"))
-    lat_dec = F.trim("latitude").try_cast(COORDINATE_TYPE)
-    lon_dec = F.trim("longitude").try_cast(COORDINATE_TYPE)
+    checked = docs.withColumns({
+        "_ts_ok": F.coalesce(is_number_text("timestamp"), F.lit(False)),
+        "_lat_ok": F.coalesce(is_number_text("latitude"), F.lit(False)),
+        "_lon_ok": F.coalesce(is_number_text("longitude"), F.lit(False)),
+    }).withColumns({
+        "_ts": F.when(F.col("_ts_ok"), F.trim("timestamp").try_cast("decimal(38,9)").try_cast("bigint")),
+        "_lat": F.when(F.col("_lat_ok"), F.trim("latitude").try_cast(COORDINATE_TYPE)),
+        "_lon": F.when(F.col("_lon_ok"), F.trim("longitude").try_cast(COORDINATE_TYPE)),
+        "_lat_d": F.when(F.col("_lat_ok"), F.trim("latitude").try_cast("double")),
+        "_lon_d": F.when(F.col("_lon_ok"), F.trim("longitude").try_cast("double")),
+    })
     incomplete = ~F.col("malformed") & (
         F.col("timestamp").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull())
-    bad_ts = ~is_number_text("timestamp") | ts_long.isNull() | \
-        (ts_long < _MIN_EPOCH) | (ts_long > _MAX_EPOCH)
-    bad_coord = ~is_number_text("latitude") | ~is_number_text("longitude")
-    overflow = lat_dec.isNull() | lon_dec.isNull()
+    ts = F.col("_ts")
+    bad_ts = ~F.col("_ts_ok") | ts.isNull() | (ts < _MIN_EPOCH) | (ts > _MAX_EPOCH)
     too_long = F.lit(False)
     for c, limit in POSITION_TEXT_LIMITS.items():
         too_long = too_long | F.coalesce(F.octet_length(c) > limit, F.lit(False))
     reason = (F.when(F.col("malformed"), "malformed")
               .when(incomplete, None)
               .when(bad_ts, "bad_timestamp")
-              .when(bad_coord, "bad_coordinate")
-              .when(overflow, "overflow")
+              .when(~F.col("_lat_ok") | ~F.col("_lon_ok"), "bad_coordinate")
+              .when(F.col("_lat").isNull() | F.col("_lon").isNull(), "overflow")
               .when(too_long, "too_long"))
-    lat_d = lenient_double("latitude")
-    lon_d = lenient_double("longitude")
-    out = docs.withColumns({
-        "incomplete": incomplete,
-        "reason": reason,
-    }).withColumns({
+    out = checked.withColumns({"incomplete": incomplete, "reason": reason}).withColumns({
         "valid": ~F.col("malformed") & ~F.col("incomplete") & F.col("reason").isNull(),
     })
     typed_ok = F.col("valid")
     return out.withColumns({
-        "timestamp_unix": F.when(typed_ok, ts_long),
-        "latitude_value": F.when(typed_ok, lat_dec),
-        "longitude_value": F.when(typed_ok, lon_dec),
-        "quadrante": F.when(typed_ok, quadrant(lat_d, lon_d)),
+        "timestamp_unix": F.when(typed_ok, ts),
+        "latitude_value": F.when(typed_ok, F.col("_lat")),
+        "longitude_value": F.when(typed_ok, F.col("_lon")),
+        "quadrante": F.when(typed_ok, quadrant(F.col("_lat_d"), F.col("_lon_d"))),
         "missing": F.when(incomplete, _missing_list()),
         # Only a rejected file keeps its payload, so whole documents are not shuffled.
         "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
     }).withColumns({
         "timestamp_utc": epoch_to_utc("timestamp_unix"),
-    }).withColumn("hora_utc", F.hour("timestamp_utc"))
+    }).withColumn("hora_utc", F.hour("timestamp_utc")).drop(
+        "_ts_ok", "_lat_ok", "_lon_ok", "_ts", "_lat", "_lon", "_lat_d", "_lon_d")
 
 
 def position_files(landing: DataFrame) -> DataFrame:
