@@ -181,8 +181,10 @@ def approach_rejects(landing: DataFrame) -> DataFrame:
 
 def approach_duplicates(landing: DataFrame) -> DataFrame:
     """Valid entries that lost first-wins to an earlier entry of the same object and date."""
-    valid = valid_approaches(feed_entries(feed_files(landing)))
     cmp = ["distancia_km", "velocidade_kms", "is_perigoso"]
+    # Both sides of the winner join use exactly these columns, so they share one parse.
+    valid = valid_approaches(feed_entries(feed_files(landing))).select(
+        *ARRIVAL_ORDER, "date_key", *APPROACH_KEY, *cmp)
     losers = later_arrivals(valid, APPROACH_KEY, ARRIVAL_ORDER, cmp)
     same = F.lit(True)
     for c in cmp:

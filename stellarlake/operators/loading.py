@@ -95,9 +95,9 @@ def rows_to_append(spark: SparkSession, batch: DataFrame, stored: DataFrame,
     range_column = next((RANGE_COLUMNS[k] for k in key if k in RANGE_COLUMNS), None)
     batch = batch.checkpoint(eager=True)
     new = unseen_rows(batch, stored, key, range_column).checkpoint(eager=True)
+    # ``new`` is checkpointed, so its partitions and the ids derived from them are stable.
     with_ids = with_dense_ids(new, base + 1)
-    return with_ids.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-        .checkpoint(eager=True)
+    return with_ids.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def append_unseen(spark: SparkSession, batch: DataFrame, table_path: str,

@@ -138,7 +138,9 @@ def position_rejects(landing: DataFrame) -> DataFrame:
 
 def position_duplicates(landing: DataFrame) -> DataFrame:
     """Valid documents that lost first-wins to an earlier arrival of the same epoch second."""
-    valid = valid_positions(position_files(landing))
+    # Both sides of the winner join use exactly these columns, so they share one parse.
+    valid = valid_positions(position_files(landing)).select(
+        *ARRIVAL_ORDER, *POSITION_KEY, "latitude", "longitude")
     losers = later_arrivals(valid, POSITION_KEY, ARRIVAL_ORDER, ["latitude", "longitude"])
     return losers.select(
         "file_path", "timestamp_unix",

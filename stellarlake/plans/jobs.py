@@ -263,9 +263,10 @@ def object_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole runs ------------------------------------------------------------------------------------
 
 def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pos, neo = tables.position_landing(spark, tables_dir), tables.approach_landing(spark, tables_dir)
     return cycle.row_accounting(
-        tables.position_landing(spark, tables_dir), tables.approach_landing(spark, tables_dir),
-        tables.stored_positions(spark, tables_dir), tables.stored_approaches(spark, tables_dir))
+        pos, neo, tables.stored_positions(spark, tables_dir), tables.stored_approaches(spark, tables_dir),
+        cycle.ValidatedFeeds(pos, neo, materialise=True))
 
 
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,26 +49,23 @@ def spread_by_file(landing: DataFrame) -> DataFrame:
 
 
 def with_copy_identity(landing: DataFrame) -> DataFrame:
-    """Add ``file_name`` and what tells apart copies of one file landed at one instant.
-
-    ``copy_hash`` orders differing copies deterministically; ``copy_id`` separates byte-identical
-    copies, of which any one may stand for the file.
-    """
+    """Add ``file_name`` and ``copy_hash``, which orders differing copies landed at one instant."""
     return spread_by_file(landing).withColumns({
         "file_name": file_name(F.col("file_path")),
         "copy_hash": F.xxhash64(F.col("payload")),
-        "copy_id": F.monotonically_increasing_id(),
     })
 
 
 def earliest_copy(df: DataFrame) -> DataFrame:
-    """Keep the rows that come from the earliest landed copy of each file.
+    """Keep the earliest landed copy of each file.
 
-    Works on rows derived from the landing table (one or many per copy) that still carry
-    ``file_path``, ``landed_at``, ``copy_hash`` and ``copy_id``. One shuffle on ``file_path``.
+    Works on one row per landed copy that carries ``file_path``, ``landed_at`` and
+    ``copy_hash``. Copies tied on both are byte-identical (up to a 64-bit hash collision), so
+    any one stands for the file. One shuffle on ``file_path``, with a group limit on each side.
+    The plan stays deterministic, so jobs that use the files twice share the shuffle.
     """
-    w = Window.partitionBy("file_path").orderBy("landed_at", "copy_hash", "copy_id")
-    return df.withColumn("_copy_rank", F.dense_rank().over(w)) \
+    w = Window.partitionBy("file_path").orderBy("landed_at", "copy_hash")
+    return df.withColumn("_copy_rank", F.row_number().over(w)) \
         .where(F.col("_copy_rank") == 1).drop("_copy_rank")
 
 
@@ -76,10 +73,10 @@ def position_documents(landing: DataFrame) -> DataFrame:
     """One row per landed copy of a position file, with the document's fields as text."""
     doc = parse_document(F.col("payload"), POSITION_DOCUMENT)
     return with_copy_identity(landing).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload",
+        "file_path", "file_name", "landed_at", "copy_hash", "payload",
         doc.alias("doc"),
     ).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload",
+        "file_path", "file_name", "landed_at", "copy_hash", "payload",
         is_malformed(F.col("payload"), F.col("doc")).alias("malformed"),
         F.col("doc.timestamp").alias("timestamp"),
         F.col("doc.iss_position.latitude").alias("latitude"),
@@ -94,7 +91,7 @@ def feed_documents(landing: DataFrame) -> DataFrame:
     """One row per landed copy of a feed file, with the parsed document."""
     doc = parse_document(F.col("payload"), FEED_DOCUMENT)
     return with_copy_identity(landing).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload", doc.alias("doc"),
+        "file_path", "file_name", "landed_at", "copy_hash", "payload", doc.alias("doc"),
     ).withColumn("malformed", is_malformed(F.col("payload"), F.col("doc")))
 
 
@@ -106,9 +103,9 @@ def envelope_documents(landing: DataFrame) -> DataFrame:
     """
     doc = parse_document(F.col("payload"), ENVELOPE)
     return with_copy_identity(landing).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload", doc.alias("doc"),
+        "file_path", "file_name", "landed_at", "copy_hash", "payload", doc.alias("doc"),
     ).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "copy_id", "payload",
+        "file_path", "file_name", "landed_at", "copy_hash", "payload",
         is_malformed(F.col("payload"), F.col("doc")).alias("malformed"),
         F.col("doc._ingestion_ts").alias("ingestion_ts"),
         F.col("doc._source").alias("source"),
