@@ -73,7 +73,8 @@ def _append_logged(spark: SparkSession, state: BatchState, batch_id: int, table_
                    key, schema) -> None:
     logged = state.read_batch("appended", batch_id).drop("batch_id")
     stored = loading.read_stored(spark, table_path, schema)
-    missing = loading.unseen_rows(logged, stored, key)
+    range_column = next((loading.RANGE_COLUMNS[k] for k in key if k in loading.RANGE_COLUMNS), None)
+    missing = loading.unseen_rows(logged, stored, key, range_column)
     missing.select(*[f.name for f in schema.fields]).sortWithinPartitions(*key) \
         .write.mode("append").parquet(table_path)
 
