@@ -173,3 +173,35 @@ SELECT neo_id,
        count(DISTINCT file_path) AS fetches
 FROM ordered GROUP BY neo_id
 """
+
+
+def object_signature_changes(approach_landing: DataFrame) -> DataFrame:
+    """Objects whose magnitude or diameter differs between valid feed entries.
+
+    An object's size estimates should be stable from one fetch to the next; a change means the
+    upstream catalogue was revised, which the first-wins load hides. Counts are over non-NULL
+    values; first and last follow arrival order.
+    """
+    v = valid_history(approach_landing)
+    g = v.groupBy("neo_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("magnitude").alias("magnitudes"),
+        F.count_distinct("diametro_km_avg").alias("diameters"),
+        F.min_by("magnitude", _order()).alias("first_magnitude"),
+        F.max_by("magnitude", _order()).alias("last_magnitude"),
+    )
+    return g.where((F.col("magnitudes") > 1) | (F.col("diameters") > 1))
+
+
+OBJECT_SIGNATURE_CHANGES_SQL = A.FEED_ENTRIES_SQL + """
+SELECT neo_id, count(*) AS entries, count(DISTINCT magnitude) AS magnitudes,
+       count(DISTINCT diametro_km_avg) AS diameters,
+       arg_min(magnitude, arrival_order) AS first_magnitude,
+       arg_max(magnitude, arrival_order) AS last_magnitude
+FROM (SELECT *, row_number() OVER (PARTITION BY neo_id
+                                   ORDER BY file_name, file_path, date_position, list_position)
+                AS arrival_order
+      FROM valid) t
+GROUP BY neo_id
+HAVING count(DISTINCT magnitude) > 1 OR count(DISTINCT diametro_km_avg) > 1
+"""

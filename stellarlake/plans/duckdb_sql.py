@@ -17,6 +17,7 @@ DUCKDB_SQL = {
     "forecast_revisions": feed_history.FORECAST_REVISIONS_SQL,
     "hazard_flag_changes": feed_history.HAZARD_FLAG_CHANGES_SQL,
     "object_catalog": feed_history.OBJECT_CATALOG_SQL,
+    "object_signature_changes": feed_history.OBJECT_SIGNATURE_CHANGES_SQL,
     "q1_hourly_profile": reports.HOURLY_PROFILE_SQL,
     "q2_nearest_approaches": reports.NEAREST_APPROACHES_SQL,
     "q3_monthly_distance": reports.MONTHLY_DISTANCE_SQL,

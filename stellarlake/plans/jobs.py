@@ -256,6 +256,10 @@ def nearest_listed_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history.nearest_listed_approach(tables.approach_landing(spark, tables_dir))
 
 
+def object_signature_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_history.object_signature_changes(tables.approach_landing(spark, tables_dir))
+
+
 def object_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history.object_alias_groups(spark, tables.approach_landing(spark, tables_dir))
 

@@ -99,3 +99,9 @@ def test_hazard_classifier_held_out_quality(spark, scale):
     majority = max(sum(y for _, y in pairs), sum(1 - y for _, y in pairs)) / len(pairs)
     accuracy = sum((p >= 0.5) == (y == 1) for p, y in pairs) / len(pairs)
     assert accuracy >= majority
+
+
+def test_object_signature_changes(spark):
+    got = [(r.neo_id, r.entries, r.magnitudes, r.diameters, r.first_magnitude, r.last_magnitude)
+           for r in H.object_signature_changes(two_fetches(spark)).collect()]
+    assert got == [("1", 2, 2, 1, D("20.000"), D("21.000"))]
