@@ -69,6 +69,12 @@ def _log_files(state: BatchState, landing: DataFrame, batch_id: int, feed: str)
             "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}))
 
 
+def _log_earliest_copies(state: BatchState, files: DataFrame, batch_id: int, feed: str) -> None:
+    """Record the batch's files from rows that already hold one earliest copy per file."""
+    state.write("files", batch_id, files.select("file_path", "landed_at").withColumns({
+        "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}))
+
+
 def _append_logged(spark: SparkSession, state: BatchState, batch_id: int, table_path: str,
                    key, schema) -> None:
     logged = state.read_batch("appended", batch_id).drop("batch_id")
@@ -88,8 +94,8 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
         if not state.committed(batch_id):
             # The micro-batch is bounded by the trigger size; it is read once and reused.
             landing = _unseen_files(state, batch, batch_id).persist()
-            _log_files(state, landing, batch_id, POSITIONS)
             files = P.position_files(landing).persist()
+            _log_earliest_copies(state, files, batch_id, POSITIONS)
             state.write("quarantine", batch_id, files.where(F.col("reason").isNotNull())
                         .select("file_path", "reason", "payload"))
             clean = P.clean_positions_from_files(files, POSITION_STREAM_ORDER)
@@ -115,13 +121,14 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
         loading.create_table_if_absent(spark, table_path, APPROACHES_TABLE)
         if not state.committed(batch_id):
             landing = _unseen_files(state, batch, batch_id).persist()
-            _log_files(state, landing, batch_id, APPROACHES)
-            files = A.feed_files(landing)
+            files = A.feed_files(landing).persist()
+            _log_earliest_copies(state, files, batch_id, APPROACHES)
             entries = A.feed_entries(files)
             valid = A.valid_approaches(entries)
             clean = A.clean_approaches_from_valid(valid, APPROACH_STREAM_ORDER)
             stored = loading.read_stored(spark, table_path, APPROACHES_TABLE)
             new = loading.rows_to_append(spark, clean, stored, APPROACH_KEY, APPROACHES_TABLE)
+            files.unpersist()
             landing.unpersist()
             state.write("appended", batch_id, new)
             state.write("alerts", batch_id, hazard_alerts(new))
