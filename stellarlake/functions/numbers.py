@@ -30,18 +30,6 @@ def lenient_double(c) -> Column:
     return F.when(is_number_text(c), F.trim(c).try_cast("double"))
 
 
-def as_decimal(c, type_name: str) -> Column:
-    """The text rounded half away from zero to a decimal type; NULL if it does not parse or fit."""
-    c = _col(c)
-    return F.when(is_number_text(c), F.trim(c).try_cast(type_name))
-
-
-def overflows(c, type_name: str) -> Column:
-    """True when the text parses but its rounded value does not fit the decimal type."""
-    c = _col(c)
-    return F.coalesce(is_number_text(c) & F.trim(c).try_cast(type_name).isNull(), F.lit(False))
-
-
 def truncated_long(c) -> Column:
     """Whole part of a numeric text, truncated toward zero; NULL if it does not parse or fit."""
     c = _col(c)

@@ -29,11 +29,6 @@ def utc_epoch_micros(ts) -> Column:
     return F.unix_micros(_col(ts))
 
 
-def utc_ntz_of(ts) -> Column:
-    """UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
-
-
 def utc_date_of(ts) -> Column:
     """UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
