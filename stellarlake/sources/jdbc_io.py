@@ -21,12 +21,13 @@ POSITIONS_COLUMN_TYPES = (
 def read_table(spark: SparkSession, url: str, table: str, properties: Dict[str, str],
                partitions: int = 8, id_column: str = "id") -> DataFrame:
     """Read a JDBC table in ``partitions`` ranges of ``id_column``."""
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({id_column}) AS lo, MAX({id_column}) AS hi FROM {table}) b",
-                             properties=properties).first()
-    if bounds is None or bounds["LO"] is None:
+    query = f"(SELECT MIN({id_column}) AS lo, MAX({id_column}) AS hi FROM {table}) bounds"
+    # Databases differ in the case of returned names; the two bounds are read by position.
+    lo, hi = spark.read.jdbc(url, query, properties=properties).first()
+    if lo is None:
         return spark.read.jdbc(url, table, properties=properties)
-    return spark.read.jdbc(url, table, column=id_column, lowerBound=int(bounds["LO"]),
-                           upperBound=int(bounds["HI"]) + 1, numPartitions=partitions,
+    return spark.read.jdbc(url, table, column=id_column, lowerBound=int(lo),
+                           upperBound=int(hi) + 1, numPartitions=partitions,
                            properties=properties)
 
 

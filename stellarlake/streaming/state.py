@@ -25,12 +25,10 @@ class BatchState:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
-    def read(self, name: str, schema=None) -> Optional[DataFrame]:
+    def read(self, name: str) -> Optional[DataFrame]:
         """All batches of ``name`` with a ``batch_id`` column, or None before the first batch."""
         try:
-            reader = self.spark.read
-            df = reader.parquet(self.path(name))
-            return df
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
 
