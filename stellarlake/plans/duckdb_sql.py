@@ -1,7 +1,7 @@
 """DuckDB SQL of the jobs whose results SQL can state, keyed by job name."""
 
 from stellarlake.operators import approaches, feed_history, landing_views, positions, reports, stored
-from stellarlake.plans import jobs
+from stellarlake.plans import cycle, jobs
 
 DUCKDB_SQL = {
     "clean_positions": positions.CLEAN_POSITIONS_SQL,
@@ -18,6 +18,7 @@ DUCKDB_SQL = {
     "hazard_flag_changes": feed_history.HAZARD_FLAG_CHANGES_SQL,
     "object_catalog": feed_history.OBJECT_CATALOG_SQL,
     "object_signature_changes": feed_history.OBJECT_SIGNATURE_CHANGES_SQL,
+    "row_accounting": cycle.ROW_ACCOUNTING_SQL,
     "q1_hourly_profile": reports.HOURLY_PROFILE_SQL,
     "q2_nearest_approaches": reports.NEAREST_APPROACHES_SQL,
     "q3_monthly_distance": reports.MONTHLY_DISTANCE_SQL,
