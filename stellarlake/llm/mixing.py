@@ -11,6 +11,8 @@ small table holds the documents before each block, and each block is numbered on
 source that holds a third of all rows is thus spread over many tasks.
 """
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from stellarlake.llm.ordering import with_positions
 from stellarlake.llm.texts import word_count
 from stellarlake.sources.tables import read_table
 
-ROWS_PER_BLOCK = 1_000_000
-
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
                    share: float = 1.0, ceiling: float = 3.0) -> DataFrame:
@@ -63,7 +63,8 @@ def mix(docs: DataFrame, carry: list[str], weights: tuple[float, ...] = (5.0, 2.
     its own, sorted last; a source of size 0 has target 0 and its documents 0 copies. Identical
     rows are separate documents. An empty table gives an empty result.
     """
-    salts = 1 + docs.count() // ROWS_PER_BLOCK
+    # With the square root, neither the blocks of a source nor the rows of a block become many.
+    salts = 1 + isqrt(docs.count()) // 16
     tie: Column = F.xxhash64("doc_id", "text")
     sized = docs.select(
         F.struct(*carry).alias("row"), word_count(F.col("text")).alias("size"),

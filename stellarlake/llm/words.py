@@ -48,6 +48,19 @@ def small_parts(batch: pa.RecordBatch, column: str = "text", limit: int = 2 << 2
             yield batch.slice(a, b - a)
 
 
+def hashed_runs(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes that starts at ``first`` and ends before the next.
+
+    Bytes of value 0 at the end of a run do not count.
+    """
+    place = np.arange(first[0], len(data), dtype=np.int64)
+    place -= np.repeat(first, np.diff(first, append=len(data)))
+    place &= len(_PLACES) - 1
+    terms = _PLACES[place]
+    terms *= data[first[0]:]
+    return mixed(np.add.reduceat(terms, first - first[0]))
+
+
 class Words(NamedTuple):
     """Hashed words of consecutive texts; text i has ``hashes[ends[i]:ends[i + 1]]``.
 
@@ -75,12 +88,8 @@ def hashed_words(texts: TextBytes) -> Words:
     last = np.flatnonzero(stops)
     if not len(first):
         return Words(np.empty(0, np.uint64), np.zeros(len(ends), np.int64), first, last)
-    place = np.arange(first[0], len(data), dtype=np.int64)
-    place -= np.repeat(first, np.diff(first, append=len(data)))
-    place &= 4095
-    terms = _PLACES[place]
-    terms *= (_LOWER[data[first[0]:]].astype(np.uint64) + np.uint64(1)) * inside[first[0]:-1]
-    return Words(mixed(np.add.reduceat(terms, first - first[0])), np.searchsorted(first, ends), first, last)
+    values = (_LOWER[data].astype(np.uint64) + np.uint64(1)) * inside[:-1]
+    return Words(hashed_runs(values, first), np.searchsorted(first, ends), first, last)
 
 
 #: A shingle is kept with the place of its text above these bits.
