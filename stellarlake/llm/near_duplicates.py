@@ -7,9 +7,10 @@ texts that agree in a whole band share a bucket and may be near copies. The simi
 texts is then computed exactly from their weights.
 
 Equal texts count as one from the start. In a bucket, every text is first compared with the one
-that shares most buckets with others, the likely original of a group of copies. Only where this
-leaves texts of one bucket in different groups are those compared with each other, so that no link
-between groups is lost although pairs inside a group are never listed.
+that shares most buckets with others, the likely original of a group of copies. Where this leaves
+texts of one bucket in different groups, the bucket is cut into tiles, and a task compares all texts
+of a tile at once and returns only links that join groups. So no link between groups is lost, and
+pairs are never listed.
 """
 
 from collections.abc import Callable, Iterator
@@ -169,6 +170,60 @@ def _similar(pairs: DataFrame, sets: DataFrame, weights: Callable[[], np.ndarray
             .mapInArrow(verify, f"a {kind}, b {kind}"))
 
 
+def joining_links(sets: list[np.ndarray], groups: list, idf: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar sets that together join the groups as far as all similar pairs do."""
+    text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    keys = np.concatenate(sets).astype(np.uint64)
+    weight = idf[keys & np.uint64(len(idf) - 1)].astype(np.float64)
+    total = np.bincount(text, weight, len(sets))
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(keys) != 0) | (np.diff(text) != 0))))
+    occurrence = np.arange(len(keys)) - np.repeat(new, np.diff(new, append=len(keys)))
+    _, column, n = np.unique(keys << np.uint64(32) | occurrence.astype(np.uint64),
+                             return_inverse=True, return_counts=True)
+    shared = n[column] > 1
+    text, column, root = text[shared], (np.cumsum(n > 1) - 1)[column[shared]], np.sqrt(weight[shared])
+    order = np.argsort(column, kind="stable")
+    text, column, root = text[order], column[order], root[order]
+    common = np.zeros((len(sets), len(sets)))
+    for a in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        part = slice(*np.searchsorted(column, (a, a + 2048)))
+        held = np.zeros((len(sets), 2048))
+        held[text[part], column[part] - a] = root[part]
+        common += held @ held.T
+    near = common / (total[:, None] + total - common) >= similarity - 1e-9
+    group = np.unique(np.array(groups, object), return_inverse=True)[1]
+    links = []
+    for i in np.flatnonzero(near.sum(axis=1) > 1):
+        for j in np.flatnonzero(near[i] & (group != group[i])):
+            if group[i] != group[j]:
+                links.append((int(i), int(j)))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame, weights: Callable[[], np.ndarray],
+                          similarity: float, tile: int = 512) -> DataFrame:
+    """Links (a, b) between texts of one bucket whose components differ.
+
+    ``members`` has ``bucket``, ``node`` and ``component``. Large buckets are cut into parts of
+    about ``tile`` texts, and every two parts meet in one task.
+    """
+    def link(texts: pa.Table) -> pa.Table:
+        found = joining_links([np.frombuffer(x.as_buffer(), np.uint32) for x in texts["shingles"]],
+                              texts["component"].to_pylist(), weights(), similarity)
+        nodes = texts["node"]
+        return pa.table({"a": nodes.take(pa.array([i for i, _ in found], pa.int64())),
+                         "b": nodes.take(pa.array([j for _, j in found], pa.int64()))})
+
+    parts = members.groupBy("bucket").agg((1 + F.floor(F.count(F.lit(1)) / tile)).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    tiles = members.join(parts, "bucket").select(
+        "bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return (tiles.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+            .drop("own", "other").join(sets, "node").groupBy("bucket", "low", "high")
+            .applyInArrow(link, "a binary, b binary"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``node`` and ``class_id`` for every row of ``docs`` (doc_id, text).
 
@@ -203,12 +258,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low != high").select("bucket")
     open_members = labelled.join(split, "bucket").checkpoint()
-    left, right = (open_members.select("bucket", F.col("node").alias(x), F.col("component").alias(f"c{x}"))
-                   for x in "ab")
-    rest = left.join(right, "bucket").where("ca < cb").select("a", "b").distinct() \
-        .join(pairs, ["a", "b"], "left_anti") \
-        .join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = _similar(rest, sets, weights, similarity).checkpoint()
+    more = _links_between_groups(open_members, sets, weights, similarity).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.union(more)).checkpoint()
 

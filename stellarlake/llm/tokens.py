@@ -30,7 +30,7 @@ class _Words(dict):
     Two generations of at most ``limit`` words bound the memory: words in use move to the new one.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
         super().__init__()
         self.encode, self.limit, self.older = tokenizer.encode, limit, {}
 
@@ -44,7 +44,7 @@ class _Words(dict):
 
     def tidy(self) -> None:
         if len(self) > self.limit:
-            self.older = dict(self)
+            self.older = self.copy()
             self.clear()
 
 
