@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellarlake.llm.graph import connected_components
@@ -32,6 +32,10 @@ SIMILARITY = 0.8
 _VARIATE_BITS = 13
 
 
+def text_md5() -> Column:
+    return F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
+
+
 def _weighted_parts(batch: pa.RecordBatch, distinct: bool = True) -> Iterator[tuple]:
     """Slices of the batch with their sorted (text, shingle) keys and, if distinct, counts."""
     for part in small_parts(batch):
@@ -225,18 +229,18 @@ def _links_between_groups(members: DataFrame, sets: DataFrame, weights: Callable
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``node`` and ``class_id`` for every row of ``docs`` (doc_id, text).
+    """``doc_id``, ``node``, ``component`` and ``class_id`` for every row of ``docs`` (doc_id, text).
 
     Documents are in one class if a chain of links joins them; a link is equal texts or a weighted
     Jaccard similarity of at least ``similarity``. ``class_id`` is the smallest doc_id of the class
-    (NULL if it has no other) and ``node`` the MD5 of the text. NULL counts as the empty text;
+    (NULL if it has no other), ``node`` the MD5 of the text and ``component`` the class by such an MD5. NULL counts as the empty text;
     texts without words are linked only with equal ones. Texts of fewer than five words are one
     shingle. Words are compared without regard to the case of ASCII letters.
     """
     spark = docs.sparkSession
     idf = spark.sparkContext.broadcast(inverse_frequencies(docs))  # 1 MB at any size of the input
     weights = lambda: idf.value
-    keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))).alias("node"))
+    keyed = docs.select("doc_id", "text", text_md5().alias("node"))
     signed = keyed.mapInArrow(_signer(weights), "doc_id long, node binary, buckets array<long>").checkpoint()
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets"))
     member = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -265,7 +269,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     named = nodes.select("node", "first_id").join(groups, "node", "left") \
         .withColumn("component", F.coalesce("component", "node")).checkpoint()
     classes = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    return signed.select("doc_id", "node").join(named.join(classes, "component").select("node", "class_id"), "node")
+    return signed.select("doc_id", "node").join(
+        named.join(classes, "component").select("node", "component", "class_id"), "node")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class, the one with the smallest doc_id.
+
+    Classes without any doc_id, and rows that share doc_id and text, keep one of their rows, too.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first")
+    kept = near_duplicate_classes(docs).groupBy("component").agg(first).select(
+        F.col("first.doc_id").alias("_kept_id"), F.col("first.node").alias("_kept_node"))
+    same = F.col("_node") == F.col("_kept_node")
+    once = F.row_number().over(Window.partitionBy("_node").orderBy("_kept_id"))
+    return (docs.withColumn("_node", text_md5()).join(kept, same & F.col("doc_id").eqNullSafe(F.col("_kept_id")))
+            .withColumn("_once", once).where("_once = 1").select(*docs.columns))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
