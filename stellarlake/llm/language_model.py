@@ -24,9 +24,9 @@ from stellarlake.llm.words import hashed_words, mixed, small_parts, text_bytes
 from stellarlake.sources.tables import read_table
 
 CLASSES, FEATURE_BITS, FEATURES = 64, 14, 4
-GROUP_BYTES = 24 << 20
-#: Models trained side by side in a round, each on its share of the documents.
-REPLICAS = 256
+GROUP_BYTES = 40 << 20
+#: Models trained side by side in a round, one for each core up to this many.
+MOST_REPLICAS = 256
 #: A round trains on one token in so many of every training document.
 STRIDE = 8
 _END_WORD = mixed(np.array([1], np.uint64))[0]
@@ -94,6 +94,7 @@ def train(docs: DataFrame, rounds: int = 2) -> np.ndarray:
     """Weights of the class model from ``docs`` (``text``), all of which take part."""
     weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
     block = len(weights) // 16
+    replicas = min(MOST_REPLICAS, docs.sparkSession.sparkContext.defaultParallelism)
     for number in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(weights)  # 4 MB at any size of the input
 
@@ -115,7 +116,7 @@ def train(docs: DataFrame, rounds: int = 2) -> np.ndarray:
             total = sum(np.frombuffer(w.as_buffer(), np.float32) * (k / n.sum()) for w, k in zip(parts["weights"], n))
             return pa.table({"block": parts["block"][:1], "weights": [total.astype(np.float32).tobytes()]})
 
-        found = (docs.select("text").coalesce(REPLICAS)
+        found = (docs.select("text").coalesce(replicas)
                  .mapInArrow(steps, "block long, n long, weights binary").groupBy("block")
                  .applyInArrow(average, "block long, weights binary").toArrow().sort_by("block"))
         if len(found):

@@ -207,7 +207,7 @@ def joining_links(sets: list[np.ndarray], groups: list, idf: np.ndarray, similar
 
 def _links_between_groups(members: DataFrame, sets: DataFrame, weights: Callable[[], np.ndarray],
                           similarity: float, tile: int = 512) -> DataFrame:
-    """Links (a, b) between texts of one bucket whose components differ.
+    """Components (a, b) that a link between two texts of one bucket joins.
 
     ``members`` has ``bucket``, ``node`` and ``component``. Large buckets are cut into parts of
     about ``tile`` texts, and every two parts meet in one task.
@@ -215,9 +215,9 @@ def _links_between_groups(members: DataFrame, sets: DataFrame, weights: Callable
     def link(texts: pa.Table) -> pa.Table:
         found = joining_links([np.frombuffer(x.as_buffer(), np.uint32) for x in texts["shingles"]],
                               texts["component"].to_pylist(), weights(), similarity)
-        nodes = texts["node"]
-        return pa.table({"a": nodes.take(pa.array([i for i, _ in found], pa.int64())),
-                         "b": nodes.take(pa.array([j for _, j in found], pa.int64()))})
+        groups = texts["component"]
+        return pa.table({"a": groups.take(pa.array([i for i, _ in found], pa.int64())),
+                         "b": groups.take(pa.array([j for _, j in found], pa.int64()))})
 
     parts = members.groupBy("bucket").agg((1 + F.floor(F.count(F.lit(1)) / tile)).alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -262,12 +262,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low != high").select("bucket")
     open_members = labelled.join(split, "bucket").checkpoint()
-    more = _links_between_groups(open_members, sets, weights, similarity).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.union(more)).checkpoint()
+    merged = connected_components(_links_between_groups(open_members, sets, weights, similarity)) \
+        .select(F.col("node").alias("component"), F.col("component").alias("merged"))
 
     named = nodes.select("node", "first_id").join(groups, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node")).checkpoint()
+        .withColumn("component", F.coalesce("component", "node")).join(merged, "component", "left") \
+        .select("node", "first_id", F.coalesce("merged", "component").alias("component")).checkpoint()
     classes = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
     return signed.select("doc_id", "node").join(
         named.join(classes, "component").select("node", "component", "class_id"), "node")
