@@ -104,8 +104,8 @@ def train(docs: DataFrame, rounds: int = 2) -> np.ndarray:
                 for part in small_parts(batch):
                     found = tokens(part)
                     rows, classes = features(found)[offset::STRIDE], found.classes[offset::STRIDE]
-                    for a in range(0, len(rows), 4096):
-                        descend(own, squares, rows[a:a + 4096], classes[a:a + 4096])
+                    for a in range(0, len(rows), 1024):
+                        descend(own, squares, rows[a:a + 1024], classes[a:a + 1024])
                     n += len(rows)
             if n:
                 yield pa.table({"block": np.arange(16), "n": np.full(16, n),

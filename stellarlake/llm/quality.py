@@ -65,12 +65,14 @@ def _measured(docs: DataFrame, carry: list[str], width: int = 8) -> DataFrame:
     windows = F.slice("_wide", 1, F.greatest(F.size("_hashes") - width + 1, F.lit(0)))
     frame = frame.withColumn("_windows", windows)
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    return frame.select(
-        "row", F.size("_hashes").cast("long").alias("n_words"), "word_chars", "n_symbols",
+    measures = F.struct(
+        F.size("_hashes").cast("long").alias("n_words"), "word_chars", "n_symbols",
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(repeats, _words_in_repeated_windows(F.col("_windows"), width)).otherwise(0)
         .cast("long").alias("n_repeat_words"))
+    # A filter on what a generator returns stays above it, so measures are taken once.
+    return frame.select("row", F.inline(F.array(measures)))
 
 
 def ledger(docs: DataFrame, carry: list[str]) -> DataFrame:
