@@ -33,7 +33,11 @@ def lenient_double(c) -> Column:
 def truncated_long(c) -> Column:
     """Whole part of a numeric text, truncated toward zero; NULL if it does not parse or fit."""
     c = _col(c)
-    return F.when(is_number_text(c), F.trim(c).try_cast("decimal(38,9)").try_cast("bigint"))
+    text = F.trim(c)
+    # Decimals hold few digits after the point and round the rest, so plain text is cut instead.
+    whole = F.regexp_replace(F.regexp_replace(text, r"\.[0-9]*$", ""), r"^[+-]?$", "0")
+    return F.when(is_number_text(c), F.when(text.rlike("[eE]"), text.try_cast("decimal(38,9)").try_cast("bigint"))
+                  .otherwise(whole.try_cast("bigint")))
 
 
 def json_literal(c) -> Column:

@@ -26,11 +26,13 @@ def later_arrivals(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    winner_columns: Sequence[str]) -> DataFrame:
     """Rows that lose first-wins, each with the winner's ``winner_columns`` prefixed ``winner_``.
 
-    The winners table has one row per key, so the join never multiplies rows; a hot key is
-    split by adaptive skew-join handling on the larger side.
+    Only keys with several rows are joined. Their winners are checkpointed first: both sides of
+    the join are then plain shuffles, which adaptive execution can split where a key is hot.
     """
-    winners = first_wins(df, key, order, winner_columns).select(
-        *key, *[F.col(c).alias(f"winner_{c}") for c in list(dict.fromkeys(list(order) + list(winner_columns)))])
+    named = list(dict.fromkeys(list(order) + list(winner_columns)))
+    best = F.min(F.struct(*[F.col(c) for c in named])).alias("_first")
+    winners = df.groupBy(*key).agg(best, F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(
+        *key, *[F.col(f"_first.{c}").alias(f"winner_{c}") for c in named]).checkpoint()
     joined = df.join(winners, list(key), "inner")
     same = F.lit(True)
     for c in order:

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellarlake.constants import COORDINATE_TYPE, POSITION_TEXT_LIMITS
-from stellarlake.functions import epoch_to_utc, is_number_text, json_literal, quadrant
+from stellarlake.functions import epoch_to_utc, is_number_text, json_literal, quadrant, truncated_long
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from stellarlake.sources.landing import earliest_copy, position_documents
 
 ARRIVAL_ORDER = ["file_name", "file_path"]
 
-# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the range of a timestamp.
-_MIN_EPOCH = -62135596800
-_MAX_EPOCH = 253402300799
+# A timestamp holds as many microseconds before or after 1970 as a long does.
+_MAX_EPOCH = (2 ** 63 - 1) // 1_000_000
 
 REJECT_REASONS = ("malformed", "bad_timestamp", "bad_coordinate", "overflow", "too_long")
 
@@ -41,7 +40,7 @@ def validated_positions(landing: DataFrame) -> DataFrame:
         "_lat_ok": F.coalesce(is_number_text("latitude"), F.lit(False)),
         "_lon_ok": F.coalesce(is_number_text("longitude"), F.lit(False)),
     }).withColumns({
-        "_ts": F.when(F.col("_ts_ok"), F.trim("timestamp").try_cast("decimal(38,9)").try_cast("bigint")),
+        "_ts": truncated_long("timestamp"),
         "_lat": F.when(F.col("_lat_ok"), F.trim("latitude").try_cast(COORDINATE_TYPE)),
         "_lon": F.when(F.col("_lon_ok"), F.trim("longitude").try_cast(COORDINATE_TYPE)),
         "_lat_d": F.when(F.col("_lat_ok"), F.trim("latitude").try_cast("double")),
@@ -50,7 +49,7 @@ def validated_positions(landing: DataFrame) -> DataFrame:
     incomplete = ~F.col("malformed") & (
         F.col("timestamp").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull())
     ts = F.col("_ts")
-    bad_ts = ~F.col("_ts_ok") | ts.isNull() | (ts < _MIN_EPOCH) | (ts > _MAX_EPOCH)
+    bad_ts = ~F.col("_ts_ok") | ts.isNull() | (ts < -_MAX_EPOCH) | (ts > _MAX_EPOCH)
     too_long = F.lit(False)
     for c, limit in POSITION_TEXT_LIMITS.items():
         too_long = too_long | F.coalesce(F.octet_length(c) > limit, F.lit(False))

@@ -36,12 +36,15 @@ POSITION_STREAM_ORDER = ["landed_at", "file_name", "file_path"]
 APPROACH_STREAM_ORDER = ["landed_at", "file_name", "file_path", "date_position", "list_position"]
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing area as a stream of landed rows, oldest files first."""
-    return (spark.readStream.schema(LANDING_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing area as a stream of landed rows, oldest files first.
+
+    A micro-batch takes all files that wait, or at most ``max_files_per_trigger``.
+    """
+    stream = spark.readStream.schema(LANDING_SCHEMA).option("latestFirst", "false")
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def _fetch_day(path_col):

@@ -186,3 +186,13 @@ def test_parse_feed_measures_follows_the_lenient_rule(spark):
     expected = [1.5, 2.0, -300.0, 0.5, 5.0, 7.0] + [None] * 9
     assert [got[i][0] for i in range(len(texts))] == expected
     assert [got[i][1] for i in range(len(texts))] == expected
+
+
+def test_timestamps_are_cut_not_rounded_and_far_years_kept(spark):
+    docs = [position_doc("1780272005.9999999999", "1", "2"), position_doc("-.5", "1", "2"),
+            position_doc("1.7802720069e9", "1", "2"), position_doc(1775001600000, "1", "2"),
+            position_doc("9223372036855", "1", "2")]
+    df = positions(spark, docs)
+    kept = P.clean_positions(df).select("timestamp_unix").collect()
+    assert sorted(r[0] for r in kept) == [0, 1780272005, 1780272006, 1775001600000]
+    assert [r.reason for r in P.position_rejects(df).select("reason").collect()] == ["bad_timestamp"]
