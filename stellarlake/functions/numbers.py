@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Jackson renders a JSON float outside [1e-3, 1e7) in scientific form, e.g. 1.775001600999E9.
-_JAVA_SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,16 +35,3 @@ def truncated_long(c) -> Column:
     whole = F.regexp_replace(F.regexp_replace(text, r"\.[0-9]*$", ""), r"^[+-]?$", "0")
     return F.when(is_number_text(c), F.when(text.rlike("[eE]"), text.try_cast("decimal(38,9)").try_cast("bigint"))
                   .otherwise(whole.try_cast("bigint")))
-
-
-def json_literal(c) -> Column:
-    """Text of a JSON leaf read as a string, with a JSON float shown as written.
-
-    The JSON reader renders large or tiny floats in Java scientific form; those are turned back
-    into plain decimal text so that the literal of, say, a fractional epoch survives.
-    """
-    c = _col(c)
-    plain = F.regexp_replace(
-        c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", "")
-    return F.when(c.rlike(_JAVA_SCIENTIFIC) & plain.isNotNull(), plain).otherwise(c)

@@ -34,6 +34,32 @@ def utc_date_of(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+
+
+def iso_to_utc(text) -> Column:
+    """UTC wall-clock time of an ISO date-time; without a zone it is UTC; NULL if it does not parse."""
+    t = F.trim(_col(text))
+    instant = t.try_cast("timestamp")
+    return F.when(t.rlike(_ISO_TIME + "$"), t.try_cast("timestamp_ntz")).when(
+        t.rlike(_ISO_TIME + r"(Z|[+-][0-9]{2}:[0-9]{2})$"),
+        F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ)))
+
+
+def iso_utc_date(text) -> Column:
+    """UTC date of an ISO date-time text, as ``iso_to_utc`` reads it."""
+    return F.to_date(iso_to_utc(text))
+
+
+def iso_utc_date_sql(text: str) -> str:
+    """``iso_utc_date`` of an expression in DuckDB SQL, for checking."""
+    zone = "(Z|[+-][0-9]{2}:[0-9]{2})"
+    iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+    instant = f"{text} || CASE WHEN regexp_matches({text}, '{zone}$') THEN '' ELSE 'Z' END"
+    return (f"CASE WHEN regexp_full_match({text}, '{iso}{zone}?') "
+            f"THEN CAST(timezone('UTC', TRY_CAST({instant} AS TIMESTAMPTZ)) AS DATE) END")
+
+
 def file_name(path) -> Column:
     """Last segment of a slash-separated path."""
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stellarlake.constants import (
     APPROACH_TEXT_LIMITS, DIAMETER_TYPE, DISTANCE_TYPE, FEED_SOURCE, MAGNITUDE_TYPE, SPEED_TYPE,
 )
-from stellarlake.functions import is_number_text, json_literal, lenient_double
+from stellarlake.functions import is_number_text, lenient_double
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import APPROACH_COLUMNS, APPROACH_KEY
 from stellarlake.sources.landing import earliest_copy, feed_documents
@@ -69,12 +69,11 @@ _TEXT_FIELDS = ("neo_id", "name", "magnitude", "hazard", "diameter_min", "diamet
 def unnest_feed(landing: DataFrame) -> DataFrame:
     """Entries of every distinct well-formed feed file with the raw field texts.
 
-    JSON numbers and booleans appear as their literal text. Values parse the same from the
-    reader's own rendering, so only this raw view restores the literal form.
+    JSON numbers and booleans appear as their literal text.
     """
     return feed_entries(feed_files(landing)).select(
         "file_path", "date_key", F.col("list_position").cast("int"),
-        *[json_literal(F.col(c)).alias(c) for c in _TEXT_FIELDS], "ingestion_ts")
+        *_TEXT_FIELDS, "ingestion_ts")
 
 
 def parse_feed_measures(landing: DataFrame) -> DataFrame:
@@ -149,7 +148,12 @@ def validated_entries(entries: DataFrame) -> DataFrame:
 
 def valid_approaches(entries: DataFrame) -> DataFrame:
     """Valid entries before first-wins, typed as stored, with their arrival order."""
-    return validated_entries(entries).where("valid").select(
+    return typed(validated_entries(entries))
+
+
+def typed(validated: DataFrame) -> DataFrame:
+    """The valid ones of validated entries, with the stored table's columns."""
+    return validated.where("valid").select(
         *ARRIVAL_ORDER, "landed_at", "date_key", "neo_id", "nome", "data_referencia",
         "data_aproximacao", "diametro_km_avg", "velocidade_kms", "distancia_km", "is_perigoso",
         F.col("magnitude_value").alias("magnitude"), "ingestion_ts",
@@ -174,9 +178,13 @@ def incomplete_approaches(landing: DataFrame) -> DataFrame:
 
 def approach_rejects(landing: DataFrame) -> DataFrame:
     """Rejected entries of well-formed files, with their place in the file and the reason."""
-    return validated_entries(feed_entries(feed_files(landing))) \
-        .where(F.col("reason").isNotNull()).select(
-            "file_path", "date_key", F.col("list_position").cast("int"), "neo_id", "reason")
+    return rejected(validated_entries(feed_entries(feed_files(landing))))
+
+
+def rejected(validated: DataFrame) -> DataFrame:
+    """The rejected ones of validated entries, with their place in the file and the reason."""
+    return validated.where(F.col("reason").isNotNull()).select(
+        "file_path", "date_key", F.col("list_position").cast("int"), "neo_id", "reason")
 
 
 def approach_duplicates(landing: DataFrame) -> DataFrame:
@@ -198,7 +206,7 @@ def scan_feed_snapshots(landing: DataFrame) -> DataFrame:
     """Every distinct feed file once: whether it parses and what the document holds."""
     files = feed_files(landing)
     ok = ~F.col("malformed")
-    ec = json_literal(F.col("doc.element_count"))
+    ec = F.col("doc.element_count")
     neo = F.col("doc.near_earth_objects")
     entries = F.aggregate(F.map_values(neo), F.lit(0).cast("bigint"),
                           lambda acc, xs: acc + F.coalesce(F.size(xs), F.lit(0)).cast("bigint"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellarlake.constants import COORDINATE_TYPE, POSITION_TEXT_LIMITS
-from stellarlake.functions import epoch_to_utc, is_number_text, json_literal, quadrant, truncated_long
+from stellarlake.functions import epoch_to_utc, is_number_text, quadrant, truncated_long
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from stellarlake.sources.landing import earliest_copy, position_documents
@@ -115,7 +115,7 @@ def scan_position_snapshots(landing: DataFrame) -> DataFrame:
     files = earliest_copy(position_documents(landing))
 
     def text(c):
-        return F.when(~F.col("malformed"), json_literal(F.col(c))).alias(c)
+        return F.when(~F.col("malformed"), F.col(c)).alias(c)
 
     return files.select(
         "file_path", "file_name", "landed_at", "malformed",

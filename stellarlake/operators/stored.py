@@ -75,10 +75,16 @@ def daily_position_coverage(positions: DataFrame) -> DataFrame:
 
 def quadrant_hour_rollup(positions: DataFrame) -> DataFrame:
     """Counts per (quadrant, hour), per quadrant and overall; stored NULLs are values."""
-    r = positions.rollup("quadrante", "hora_utc").agg(
-        F.count(F.lit(1)).alias("positions"), F.grouping_id().alias("_g"))
-    level = F.when(F.col("_g") == 0, "cell").when(F.col("_g") == 1, "quadrant").otherwise("all")
-    return r.select(level.alias("level"), "quadrante", "hora_utc", "positions")
+    cells = positions.groupBy("quadrante", "hora_utc").agg(F.count(F.lit(1)).alias("positions"))
+    quadrants = cells.groupBy("quadrante").agg(F.sum("positions").alias("positions"))
+    # Its own aggregate, since a grouped one has no row for an empty table.
+    total = cells.agg(F.coalesce(F.sum("positions"), F.lit(0)).alias("positions"))
+
+    def level(df, name):
+        return df.select(F.lit(name).alias("level"), *[
+            F.col(c) if c in df.columns else F.lit(None).cast(cells.schema[c].dataType).alias(c)
+            for c in cells.columns])
+    return level(cells, "cell").unionByName(level(quadrants, "quadrant")).unionByName(level(total, "all"))
 
 
 def distance_band_counts(approaches: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL of the jobs whose results SQL can state, keyed by job name."""
 
-from stellarlake.operators import approaches, feed_history, landing_views, positions, reports, stored
+from stellarlake.operators import approaches, feed_history, forecasts, landing_views, positions, reports, stored
 from stellarlake.plans import cycle, jobs
 
 DUCKDB_SQL = {
@@ -18,6 +18,8 @@ DUCKDB_SQL = {
     "hazard_flag_changes": feed_history.HAZARD_FLAG_CHANGES_SQL,
     "object_catalog": feed_history.OBJECT_CATALOG_SQL,
     "object_signature_changes": feed_history.OBJECT_SIGNATURE_CHANGES_SQL,
+    "approach_distance_drift": forecasts.APPROACH_DISTANCE_DRIFT_SQL,
+    "hazard_watchlist": forecasts.HAZARD_WATCHLIST_SQL,
     "row_accounting": cycle.ROW_ACCOUNTING_SQL,
     "q1_hourly_profile": reports.HOURLY_PROFILE_SQL,
     "q2_nearest_approaches": reports.NEAREST_APPROACHES_SQL,

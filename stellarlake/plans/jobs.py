@@ -1,23 +1,32 @@
 """Jobs over a data set folder holding the landing and stored tables.
 
 Each function takes ``(spark, tables_dir)``, reads the Parquet tables it needs from that folder
-and returns its result as a lazy DataFrame; nothing is collected to the driver.
+and returns its result as a DataFrame; nothing is collected to the driver. Most are lazy. Jobs that
+keep a store, a quarantine or an extract write it to a new folder and return what it holds.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
 from stellarlake.operators import (
-    feed_history, landing_views, loading, models, reports, sampling, stored,
+    feed_history, forecasts, landing_views, loading, models, reports, sampling, stored,
 )
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, POSITION_KEY, POSITIONS_TABLE
 from stellarlake.plans import cycle
-from stellarlake.sources import tables
+from stellarlake.sources import raw_store, tables
 from stellarlake.workspace import new_work_dir
 
 
+def _stored(spark: SparkSession, purpose: str, rows: DataFrame) -> DataFrame:
+    path = new_work_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Parsing and cleaning ------------------------------------------------------------------------
 
 def scan_position_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,11 +44,15 @@ def scan_feed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.clean_positions(tables.position_landing(spark, tables_dir))
+    """Clean positions, written with their quarantine and counts."""
+    return cycle.write_clean_positions(
+        spark, tables.position_landing(spark, tables_dir), new_work_dir(spark, "clean-positions"))
 
 
 def clean_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.clean_approaches(tables.approach_landing(spark, tables_dir))
+    """Clean approaches, written with their quarantine and counts."""
+    return cycle.write_clean_approaches(
+        spark, tables.approach_landing(spark, tables_dir), new_work_dir(spark, "clean-approaches"))
 
 
 def unnest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +72,11 @@ def incomplete_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.position_rejects(tables.position_landing(spark, tables_dir))
+    return _stored(spark, "position-quarantine", P.position_rejects(tables.position_landing(spark, tables_dir)))
 
 
 def approach_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.approach_rejects(tables.approach_landing(spark, tables_dir))
+    return _stored(spark, "approach-quarantine", A.approach_rejects(tables.approach_landing(spark, tables_dir)))
 
 
 def position_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +90,7 @@ def approach_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loading ---------------------------------------------------------------------------------------
 
 def already_stored_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_positions(spark, tables_dir)
+    clean = P.clean_positions(tables.position_landing(spark, tables_dir))
     stored = tables.stored_positions(spark, tables_dir).select(
         "timestamp_unix", F.col("latitude").alias("stored_latitude"),
         F.col("longitude").alias("stored_longitude"))
@@ -89,7 +102,7 @@ def already_stored_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def already_stored_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_approaches(spark, tables_dir)
+    clean = A.clean_approaches(tables.approach_landing(spark, tables_dir))
     stored = tables.stored_approaches(spark, tables_dir).select(
         *APPROACH_KEY, F.col("distancia_km").alias("stored_distancia_km"),
         F.col("velocidade_kms").alias("stored_velocidade_kms"))
@@ -103,8 +116,8 @@ def already_stored_approaches(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = tables.stored_positions(spark, tables_dir)
-    new = loading.rows_to_append(spark, clean_positions(spark, tables_dir), stored,
-                                 POSITION_KEY, POSITIONS_TABLE)
+    clean = P.clean_positions(tables.position_landing(spark, tables_dir))
+    new = loading.rows_to_append(spark, clean, stored, POSITION_KEY, POSITIONS_TABLE)
     return new.select("timestamp_unix", "id")
 
 
@@ -205,17 +218,21 @@ def stale_timestamp_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_views.land_raw_documents(tables.position_landing(spark, tables_dir),
-                                            tables.approach_landing(spark, tables_dir))
+    """Every landed file, kept in a raw store with its payload unchanged."""
+    store = new_work_dir(spark, "raw-documents")
+    raw_store.append_raw_documents(spark, landing_views.land_raw_documents(
+        tables.position_landing(spark, tables_dir), tables.approach_landing(spark, tables_dir)),
+        store, mask_keys=False)
+    return raw_store.read_raw_documents(spark, store)
 
 
 def mask_api_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_views.mask_api_keys(tables.approach_landing(spark, tables_dir))
+    return _stored(spark, "masked-feed", landing_views.mask_api_keys(tables.approach_landing(spark, tables_dir)))
 
 
 def malformed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_views.malformed_documents(tables.position_landing(spark, tables_dir),
-                                             tables.approach_landing(spark, tables_dir))
+    return _stored(spark, "malformed-files", landing_views.malformed_documents(
+        tables.position_landing(spark, tables_dir), tables.approach_landing(spark, tables_dir)))
 
 
 def element_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +277,14 @@ def object_signature_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history.object_signature_changes(tables.approach_landing(spark, tables_dir))
 
 
+def approach_distance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.approach_distance_drift(tables.approach_landing(spark, tables_dir))
+
+
+def hazard_watchlist(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return forecasts.hazard_watchlist(tables.approach_landing(spark, tables_dir), as_of)
+
+
 def object_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history.object_alias_groups(spark, tables.approach_landing(spark, tables_dir))
 
@@ -280,14 +305,15 @@ def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cycle.clean_csv_round_trip(
+    _, approaches = cycle.clean_csv_round_trip(
         spark, tables.approach_landing(spark, tables_dir),
         tables.position_landing(spark, tables_dir), new_work_dir(spark, "extracts"))
+    return approaches
 
 
 def clean_positions_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-of-day profile straight from the landed position documents."""
-    return reports.hourly_profile(clean_positions(spark, tables_dir))
+    return reports.hourly_profile(P.clean_positions(tables.position_landing(spark, tables_dir)))
 
 
 # The same in DuckDB SQL: the cleaned positions fed to the hourly profile.

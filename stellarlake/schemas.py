@@ -15,8 +15,6 @@ def _struct(*names, **nested):
     return T.StructType(fields)
 
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # One landed file: where it came from, when it arrived, and the whole document text.
 LANDING_SCHEMA = T.StructType([
     T.StructField("file_path", _S),
@@ -28,7 +26,6 @@ LANDING_SCHEMA = T.StructType([
 ENVELOPE = T.StructType([
     T.StructField("_ingestion_ts", _S),
     T.StructField("_source", _S),
-    T.StructField(CORRUPT_COLUMN, _S),
 ])
 
 POSITION_DOCUMENT = T.StructType([
@@ -37,7 +34,6 @@ POSITION_DOCUMENT = T.StructType([
     T.StructField("message", _S),
     T.StructField("_ingestion_ts", _S),
     T.StructField("_source", _S),
-    T.StructField(CORRUPT_COLUMN, _S),
 ])
 
 APPROACH_ELEMENT = _struct(
@@ -64,7 +60,6 @@ FEED_DOCUMENT = T.StructType([
     T.StructField("near_earth_objects", T.MapType(_S, T.ArrayType(FEED_OBJECT))),
     T.StructField("_ingestion_ts", _S),
     T.StructField("_source", _S),
-    T.StructField(CORRUPT_COLUMN, _S),
 ])
 
 POSITIONS_TABLE = T.StructType([

@@ -9,7 +9,6 @@ never enters a stored row.
 
 import datetime as dt
 import json
-import re
 from typing import Callable, Iterator
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -18,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellarlake.constants import FEED_SOURCE, FEED_WINDOW_DAYS
-from stellarlake.operators.landing_views import API_KEY_VALUE
-from stellarlake.schemas import LANDING_SCHEMA
+from stellarlake.constants import APPROACHES, FEED_SOURCE, FEED_WINDOW_DAYS
+from stellarlake.operators import landing_views
+from stellarlake.sources import raw_store
 
 Fetch = Callable[[str, str], str]
 
@@ -42,32 +41,32 @@ def http_fetcher(base_url: str, api_key: str, timeout: float = 30.0) -> Fetch:
     return fetch
 
 
-def _land(fetch: Fetch, shard: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    pattern = re.compile(API_KEY_VALUE)
-
+def _responses(fetch: Fetch, fetched: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches):
-        for pdf in batches:
-            out = []
-            for start in pdf["start_date"]:
-                start_text = start.isoformat()
-                end_text = (start + dt.timedelta(days=FEED_WINDOW_DAYS)).isoformat()
-                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                doc = json.loads(fetch(start_text, end_text))
-                doc["_ingestion_ts"] = fetched.isoformat()
-                doc["_source"] = FEED_SOURCE
-                payload = pattern.sub("api_key=***", json.dumps(doc))
-                path = (f"neo/{shard}/{fetched:%Y/%m/%d}/"
-                        f"neo_raw_{fetched:%Y%m%d_%H%M%S}_{start_text}.json")
-                out.append((path, dt.datetime.now(dt.timezone.utc), payload))
-            yield pd.DataFrame(out, columns=["file_path", "landed_at", "payload"])
+        for windows in batches:
+            payloads = []
+            for start in windows["start_date"]:
+                end = start + dt.timedelta(days=FEED_WINDOW_DAYS)
+                doc = json.loads(fetch(start.isoformat(), end.isoformat()))
+                payloads.append(json.dumps(doc | {"_ingestion_ts": fetched, "_source": FEED_SOURCE}))
+            yield pd.DataFrame({"file_path": windows["file_path"], "payload": payloads})
     return run
 
 
-def backfill(windows: DataFrame, fetch: Fetch, concurrency: int = 4, shard: str = "c000") -> DataFrame:
-    """Fetch every window and return the landed documents (``file_path, landed_at, payload``).
+def backfill(spark: SparkSession, windows: DataFrame, fetch: Fetch, run_time: dt.datetime, store: str,
+             concurrency: int = 4, shard: str = "c000") -> DataFrame:
+    """Fetch windows, land each response in the raw store at ``store`` and return the stored rows.
 
-    The result should be written once (for example with the raw store) before it is used:
-    a recomputation would fetch again.
+    ``run_time`` (UTC, with zone) names the files, whose folders carry the start dates. Running again
+    with the same time requests only windows that are not stored yet.
     """
-    return windows.select("start_date").repartition(concurrency) \
-        .mapInPandas(_land(fetch, shard), LANDING_SCHEMA)
+    stamp = run_time.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    path = F.concat(F.lit(f"neo/{shard}/"), F.date_format("start_date", "yyyy/MM/dd"),
+                    F.lit(f"/neo_raw_{stamp:%Y%m%d_%H%M%S}.json"))
+    files = windows.select("start_date", path.alias("file_path"))
+    responses = raw_store.not_stored(spark, files, store).repartition(concurrency) \
+        .mapInPandas(_responses(fetch, stamp.isoformat()), "file_path string, payload string") \
+        .withColumn("landed_at", F.lit(run_time))
+    raw_store.append_raw_documents(
+        spark, landing_views.stamped_documents(responses, APPROACHES, FEED_SOURCE), store)
+    return raw_store.read_raw_documents(spark, store).join(files, "file_path", "left_semi")

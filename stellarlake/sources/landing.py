@@ -8,31 +8,70 @@ own value. A payload is malformed when it is empty or is not a single JSON objec
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellarlake.functions import file_name
-from stellarlake.schemas import CORRUPT_COLUMN, ENVELOPE, FEED_DOCUMENT, POSITION_DOCUMENT
+from stellarlake.schemas import ENVELOPE, FEED_DOCUMENT, POSITION_DOCUMENT
 
+_CORRUPT = "_corrupt_record"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    # Strict JSON: single quotes are not JSON.
+    "columnNameOfCorruptRecord": _CORRUPT,
+    # Strict JSON: no single quotes, no bare NaN or Infinity.
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def parse_document(payload: Column, schema) -> Column:
-    return F.from_json(payload, schema, JSON_OPTIONS)
+def _leaf_names(schema: T.DataType) -> set[str]:
+    """Names of the text fields at any depth."""
+    if isinstance(schema, T.ArrayType):
+        return _leaf_names(schema.elementType)
+    if isinstance(schema, T.MapType):
+        return _leaf_names(schema.valueType)
+    names = set()
+    for f in schema.fields:
+        names |= {f.name} if isinstance(f.dataType, T.StringType) else _leaf_names(f.dataType)
+    return names
 
 
-def is_malformed(payload: Column, doc: Column) -> Column:
-    """True for an empty payload or one that is not a single JSON object.
+def _wrapped(payload: Column, schema: T.StructType) -> Column:
+    """The payload as the only element of a list, its bare numbers quoted.
+
+    Spark's reader stops after the first complete value, so only something that follows the
+    payload shows whether it ends there. Quoted numbers keep the digits as written.
+    """
+    keys = "|".join(sorted(_leaf_names(schema)))
+    number = rf'("(?:{keys})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+    return F.concat(F.lit('{"file":['), F.regexp_replace(payload, number, '$1"$2"'), F.lit('],"end":0}'))
+
+
+def _is_malformed(payload: Column, wrapped: Column, parsed: Column) -> Column:
+    """True unless the payload is a single JSON object.
 
     ``from_json`` flags a record both for broken JSON and for a leaf of an unexpected type, so
     a flagged record is checked again for plain syntax; the check runs only on flagged rows.
     """
-    clean = doc.isNotNull() & doc[CORRUPT_COLUMN].isNull()
-    return F.when(clean, F.lit(False)).otherwise(
-        F.coalesce(F.json_object_keys(payload).isNull(), F.lit(True)))
+    one = (F.size(parsed["file"]) == 1) & F.get(parsed["file"], 0).isNotNull()
+    syntax = (F.json_object_keys(wrapped) == F.array(F.lit("file"), F.lit("end"))) \
+        & F.json_object_keys(payload).isNotNull()
+    fine = F.when(parsed[_CORRUPT].isNull(), one & parsed["end"].isNotNull()) \
+        .otherwise(one & syntax)
+    return ~F.coalesce(fine, F.lit(False))
+
+
+def with_document(landing: DataFrame, schema: T.StructType) -> DataFrame:
+    """Landed copies with ``file_name``, ``copy_hash``, the parsed ``doc`` and ``malformed``."""
+    wrapper = T.StructType([T.StructField("file", T.ArrayType(schema)), T.StructField("end", T.StringType()),
+                            T.StructField(_CORRUPT, T.StringType())])
+    wrapped = _wrapped(F.col("payload"), schema)
+    names = ["file_path", "file_name", "landed_at", "copy_hash", "payload"]
+    return with_copy_identity(landing).select(
+        *names, F.from_json(wrapped, wrapper, JSON_OPTIONS).alias("_parsed"),
+    ).select(
+        *names, F.get("_parsed.file", F.lit(0)).alias("doc"),
+        _is_malformed(F.col("payload"), wrapped, F.col("_parsed")).alias("malformed"))
 
 
 def with_copy_identity(landing: DataFrame) -> DataFrame:
@@ -56,15 +95,22 @@ def earliest_copy(df: DataFrame) -> DataFrame:
         .where(F.col("_copy_rank") == 1).drop("_copy_rank")
 
 
+def distinct_files(landing: DataFrame) -> DataFrame:
+    """The earliest landed copy of each file, for jobs that keep whole payloads.
+
+    Paths that landed more than once are found from the paths alone, and only their copies are
+    sorted; where these few paths fit a broadcast, no other payload is shuffled.
+    """
+    repeated = landing.groupBy("file_path").count().where("count > 1").select("file_path")
+    copies = landing.join(repeated, "file_path", "left_semi").withColumn("copy_hash", F.xxhash64("payload"))
+    return landing.join(repeated, "file_path", "left_anti").unionByName(
+        earliest_copy(copies).drop("copy_hash"))
+
+
 def position_documents(landing: DataFrame) -> DataFrame:
     """One row per landed copy of a position file, with the document's fields as text."""
-    doc = parse_document(F.col("payload"), POSITION_DOCUMENT)
-    return with_copy_identity(landing).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "payload",
-        doc.alias("doc"),
-    ).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "payload",
-        is_malformed(F.col("payload"), F.col("doc")).alias("malformed"),
+    return with_document(landing, POSITION_DOCUMENT).select(
+        "file_path", "file_name", "landed_at", "copy_hash", "payload", "malformed",
         F.col("doc.timestamp").alias("timestamp"),
         F.col("doc.iss_position.latitude").alias("latitude"),
         F.col("doc.iss_position.longitude").alias("longitude"),
@@ -76,10 +122,7 @@ def position_documents(landing: DataFrame) -> DataFrame:
 
 def feed_documents(landing: DataFrame) -> DataFrame:
     """One row per landed copy of a feed file, with the parsed document."""
-    doc = parse_document(F.col("payload"), FEED_DOCUMENT)
-    return with_copy_identity(landing).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "payload", doc.alias("doc"),
-    ).withColumn("malformed", is_malformed(F.col("payload"), F.col("doc")))
+    return with_document(landing, FEED_DOCUMENT)
 
 
 def envelope_documents(landing: DataFrame) -> DataFrame:
@@ -88,12 +131,8 @@ def envelope_documents(landing: DataFrame) -> DataFrame:
     Only the two provenance fields are materialised, so this is the cheap view for jobs that
     treat documents as opaque files.
     """
-    doc = parse_document(F.col("payload"), ENVELOPE)
-    return with_copy_identity(landing).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "payload", doc.alias("doc"),
-    ).select(
-        "file_path", "file_name", "landed_at", "copy_hash", "payload",
-        is_malformed(F.col("payload"), F.col("doc")).alias("malformed"),
+    return with_document(landing, ENVELOPE).select(
+        "file_path", "file_name", "landed_at", "copy_hash", "payload", "malformed",
         F.col("doc._ingestion_ts").alias("ingestion_ts"),
         F.col("doc._source").alias("source"),
     )

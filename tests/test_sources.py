@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from stellarlake.functions import fetch_time_from_name
 from stellarlake.operators import landing_views as L
 from stellarlake.sources import feed_fetch, raw_store
 from tests.fixtures import feed_doc, feed_object, landing, position_doc
@@ -17,31 +18,35 @@ def test_raw_store_keeps_each_file_once_and_masks_keys(spark, tmp_path):
     neo = landing(spark, [(NEO, t, feed_doc({"2026-06-01": [feed_object("1", "1", "1")]}))])
     docs = L.land_raw_documents(pos, neo)
     path = str(tmp_path / "raw")
-    assert raw_store.append_raw_documents(spark, docs, path).count() == 2
-    assert raw_store.append_raw_documents(spark, docs, path).count() == 0
+    assert raw_store.append_raw_documents(spark, docs, path) == 2
+    assert raw_store.append_raw_documents(spark, docs, path) == 0
     stored = spark.read.parquet(path)
     assert stored.count() == 2 and "ingest_date" in stored.columns
     (row,) = stored.where("feed = 'approaches'").collect()
     assert "api_key=***" in row.payload and "DEMO" not in row.payload
 
 
-def test_backfill_lands_one_document_per_window(spark):
-    calls = []
+def test_backfill_requests_each_window_once(spark, tmp_path):
+    calls = str(tmp_path / "calls")
 
     def fake_fetch(start, end):
         # Made-up response standing in for the remote service.
-        calls.append((start, end))
+        with open(calls, "a") as f:
+            f.write(start + "\n")
         return json.dumps({"links": {"self": f"https://feed.example.invalid/?start_date={start}&api_key=SECRET"},
                            "element_count": 0, "near_earth_objects": {start: []}})
 
     windows = feed_fetch.run_windows(spark, dt.date(2026, 6, 1), dt.date(2026, 6, 3))
     assert [(r.start_date, r.end_date) for r in windows.orderBy("run_date").collect()] == [
         (dt.date(2026, 6, d), dt.date(2026, 6, d + 7)) for d in (1, 2, 3)]
-    landed = feed_fetch.backfill(windows, fake_fetch, concurrency=2).collect()
-    assert len(landed) == 3
-    for row in landed:
-        doc = json.loads(row.payload)
-        assert doc["_source"] == "nasa_neows" and "SECRET" not in row.payload
-        assert row.file_path.startswith("neo/c000/") and row.file_path.endswith(".json")
-    starts = sorted(next(iter(json.loads(r.payload)["near_earth_objects"])) for r in landed)
-    assert starts == ["2026-06-01", "2026-06-02", "2026-06-03"]
+    run_time = dt.datetime(2026, 7, 1, 8, 30, 5, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        landed = feed_fetch.backfill(spark, windows, fake_fetch, run_time, str(tmp_path / "raw"), concurrency=2)
+        assert landed.count() == 3
+        rows = landed.withColumn("fetched", fetch_time_from_name("file_path")).orderBy("file_path").collect()
+    assert [next(iter(json.loads(r.payload)["near_earth_objects"])) for r in rows] == [
+        "2026-06-01", "2026-06-02", "2026-06-03"]
+    assert all(r.source == "nasa_neows" and "SECRET" not in r.payload for r in rows)
+    assert {r.fetched for r in rows} == {run_time.replace(tzinfo=None)}
+    with open(calls) as f:
+        assert sorted(f.read().split()) == ["2026-06-01", "2026-06-02", "2026-06-03"]
