@@ -9,9 +9,10 @@ each rule is an aggregate over the bits.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellarlake.llm.texts import WHITE_SPACE, WORD
+from stellarlake.llm.texts import WORD
 from stellarlake.sources.tables import read_table
 
+SYMBOL = "[#*$%&|<>]"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 #: Rules by bit, lowest first; a document fails a rule where its condition holds.
@@ -32,44 +33,47 @@ POLICIES = {
 CURRENT_POLICY = "v1"
 
 
-def _words_in_repeated_windows(windows: Column, width: int) -> Column:
-    """Words covered by windows whose hash occurs again; ``windows`` are hashes by position."""
-    by_hash = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    pairs = F.zip_with(by_hash, F.slice(by_hash, 2, F.greatest(F.size(by_hash) - 1, F.lit(0))),
-                       lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    places = F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
-    covered = F.aggregate(
-        places, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
-        lambda s, i: F.struct((s["words"] + i + width - F.greatest(i, s["end"])).alias("words"),
-                              (i + width).alias("end")))
-    return covered["words"]
+def _repeats(column: str) -> Column:
+    return F.size(F.array_distinct(column)) < F.size(column)
 
 
 def _measured(docs: DataFrame, carry: list[str], width: int = 8) -> DataFrame:
+    """``row`` and the measures; ``width``, a power of two, is the number of words in a window."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, WHITE_SPACE, "")) > 0)
-    split = docs.select(
+    frame = docs.select(
         F.struct(*carry).alias("row"),
-        F.length(F.translate(text, WHITE_SPACE, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        lines.alias("_lines"),
-        F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
-        .alias("_hashes"))
-    # Hashes of one word are combined into those of two, four and eight words in a row.
-    wide, step = F.col("_hashes"), 1
-    frame = split
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("_lines"),
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"))
+    frame = frame.select(
+        "row", "n_symbols", "_lines", F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
+    # Hashes of one word are combined into those of two, four and eight words in a row. Where no
+    # half of a window occurs again, no window does, and the last step is left out.
+    frame = frame.withColumn("_windows", F.col("_hashes"))
+    step = 1
     while step < width:
-        frame = frame.withColumn("_wide", F.zip_with(
-            wide, F.slice(wide, step + 1, F.size("_hashes")), lambda a, b: F.xxhash64(a, b)))
-        wide, step = F.col("_wide"), step * 2
-    windows = F.slice("_wide", 1, F.greatest(F.size("_hashes") - width + 1, F.lit(0)))
-    frame = frame.withColumn("_windows", windows)
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+        longer = F.zip_with(F.slice("_windows", 1, F.greatest(F.size("_windows") - step, F.lit(0))),
+                            F.slice("_windows", step + 1, F.size("_hashes")), lambda a, b: F.xxhash64(a, b))
+        frame = frame.withColumn("_windows", F.when(_repeats("_windows"), longer) if 2 * step == width else longer)
+        step *= 2
+    # Sorted by hash, equal windows are neighbours; every column is used more than once and so computed once.
+    frame = frame.withColumn("_sorted", F.when(_repeats("_windows"), F.sort_array(
+        F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+
+    def again(window: Column, i: Column) -> Column:
+        same = [F.get("_sorted", i + side)["h"] == window["h"] for side in (-1, 1)]
+        return F.coalesce(same[0], F.lit(False)) | F.coalesce(same[1], F.lit(False))
+
+    frame = frame.withColumn("_places", F.sort_array(
+        F.transform(F.filter("_sorted", again), lambda window: window["i"])))
+    # A window adds its words up to the start of the next one; the last adds all.
+    covered = F.transform("_places", lambda place, i: F.least(F.lit(width), F.get("_places", i + 1) - place))
     measures = F.struct(
         F.size("_hashes").cast("long").alias("n_words"), "word_chars", "n_symbols",
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(repeats, _words_in_repeated_windows(F.col("_windows"), width)).otherwise(0)
+        F.coalesce(F.aggregate(covered, F.lit(0), lambda n, more: n + more), F.lit(0))
         .cast("long").alias("n_repeat_words"))
     # A filter on what a generator returns stays above it, so measures are taken once.
     return frame.select("row", F.inline(F.array(measures)))

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -98,6 +99,18 @@ def test_quality_ledger_counts_repeats(spark, no_docs):
     assert quality.ledger(no_docs, ["doc_id"]).count() == 0
 
 
+def test_repeated_words_by_brute_force(spark):
+    draw, rows, expected = random.Random(4), [], {}
+    for i in range(60):
+        words = [draw.choice(["a", "b", "\u00e9\U0001f600"][:1 + i % 3]) for _ in range(draw.choice([0, 3, 7, 8, 9, 15, 16, 40, 90]))]
+        rows.append((i, "".join(w + draw.choice([" ", "\t", "\r\n", "\x0b "]) for w in words), None, "", ""))
+        windows = [tuple(words[j:j + 8]) for j in range(len(words) - 7)]
+        covered = {k for j, w in enumerate(windows) if windows.count(w) > 1 for k in range(j, j + 8)}
+        expected[i] = (len(words), sum(map(len, words)), len(covered))
+    ledger = quality.ledger(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).select("row.doc_id", *quality.MEASURES)
+    assert {r["doc_id"]: (r["n_words"], r["word_chars"], r["n_repeat_words"]) for r in ledger.collect()} == expected
+
+
 def test_near_duplicates(docs, no_docs):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert [found[i] for i in range(1, 13)] == [1, 1, 1, 4, 5, 6, 7, 7, 9, 10, 11, 12]
