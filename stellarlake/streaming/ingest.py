@@ -88,6 +88,26 @@ def _append_logged(spark: SparkSession, state: BatchState, batch_id: int, table_
         .write.mode("append").parquet(table_path)
 
 
+def _log_rejects(state: BatchState, files: DataFrame, batch_id: int) -> None:
+    _log_earliest_copies(state, files, batch_id, POSITIONS)
+    state.write("quarantine", batch_id, files.where(F.col("reason").isNotNull())
+                .select("file_path", "reason", "payload"))
+
+
+def quarantine_batch(spark: SparkSession, state_dir: str) -> Callable:
+    """The ``foreachBatch`` function that collects rejected position files and loads nothing."""
+    state = BatchState(spark, state_dir)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not state.committed(batch_id):
+            files = P.position_files(_unseen_files(state, batch, batch_id)).persist()
+            _log_rejects(state, files, batch_id)
+            files.unpersist()
+            state.commit(batch_id)
+
+    return run
+
+
 def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Callable:
     """The ``foreachBatch`` function of the position ingest."""
     state = BatchState(spark, state_dir)
@@ -98,9 +118,7 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
             # The micro-batch is bounded by the trigger size; it is read once and reused.
             landing = _unseen_files(state, batch, batch_id).persist()
             files = P.position_files(landing).persist()
-            _log_earliest_copies(state, files, batch_id, POSITIONS)
-            state.write("quarantine", batch_id, files.where(F.col("reason").isNotNull())
-                        .select("file_path", "reason", "payload"))
+            _log_rejects(state, files, batch_id)
             clean = P.clean_positions_from_files(files, POSITION_STREAM_ORDER)
             stored = loading.read_stored(spark, table_path, POSITIONS_TABLE)
             new = loading.rows_to_append(spark, clean, stored, POSITION_KEY, POSITIONS_TABLE)
