@@ -6,6 +6,10 @@ same one with the probability of their weighted Jaccard similarity. Draws are gr
 texts that agree in a whole band share a bucket and may be near copies. The similarity of such
 texts is then computed exactly from their weights.
 
+In a large group of copies the shared text is frequent and weighs little, but each copy's own edits
+weigh much. Texts are therefore also near copies if their plain Jaccard similarity is high enough,
+and further bands draw shingles without regard to weight, so that such texts meet.
+
 Equal texts count as one from the start. In a bucket, every text is first compared with the one
 that shares most buckets with others, the likely original of a group of copies. Where this leaves
 texts of one bucket in different groups, the bucket is cut into tiles, and a task compares all texts
@@ -27,9 +31,11 @@ from stellarlake.sources.tables import read_table
 
 #: Document frequencies are counted by this many bits of a shingle's hash.
 FREQUENCY_BITS = 18
-BANDS, DRAWS_PER_BAND = 20, 4
+BANDS, PLAIN_BANDS, DRAWS_PER_BAND = 20, 12, 4
 SIMILARITY = 0.8
 _VARIATE_BITS = 13
+#: Frequencies that give every shingle the same weight.
+_EQUAL = np.ones(1, np.float32)
 
 
 def text_md5() -> Column:
@@ -107,11 +113,25 @@ def _drawn(keys: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     return drawn
 
 
+@lru_cache(1)
+def _permutations() -> tuple[np.ndarray, np.ndarray]:
+    draw = np.random.default_rng(1997).integers(0, 1 << 32, (2, PLAIN_BANDS * DRAWS_PER_BAND, 1), dtype=np.uint32)
+    return draw[0] | np.uint32(1), draw[1]
+
+
+def _drawn_plainly(keys: np.ndarray) -> np.ndarray:
+    """For each draw, the least of the text's shingles in an order of its own."""
+    factor, shift = _permutations()
+    low = (keys >> np.uint64(SHINGLE_BITS - 32)).astype(np.uint32)
+    return np.min([(low[a:a + 4096] * factor + shift).min(axis=1) for a in range(0, len(low), 4096)],
+                  axis=0).astype(np.uint64)
+
+
 def _signer(weights: Callable[[], np.ndarray]):
     """Adds the bucket of each band to every document; none for texts without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf = weights()
-        salt = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+        salt = mixed(np.arange(1, BANDS + PLAIN_BANDS + 1, dtype=np.uint64))
         odd = np.arange(1, 2 * DRAWS_PER_BAND, 2, dtype=np.uint64)
         for batch in batches:
             for part, keys, counts in _weighted_parts(batch):
@@ -123,7 +143,8 @@ def _signer(weights: Callable[[], np.ndarray]):
                 buckets = []
                 for a, b in zip(ends, ends[1:]):
                     if b > a:
-                        drawn = _drawn(keys[a:b], log_weights[a:b]).reshape(BANDS, DRAWS_PER_BAND)
+                        drawn = np.concatenate((_drawn(keys[a:b], log_weights[a:b]), _drawn_plainly(keys[a:b]))) \
+                            .reshape(-1, DRAWS_PER_BAND)
                         buckets.append(mixed((drawn * odd).sum(axis=1, dtype=np.uint64) ^ salt).view(np.int64))
                     else:
                         buckets.append(None)
@@ -159,13 +180,13 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
 
 def _similar(pairs: DataFrame, sets: DataFrame, weights: Callable[[], np.ndarray],
              similarity: float) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold."""
+    """The pairs (a, b) whose weighted or plain Jaccard similarity reaches the threshold."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf = weights()
         for batch in batches:
-            near = [weighted_jaccard(np.frombuffer(x.as_buffer(), np.uint32),
-                                     np.frombuffer(y.as_buffer(), np.uint32), idf) >= similarity
-                    for x, y in zip(batch.column("sa"), batch.column("sb"))]
+            pairs = [(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32))
+                     for x, y in zip(batch.column("sa"), batch.column("sb"))]
+            near = [any(weighted_jaccard(x, y, w) >= similarity for w in (idf, _EQUAL)) for x, y in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
@@ -213,9 +234,8 @@ def _links_between_groups(members: DataFrame, sets: DataFrame, weights: Callable
     about ``tile`` texts, and every two parts meet in one task.
     """
     def link(texts: pa.Table) -> pa.Table:
-        found = joining_links([np.frombuffer(x.as_buffer(), np.uint32) for x in texts["shingles"]],
-                              texts["component"].to_pylist(), weights(), similarity)
-        groups = texts["component"]
+        lists, groups = [np.frombuffer(x.as_buffer(), np.uint32) for x in texts["shingles"]], texts["component"]
+        found = [link for w in (weights(), _EQUAL) for link in joining_links(lists, groups.to_pylist(), w, similarity)]
         return pa.table({"a": groups.take(pa.array([i for i, _ in found], pa.int64())),
                          "b": groups.take(pa.array([j for _, j in found], pa.int64()))})
 
@@ -231,8 +251,8 @@ def _links_between_groups(members: DataFrame, sets: DataFrame, weights: Callable
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``node``, ``component`` and ``class_id`` for every row of ``docs`` (doc_id, text).
 
-    Documents are in one class if a chain of links joins them; a link is equal texts or a weighted
-    Jaccard similarity of at least ``similarity``. ``class_id`` is the smallest doc_id of the class
+    Documents are in one class if a chain of links joins them; a link is equal texts or a Jaccard
+    similarity, weighted or plain, of at least ``similarity``. ``class_id`` is the smallest doc_id of the class
     (NULL if it has no other), ``node`` the MD5 of the text and ``component`` the class by such an MD5. NULL counts as the empty text;
     texts without words are linked only with equal ones. Texts of fewer than five words are one
     shingle. Words are compared without regard to the case of ASCII letters.
