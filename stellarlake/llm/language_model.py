@@ -27,8 +27,6 @@ CLASSES, FEATURE_BITS, FEATURES = 64, 14, 4
 GROUP_BYTES = 40 << 20
 #: Models trained side by side in a round, one for each core up to this many.
 MOST_REPLICAS = 256
-#: A round trains on one token in so many of every training document.
-STRIDE = 8
 _END_WORD = mixed(np.array([1], np.uint64))[0]
 
 
@@ -91,19 +89,24 @@ def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes:
 
 
 def train(docs: DataFrame, rounds: int = 2) -> np.ndarray:
-    """Weights of the class model from ``docs`` (``text``), all of which take part."""
+    """Weights of the class model from ``docs`` (``text``).
+
+    Every token of every document takes part: the rounds share them out by their place in the text.
+    """
     weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
     block = len(weights) // 16
     replicas = min(MOST_REPLICAS, docs.sparkSession.sparkContext.defaultParallelism)
     for number in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(weights)  # 4 MB at any size of the input
 
-        def steps(batches: Iterator[pa.RecordBatch], start=shared, offset=number * STRIDE // 2) -> Iterator[pa.RecordBatch]:
+        def steps(batches: Iterator[pa.RecordBatch], start=shared, number=number) -> Iterator[pa.RecordBatch]:
             own, squares, n = start.value.copy(), np.zeros(1 << FEATURE_BITS, np.float32), 0
             for batch in batches:
                 for part in small_parts(batch):
                     found = tokens(part)
-                    rows, classes = features(found)[offset::STRIDE], found.classes[offset::STRIDE]
+                    place = np.arange(len(found.words)) - np.repeat(found.ends[:-1], np.diff(found.ends))
+                    own_turn = place % rounds == number
+                    rows, classes = features(found)[own_turn], found.classes[own_turn]
                     for a in range(0, len(rows), 1024):
                         descend(own, squares, rows[a:a + 1024], classes[a:a + 1024])
                     n += len(rows)
