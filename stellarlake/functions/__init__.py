@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs: number and date parsing, time, geography, labels."""
 
 from stellarlake.functions.numbers import (
-    is_number_text, lenient_double, truncated_long,
+    is_number_text, lenient_double, stripped, truncated_long,
 )
 from stellarlake.functions.time import (
     epoch_to_utc, fetch_time_from_name, file_name, iso_to_utc, iso_utc_date, iso_utc_date_sql,

@@ -21,17 +21,29 @@ def is_number_text(c) -> Column:
     return _col(c).rlike(NUMBER_PATTERN)
 
 
+def stripped(c) -> Column:
+    """The text without blanks, tabs and line ends around it, as casts want it."""
+    return F.trim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def lenient_double(c) -> Column:
     """The double nearest to the text, or NULL when the text does not parse."""
     c = _col(c)
-    return F.when(is_number_text(c), F.trim(c).try_cast("double"))
+    return F.when(is_number_text(c), stripped(c).try_cast("double"))
 
 
 def truncated_long(c) -> Column:
-    """Whole part of a numeric text, truncated toward zero; NULL if it does not parse or fit."""
+    """Whole part of a numeric text, truncated toward zero; NULL if it does not parse or fit.
+
+    Casts would round what follows the point, so the text is cut there; an exponent moves the point first.
+    """
     c = _col(c)
-    text = F.trim(c)
-    # Decimals hold few digits after the point and round the rest, so plain text is cut instead.
-    whole = F.regexp_replace(F.regexp_replace(text, r"\.[0-9]*$", ""), r"^[+-]?$", "0")
-    return F.when(is_number_text(c), F.when(text.rlike("[eE]"), text.try_cast("decimal(38,9)").try_cast("bigint"))
-                  .otherwise(whole.try_cast("bigint")))
+    text = stripped(c)
+    plain = F.regexp_replace(F.regexp_replace(text, r"\.[0-9]*$", ""), r"^[+-]?$", "0")
+    before, after, power = (F.regexp_extract(text, r"^[+-]?([0-9]*)\.?([0-9]*)[eE](.*)$", i) for i in (1, 2, 3))
+    digits = F.ltrim(F.concat(before, after), F.lit("0"))
+    point = F.length(digits) - F.length(after) + power.try_cast("double")
+    shifted = (F.when((digits == "") | (point <= 0), "0")
+               # No long has more than 19 digits.
+               .when(point <= 19, F.concat(F.regexp_extract(text, "^-?", 0), F.rpad(digits, point.cast("int"), "0"))))
+    return F.when(is_number_text(c), F.when(text.rlike("[eE]"), shifted).otherwise(plain).try_cast("bigint"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stellarlake.constants import (
     APPROACH_TEXT_LIMITS, DIAMETER_TYPE, DISTANCE_TYPE, FEED_SOURCE, MAGNITUDE_TYPE, SPEED_TYPE,
 )
-from stellarlake.functions import is_number_text, lenient_double
+from stellarlake.functions import is_number_text, lenient_double, stripped
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import APPROACH_COLUMNS, APPROACH_KEY
 from stellarlake.sources.landing import earliest_copy, feed_documents
@@ -102,11 +102,11 @@ def validated_entries(entries: DataFrame) -> DataFrame:
         f"_{c}_ok": F.coalesce(is_number_text(c), F.lit(False))
         for c in ("speed", "distance", "magnitude", "diameter_min", "diameter_max")
     }).withColumns({
-        **{f"_{c}": F.when(F.col(f"_{c}_ok"), F.trim(c).try_cast(t)) for c, t in measures.items()},
-        "_lo": F.when(F.col("_diameter_min_ok"), F.trim("diameter_min").try_cast(_BOUND_TYPE)),
-        "_hi": F.when(F.col("_diameter_max_ok"), F.trim("diameter_max").try_cast(_BOUND_TYPE)),
-        "_lo_zero": F.trim("diameter_min").try_cast("double") == 0,
-        "_hi_zero": F.trim("diameter_max").try_cast("double") == 0,
+        **{f"_{c}": F.when(F.col(f"_{c}_ok"), stripped(c).try_cast(t)) for c, t in measures.items()},
+        "_lo": F.when(F.col("_diameter_min_ok"), stripped("diameter_min").try_cast(_BOUND_TYPE)),
+        "_hi": F.when(F.col("_diameter_max_ok"), stripped("diameter_max").try_cast(_BOUND_TYPE)),
+        "_lo_zero": stripped("diameter_min").try_cast("double") == 0,
+        "_hi_zero": stripped("diameter_max").try_cast("double") == 0,
         "_flag": F.lower(F.trim(F.col("hazard"))),
         "data_referencia": F.when(F.col("date_key").rlike(_DATE_PATTERN),
                                   F.try_to_date(F.col("date_key"), "yyyy-MM-dd")),
@@ -212,7 +212,7 @@ def scan_feed_snapshots(landing: DataFrame) -> DataFrame:
                           lambda acc, xs: acc + F.coalesce(F.size(xs), F.lit(0)).cast("bigint"))
     return files.select(
         "file_path", "landed_at", "malformed",
-        F.when(ok, F.when(ec.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(ec).try_cast("bigint")))
+        F.when(ok, F.when(ec.rlike(r"^\s*-?[0-9]+\s*$"), stripped(ec).try_cast("bigint")))
         .alias("element_count"),
         F.when(ok, F.coalesce(F.map_keys(neo), F.array().cast("array<string>"))).alias("date_keys"),
         F.when(ok, F.coalesce(entries, F.lit(0).cast("bigint"))).alias("entries"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellarlake.constants import COORDINATE_TYPE, POSITION_TEXT_LIMITS
-from stellarlake.functions import epoch_to_utc, is_number_text, quadrant, truncated_long
+from stellarlake.functions import epoch_to_utc, is_number_text, quadrant, stripped, truncated_long
 from stellarlake.operators.dedup import first_wins, later_arrivals
 from stellarlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from stellarlake.sources.landing import earliest_copy, position_documents
@@ -41,10 +41,10 @@ def validated_positions(landing: DataFrame) -> DataFrame:
         "_lon_ok": F.coalesce(is_number_text("longitude"), F.lit(False)),
     }).withColumns({
         "_ts": truncated_long("timestamp"),
-        "_lat": F.when(F.col("_lat_ok"), F.trim("latitude").try_cast(COORDINATE_TYPE)),
-        "_lon": F.when(F.col("_lon_ok"), F.trim("longitude").try_cast(COORDINATE_TYPE)),
-        "_lat_d": F.when(F.col("_lat_ok"), F.trim("latitude").try_cast("double")),
-        "_lon_d": F.when(F.col("_lon_ok"), F.trim("longitude").try_cast("double")),
+        "_lat": F.when(F.col("_lat_ok"), stripped("latitude").try_cast(COORDINATE_TYPE)),
+        "_lon": F.when(F.col("_lon_ok"), stripped("longitude").try_cast(COORDINATE_TYPE)),
+        "_lat_d": F.when(F.col("_lat_ok"), stripped("latitude").try_cast("double")),
+        "_lon_d": F.when(F.col("_lon_ok"), stripped("longitude").try_cast("double")),
     })
     incomplete = ~F.col("malformed") & (
         F.col("timestamp").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull())
