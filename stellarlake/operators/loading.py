@@ -84,6 +84,12 @@ def with_dense_ids(rows: DataFrame, first_id: int, id_column: str = "id") -> Dat
     return joined.withColumn(id_column, new_id).drop("_pid", "_mono", "_off", "_base")
 
 
+def with_ids_in_order(rows: DataFrame, first_id: int, order: Sequence[str]) -> DataFrame:
+    """Ids ``first_id``, ``first_id + 1``, ... in the given order, the same ones whenever it is done again."""
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return with_dense_ids(placed, first_id)
+
+
 # Key column of each stored table that grows with time, used to bound the anti-join.
 RANGE_COLUMNS = {"timestamp_unix": "timestamp_unix", "data_referencia": "data_referencia"}
 
