@@ -42,17 +42,33 @@ def hazard_flag_changes(approach_landing: DataFrame) -> DataFrame:
     return g.where((F.col("hazardous_entries") > 0) & (F.col("safe_entries") > 0))
 
 
+CATALOG_SCHEMA = ("neo_id string, nome string, magnitude decimal(8,3), diametro_km_avg decimal(12,6), "
+                  "is_perigoso int, first_listed date, last_listed date, fetches bigint")
+
+
+def object_records(valid: DataFrame) -> DataFrame:
+    """What valid entries say about each object, in a form that merges with that of other files."""
+    last = F.struct(_order().alias("arrival"), F.struct("nome", "magnitude", "diametro_km_avg", "is_perigoso").alias("row"))
+    return valid.groupBy("neo_id").agg(
+        F.max(last).alias("last"), F.min("data_referencia").alias("first_listed"),
+        F.max("data_referencia").alias("last_listed"), F.count_distinct("file_path").alias("fetches"))
+
+
+def merged_records(records: DataFrame) -> DataFrame:
+    """One record per object from records of different files, in any order."""
+    return records.groupBy("neo_id").agg(
+        F.max("last").alias("last"), F.min("first_listed").alias("first_listed"),
+        F.max("last_listed").alias("last_listed"), F.sum("fetches").alias("fetches"))
+
+
+def catalog(records: DataFrame) -> DataFrame:
+    """Records as the catalog shows them."""
+    return records.select("neo_id", "last.row.*", "first_listed", "last_listed", "fetches")
+
+
 def object_catalog(approach_landing: DataFrame) -> DataFrame:
     """One current record per object: the last entry's attributes and its listing span."""
-    v = valid_history(approach_landing)
-    latest = F.max_by(F.struct("nome", "magnitude", "diametro_km_avg", "is_perigoso"), _order())
-    return v.groupBy("neo_id").agg(
-        latest.alias("_last"),
-        F.min("data_referencia").alias("first_listed"),
-        F.max("data_referencia").alias("last_listed"),
-        F.count_distinct("file_path").alias("fetches"),
-    ).select("neo_id", "_last.nome", "_last.magnitude", "_last.diametro_km_avg",
-             "_last.is_perigoso", "first_listed", "last_listed", "fetches")
+    return catalog(object_records(valid_history(approach_landing)))
 
 
 def approx_distinct_objects_monthly(approach_landing: DataFrame, rsd: float = 0.01) -> DataFrame:

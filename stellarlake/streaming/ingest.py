@@ -25,7 +25,7 @@ from stellarlake.functions import (
     epoch_to_utc, fetch_time_from_name, utc_epoch_micros, utc_epoch_seconds,
 )
 from stellarlake.operators import approaches as A
-from stellarlake.operators import loading
+from stellarlake.operators import feed_history, loading
 from stellarlake.operators import positions as P
 from stellarlake.schemas import (
     APPROACH_KEY, APPROACHES_TABLE, LANDING_SCHEMA, POSITION_KEY, POSITIONS_TABLE,
@@ -67,15 +67,15 @@ def _unseen_files(state: BatchState, batch: DataFrame, batch_id: int) -> DataFra
 
 
 def _log_files(state: BatchState, landing: DataFrame, batch_id: int, feed: str) -> None:
-    state.write("files", batch_id, landing.groupBy("file_path").agg(
+    state.append("files", batch_id, landing.groupBy("file_path").agg(
         F.min("landed_at").alias("landed_at")).withColumns({
-            "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}))
+            "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}), "fetch_day")
 
 
 def _log_earliest_copies(state: BatchState, files: DataFrame, batch_id: int, feed: str) -> None:
     """Record the batch's files from rows that already hold one earliest copy per file."""
-    state.write("files", batch_id, files.select("file_path", "landed_at").withColumns({
-        "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}))
+    state.append("files", batch_id, files.select("file_path", "landed_at").withColumns({
+        "feed": F.lit(feed), "fetch_day": _fetch_day(F.col("file_path"))}), "fetch_day")
 
 
 def _append_logged(spark: SparkSession, state: BatchState, batch_id: int, table_path: str,
@@ -159,6 +159,29 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     return run
 
 
+def catalog_batch(spark: SparkSession, state_dir: str) -> Callable:
+    """The ``foreachBatch`` function that keeps one current record per object.
+
+    A file counts in one batch only, and what is kept of an object merges in any order: the last entry
+    by file name, the first and last date listed, and the number of files.
+    """
+    state = BatchState(spark, state_dir)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if state.committed(batch_id):
+            return
+        files = A.feed_files(_unseen_files(state, batch, batch_id)).persist()
+        _log_earliest_copies(state, files, batch_id, APPROACHES)
+        records = feed_history.object_records(A.valid_approaches(A.feed_entries(files)))
+        if batch_id:
+            records = feed_history.merged_records(records.unionByName(state.read_batch("catalog", batch_id - 1)))
+        state.write("catalog", batch_id, records)
+        files.unpersist()
+        state.commit(batch_id)
+
+    return run
+
+
 def freshness_batch(spark: SparkSession, feed: str, state_dir: str) -> Callable:
     """The ``foreachBatch`` function that tracks how much of a feed has landed and how late."""
     state = BatchState(spark, state_dir)
@@ -260,6 +283,15 @@ def alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     return df.drop("batch_id")
 
 
+def object_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The catalog after the last committed batch."""
+    state = BatchState(spark, state_dir)
+    commits = state.read("_commits")
+    if commits is None:
+        return spark.createDataFrame([], feed_history.CATALOG_SCHEMA)
+    return feed_history.catalog(state.read_batch("catalog", commits.agg(F.max("batch_id")).first()[0]))
+
+
 def feed_freshness(spark: SparkSession, state_dirs: dict) -> DataFrame:
     """Per feed: files landed, newest landing, newest fetch and worst landing delay."""
     parts = []

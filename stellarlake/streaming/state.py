@@ -35,9 +35,38 @@ class BatchState:
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path(name, batch_id))
 
+    def _run(self, name: str, batch_id: int) -> str:
+        """Folder of the run of batches that ends with ``batch_id``.
+
+        Its length is the largest power of two that divides the number of batches so far.
+        """
+        return self.path(name if batch_id % 2 == 0 else f"{name}_runs", batch_id)
+
+    def _runs(self, batches: int, first: int = 0) -> list[int]:
+        """Last batches of the runs that together hold the batches from ``first`` up to ``batches``."""
+        ends = []
+        while batches > first:
+            ends.append(batches - 1)
+            batches &= batches - 1
+        return ends
+
+    def append(self, name: str, batch_id: int, df: DataFrame, order: str) -> None:
+        """Write a batch's rows of a ledger that later batches read with ``earlier``, sorted by ``order``.
+
+        Rows are merged into ever longer runs, so after n batches a reader opens at most log2(n) + 1
+        folders, and each row has been written as often at most.
+        """
+        self.write(name, batch_id, df)
+        if batch_id % 2:
+            first = (batch_id + 1) & batch_id
+            parts = [self.path(name, batch_id), *[self._run(name, i) for i in self._runs(batch_id, first)]]
+            self.spark.read.schema(df.schema).parquet(*parts).repartitionByRange(order) \
+                .sortWithinPartitions(order).write.mode("overwrite").parquet(self._run(name, batch_id))
+
     def earlier(self, name: str, batch_id: int) -> Optional[DataFrame]:
-        df = self.read(name)
-        return None if df is None else df.where(F.col("batch_id") < batch_id).drop("batch_id")
+        """What batches before ``batch_id`` appended to a ledger, or None for the first batch."""
+        runs = [self._run(name, i) for i in self._runs(batch_id)]
+        return self.spark.read.parquet(*runs) if runs else None
 
     def committed(self, batch_id: int) -> bool:
         try:

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
-from stellarlake.operators import loading
+from stellarlake.operators import feed_history, loading
 from stellarlake.schemas import POSITIONS_TABLE, APPROACHES_TABLE
 from stellarlake.streaming import ingest
+from stellarlake.streaming.state import BatchState
 from tests import fixtures
 from tests.fixtures import landing, position_doc, position_file
 
@@ -99,3 +100,34 @@ def test_stored_keys_win_and_alerts_fire_once(spark, tmp_path):
     got = {(r.neo_id, str(r.data_referencia)) for r in ingest.alerts(spark, state).collect()}
     assert got == {("1002", "2026-06-30"), ("1005", "2026-07-01")}
     assert loading.read_stored(spark, table, APPROACHES_TABLE).count() == 6
+
+
+def test_catalog_is_the_same_for_any_cut_and_after_a_replay(spark, tmp_path):
+    def doc(name, *days):
+        return fixtures.feed_doc({d: [fixtures.feed_object("7", km="100", kms="5", name=name)] for d in days})
+
+    files = [(fixtures.feed_file(5), T0, doc("new", "2026-06-03")),
+             (fixtures.feed_file(6), T0, doc("newest", "2026-06-04", "2026-06-05")),
+             (fixtures.feed_file(5), T0 + dt.timedelta(hours=1), doc("redelivered", "2026-06-03")),
+             (fixtures.feed_file(1), T0 + dt.timedelta(days=30), doc("late", "2026-05-01")),
+             (fixtures.feed_file(7), T0 + dt.timedelta(days=31), "{ truncated")]
+    expected = feed_history.object_catalog(landing(spark, files)).collect()
+    assert [(r.nome, str(r.first_listed), r.fetches) for r in expected] == [("newest", "2026-05-01", 3)]
+    for n, cuts in enumerate(([[0, 1, 2, 3, 4]], [[0], [1], [2], [3], [4]], [[0, 1], [2, 3, 4]])):
+        state = str(tmp_path / f"state-{n}")
+        step = ingest.catalog_batch(spark, state)
+        for batch_id, chosen in enumerate(cuts):
+            rows = landing(spark, [files[i] for i in chosen])
+            step(rows, batch_id)
+            step(rows, batch_id)  # a replay of a committed batch
+        assert ingest.object_catalog(spark, state).collect() == expected
+    assert ingest.object_catalog(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_ledger_opens_few_folders(spark, tmp_path):
+    state = BatchState(spark, str(tmp_path))
+    for i in range(11):
+        state.append("files", i, spark.createDataFrame([(i,)], "n int"), "n")
+        assert sorted(r.n for r in state.earlier("files", i + 1).collect()) == list(range(i + 1))
+    assert max(len(state._runs(n)) for n in range(51)) <= 6
+    assert state.earlier("files", 0) is None and state.read("files").count() == 11
