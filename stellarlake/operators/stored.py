@@ -171,7 +171,7 @@ def _text_problems(df: DataFrame, table: str, text_columns: list) -> DataFrame:
     return df.select(F.lit(table).alias("table"), "id", F.explode(F.array(*checks)).alias("problem"))
 
 
-def _letter_ok(letter, value, positive: str, negative: str):
+def letter_ok(letter, value, positive: str, negative: str):
     expected = F.when(value >= 0, positive).otherwise(negative)
     # A stored zero may carry either letter.
     return (letter == expected) | ((value == 0) & letter.isin(positive, negative))
@@ -181,8 +181,8 @@ def stored_table_checks(positions: DataFrame, approaches: DataFrame) -> DataFram
     """Stored rows breaking the derivation rules or carrying text left by a text round trip."""
     q = F.col("quadrante")
     q_ok = (F.length(q) == 2) \
-        & _letter_ok(F.substring(q, 1, 1), F.col("latitude"), "N", "S") \
-        & _letter_ok(F.substring(q, 2, 1), F.col("longitude"), "E", "W")
+        & letter_ok(F.substring(q, 1, 1), F.col("latitude"), "N", "S") \
+        & letter_ok(F.substring(q, 2, 1), F.col("longitude"), "E", "W")
     pos_checks = [
         F.when(F.col("hora_utc").isNull() | (F.col("hora_utc") != F.hour("timestamp_utc")),
                F.lit("hour_mismatch")),

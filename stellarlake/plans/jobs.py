@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
 from stellarlake.operators import (
-    feed_history, forecasts, landing_views, loading, models, reports, sampling, stored,
+    feed_history, forecasts, landing_views, loading, models, orbit, refresh, repair, reports, sampling, stored,
 )
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, POSITION_KEY, POSITIONS_TABLE
-from stellarlake.plans import cycle
+from stellarlake.plans import cycle, reprocess
 from stellarlake.sources import raw_store, tables
 from stellarlake.workspace import new_work_dir
 
@@ -289,6 +289,30 @@ def object_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history.object_alias_groups(spark, tables.approach_landing(spark, tables_dir))
 
 
+def refresh_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored approaches brought up to their latest forecasts, as the first version of a new table."""
+    return refresh.ApproachVersions(spark, new_work_dir(spark, "approach-versions")).refresh(
+        tables.approach_landing(spark, tables_dir), tables.stored_approaches(spark, tables_dir))
+
+
+def monthly_orbit_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orbit.monthly_orbit_fit(tables.stored_positions(spark, tables_dir))
+
+
+def repair_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log of the values that repaired copies of both stored tables change."""
+    return repair.repair_stored_tables(spark, tables.stored_positions(spark, tables_dir),
+                                       tables.stored_approaches(spark, tables_dir), new_work_dir(spark, "repaired"))
+
+
+def reprocess_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What rebuilding both stored tables from raw documents would change."""
+    return reprocess.reprocess_history(
+        spark, tables.position_landing(spark, tables_dir), tables.approach_landing(spark, tables_dir),
+        tables.stored_positions(spark, tables_dir), tables.stored_approaches(spark, tables_dir),
+        new_work_dir(spark, "rebuilt"))
+
+
 # Whole runs ------------------------------------------------------------------------------------
 
 def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,10 +329,12 @@ def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, approaches = cycle.clean_csv_round_trip(
+    """Both clean extracts written as CSV and read back with their types; returns the approaches."""
+    positions, approaches = cycle.clean_csv_round_trip(
         spark, tables.approach_landing(spark, tables_dir),
         tables.position_landing(spark, tables_dir), new_work_dir(spark, "extracts"))
-    return approaches
+    _stored(spark, "positions-read-back", positions)
+    return _stored(spark, "approaches-read-back", approaches)
 
 
 def clean_positions_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
