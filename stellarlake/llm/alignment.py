@@ -13,8 +13,10 @@ distinct pairs, and both meet in one task.
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 from typing import NamedTuple, Optional
 
@@ -34,7 +36,7 @@ from stellarlake.workspace import new_work_dir
 RANGE_BYTES = 1 << 18
 #: Fragments of one text that a task joins in one step of the tree.
 FAN_IN = 8
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Groups with more links are reduced to distinct ids before these are paired.
 LISTED_LINKS = 4096
 _UNIT_START = re.compile(r"(?<=\S)(?= .|\n)", re.DOTALL)
@@ -56,11 +58,13 @@ class Encoders:
     Two generations of at most ``limit`` units bound the memory.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, limit: int = 300_000):
+    def __init__(self, byte_level: str, pieces: bytes, limit: int = 100_000):
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
         vocabulary = self.a.get_vocab(with_added_tokens=False)
+        if len({entry for entry in vocabulary if len(entry) == 1}) < 256:
+            raise ValueError("the byte-level tokenizer lacks some bytes")
         self.a_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for entry, i in vocabulary.items():
             self.a_sizes[i] = len(entry)  # a character of an entry stands for a byte
@@ -76,7 +80,7 @@ class Encoders:
         self.known, self.older, self.limit = {}, {}, limit
 
     def learn(self, found: set[str]) -> None:
-        """Encode the units of ``found`` that are new; None where the bytes of A or B differ."""
+        """Encode the units of ``found`` that are new; None where B changes their bytes, as A never does."""
         if len(self.known) > self.limit:
             self.older, self.known = self.known, {}
         new = []
@@ -87,14 +91,15 @@ class Encoders:
                 new.append(u)
         by_a = self.a.encode_batch(new, add_special_tokens=False)
         by_b = self.b.encode([u.removeprefix(" ") for u in new], num_threads=1)
+        known, b_bytes = self.known, self.b_bytes
         for u, a, b in zip(new, by_a, by_b):
-            b = b[u[0] != " ":]  # without the space that B adds
-            data = u.encode()
-            same = b"".join([self.b_bytes[i] for i in b]) == data and self.a_sizes[a.ids].sum() == len(data)
-            self.known[u] = (np.array(a.ids, np.uint32).tobytes(), np.array(b, np.uint32).tobytes()) if same else None
+            if u[0] != " ":
+                b = b[1:]  # without the space that B adds
+            same = b"".join([b_bytes[i] for i in b]) == u.encode()
+            known[u] = (array("I", a.ids).tobytes(), array("I", b).tobytes()) if same else None
 
     def ids(self, found: list[str]) -> Optional[tuple[bytes, bytes]]:
-        """Ids by A and by B of units that were learned, or None if the bytes of one differ."""
+        """Ids by A and by B of units that were learned, or None if the bytes of one were changed."""
         both = [self.known[u] for u in found]
         if None in both:
             return None
@@ -259,8 +264,8 @@ def _result(n_a: list, n_b: list, n_groups: list, groups: list, pairs: pa.Array,
             "groups": pa.array(groups, pa.binary()).cast(pa.string()), "pairs": pairs, "links": n}
 
 
-def _aligned(part: pa.RecordBatch, known: Encoders) -> dict:
-    """Result columns of whole texts, all aligned at once."""
+def _aligned(part: pa.RecordBatch, known: Encoders, shown: Callable[[bytes], bytes]) -> dict:
+    """Result columns of whole texts, all aligned at once; ``shown`` makes the column from a text's groups."""
     texts = [units(" " + t) if t else None for t in part.column("text").to_pylist()]
     known.learn(set(chain.from_iterable(t for t in texts if t)))
     both = [known.ids(t) if t else None for t in texts]
@@ -273,23 +278,28 @@ def _aligned(part: pa.RecordBatch, known: Encoders) -> dict:
     of, pair, n = links(groups, owner, known)
     signs = written(groups, known).tolist()
     sign_ends = np.cumsum(a_of + b_of)
-    text = [b"".join(signs[i - k:i])[:-1] for i, k in zip(sign_ends.tolist(), (a_of + b_of).tolist())]
+    text = [shown(b"".join(signs[i - k:i])[:-1]) for i, k in zip(sign_ends.tolist(), (a_of + b_of).tolist())]
     edges = pa.array(np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32))
     return _result(a_of, b_of, np.diff(upto, prepend=0), text,
                    pa.ListArray.from_arrays(edges, pa.array(pair)), pa.ListArray.from_arrays(edges, pa.array(n)))
 
 
-def _by_part(blocks: int, known: Callable[[], Encoders]) -> Callable:
+def digest(groups: bytes) -> bytes:
+    """SHA-256 of the text of groups in lower-case hex; empty if there are none."""
+    return sha256(groups).hexdigest().encode() if groups else b""
+
+
+def _by_part(blocks: int, known: Callable[[], Encoders], shown: Callable[[bytes], bytes]) -> Callable:
     """Aligns texts and gives each about ``blocks`` bytes of them a number of their own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = 0
         for batch in batches:
-            for part in small_parts(batch):
+            for part in small_parts(batch, limit=1 << 20):
                 number = part.column("task")[0].as_py() + size // blocks
                 size += part.column("text").nbytes
                 yield pa.RecordBatch.from_pydict({
                     "row": part.column("row"), "block": pa.array([number] * len(part), pa.int64()),
-                    **_aligned(part, known())})
+                    **_aligned(part, known(), shown)})
     return run
 
 
@@ -347,7 +357,7 @@ def _join_neighbours(known: Callable[[], Encoders]) -> Callable[[pa.Table], pa.T
     return run
 
 
-def _complete(known: Callable[[], Encoders]) -> Callable:
+def _complete(known: Callable[[], Encoders], shown: Callable[[bytes], bytes]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -355,20 +365,21 @@ def _complete(known: Callable[[], Encoders]) -> Callable:
                     if row["fits"] else _NO_GROUPS
                 fits = row["fits"]
                 yield pa.RecordBatch.from_pydict({"key": pa.array([row["key"]], pa.int64()), **_result(
-                    [row["n_a"] * fits], [row["n_b"] * fits], [n_groups], [groups[:-1]],
+                    [row["n_a"] * fits], [row["n_b"] * fits], [n_groups], [shown(groups[:-1])],
                     pa.array([np.frombuffer(pairs, np.int64)], pa.list_(pa.int64())),
                     pa.array([np.frombuffer(n, np.int64)], pa.list_(pa.int64())))})
     return run
 
 
 def align(docs: DataFrame, carry: list[str], byte_level: Optional[str] = None,
-          piece_model: Optional[str] = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+          piece_model: Optional[str] = None, range_bytes: int = RANGE_BYTES,
+          shown: Callable[[bytes], bytes] = bytes) -> DataFrame:
     """Groups and links of every row of ``docs`` (``text``), written to the shared working folder.
 
     Tokenizer A encodes a space and the text; B, which adds that space, encodes the text. Special
     tokens in texts are plain text. Returns ``row`` (a struct of the ``carry`` columns, so that they
     clash with no other name), ``block``, ``n_a`` and ``n_b`` tokens, ``n_groups``, ``groups`` (ids in
-    the form ``a1,a2|b1;a3|b2,b3``), the distinct ``pairs`` (A's id << 32 | B's id) and how many
+    the form ``a1,a2|b1;a3|b2,b3``, or what ``shown`` makes of it, such as a ``digest``), the distinct ``pairs`` (A's id << 32 | B's id) and how many
     ``links`` each has. A text that is NULL or empty, or whose bytes A or B changes, has none of
     them: zeros, an empty text and empty lists. Repeated rows count as documents of their own.
 
@@ -390,7 +401,7 @@ def align(docs: DataFrame, carry: list[str], byte_level: Optional[str] = None,
     task = F.col("key").bitwiseAND(F.lit(~((1 << 33) - 1)))
     path = new_work_dir(spark, "aligned")
     rows.where(~is_long).select("row", "text", task.alias("task")).mapInArrow(
-        _by_part(BLOCK_BYTES, known), f"row {docs.select(*carry).schema.simpleString()}, block long, {_RESULT}"
+        _by_part(BLOCK_BYTES, known, shown), f"row {docs.select(*carry).schema.simpleString()}, block long, {_RESULT}"
     ).write.parquet(path)
     parts = long.select("key", "text").mapInArrow(
         _ranges(range_bytes // 4), "key long, place long, start long, text string").repartition("key", "place") \
@@ -402,7 +413,7 @@ def align(docs: DataFrame, carry: list[str], byte_level: Optional[str] = None,
     if last is not None:
         # A long text is a block of its own, with a number below those of the others.
         long.select("row", "key").join(
-            parts.mapInArrow(_complete(known), f"key long, {_RESULT}"), "key") \
+            parts.mapInArrow(_complete(known, shown), f"key long, {_RESULT}"), "key") \
             .withColumn("block", -1 - F.col("key")).drop("key").write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -444,11 +455,11 @@ def _with_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
 
 def document_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers align on every document, and how common its links are in the corpus."""
-    aligned = align(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    aligned = align(read_table(spark, tables_dir, "documents"), ["doc_id"], shown=digest)
     asked, counts = pair_counts(aligned)
     digests = aligned.select(
         "row.doc_id", "n_a", "n_b", "n_groups",
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+        F.col("groups").alias("groups_sha256"),
         "block", "pairs", "links", F.size("pairs").cast("long").alias("n_pairs"))
     return digests.groupBy("block").cogroup(asked.join(counts, "pair").groupBy("block")).applyInArrow(
         _with_counts, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, block long, "
