@@ -23,7 +23,7 @@ from stellarlake.llm.words import TextBytes, hashed_runs, mixed, small_parts, te
 from stellarlake.sources.tables import read_table
 from stellarlake.workspace import new_work_dir
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 TILE_BITS = 10
 #: Tiles along each side of the square that are counted directly where they are full.
 TILES = 256
@@ -188,6 +188,15 @@ def _asked(blocks: DataFrame, *names: str) -> DataFrame:
         .select("block", "place", "_x.*")
 
 
+def _ranked(found: DataFrame, key: list[str]) -> DataFrame:
+    """``found`` with ``id``, its place by frequency.
+
+    Spark knows the size of what is written, and broadcasts it to the blocks only where it is small.
+    """
+    order = [F.desc("a"), *map(F.col, key)]
+    return _written(with_positions(_written(found, "frequent-phrases"), order, "id"), "ranked-phrases")
+
+
 def frequent_phrases(docs: DataFrame, at_least: int = 100, longest: int = 5) -> list[DataFrame]:
     """Frequent words, then frequent phrases of two words, of three, up to ``longest``.
 
@@ -203,11 +212,11 @@ def frequent_phrases(docs: DataFrame, at_least: int = 100, longest: int = 5) ->
     blocks = _written(docs.select(F.col("lang").cast("string").alias("lang"), "text", task.alias("task")).mapInArrow(
         _word_blocks, "block long, codes binary, lang array<string>, word array<string>, n array<long>"), "word-blocks")
     asked, key = _asked(blocks, "lang", "word"), ["lang", "word"]
-    counts = asked.groupBy(*key).agg(F.sum("n").alias("a")).checkpoint()
-    found = counts.where(F.col("a") >= at_least).join(counts.groupBy("lang").agg(F.sum("a").alias("n")), "lang").select(
+    counts = asked.groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= at_least)
+    found = counts.join(asked.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
         *key, "a", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
         F.array("a").alias("heads"), F.array("a").alias("tails"))
-    levels = [with_positions(found, [F.desc("a"), *map(F.col, key)], "id")]
+    levels = [_ranked(found, key)]
     for length in range(2, longest + 1):
         ids = asked.join(levels[-1].select(*key, "id"), key).select(F.col("block").alias("of"), "place", "id")
         blocks = _written(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("of")).applyInArrow(
@@ -219,7 +228,7 @@ def frequent_phrases(docs: DataFrame, at_least: int = 100, longest: int = 5) ->
         found = counts.join(starts, "left").join(ends, "right").select(
             *key, "lang", "a", "n", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
             *[F.concat(c, F.array("a")).alias(c) for c in ("heads", "tails")])
-        levels.append(with_positions(found, [F.desc("a"), *map(F.col, key)], "id"))
+        levels.append(_ranked(found, key))
     return levels
 
 
