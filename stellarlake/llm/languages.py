@@ -114,7 +114,8 @@ def learn(labelled: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> Model:
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     share = rows.groupBy("lang").agg((F.lit(float(sampled_texts)) / F.count(F.lit(1))).alias("_share"))
-    counts = rows.join(share, "lang").where(draw < F.col("_share")).select("text", "lang") \
+    # One row a language, of which the model on the driver holds far more.
+    counts = rows.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("text", "lang") \
         .mapInArrow(_counted, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counts["lang"].to_pylist()))
     number = {lang: i for i, lang in enumerate(languages)}
