@@ -57,10 +57,15 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        #: Texts that are tokens of their own wherever they stand; they part what surrounds them.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer)
 
     def ids(self, text: str) -> bytes:
         """Unsigned 32-bit little-endian ids of a text, with the end id."""
+        if any(t in text for t in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return array("I", [*ids, END]).tobytes()
         if _WHITE_RUN.search(text):
             start, *words = _WORD_START.split(text)
             words = [w[1:] if w[0] == " " else w for w in words]
