@@ -47,22 +47,40 @@ def max_id(stored: DataFrame) -> int:
     return stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
 
 
+def occupied_ranges(rows: DataFrame, column: str, most: int = 16, cells: int = 1024) -> list[tuple]:
+    """At most ``most`` ranges that hold every value of a date or integer column, in order.
+
+    The column's whole range is cut into equal cells. The driver gets the least and the largest value
+    of each cell in use, and the ranges part at the widest gaps between them.
+    """
+    is_date = isinstance(rows.schema[column].dataType, T.DateType)
+    place = (F.unix_date(column) if is_date else F.col(column)).cast("double")
+    lo, hi = rows.agg(F.min(place), F.max(place)).first()
+    if lo is None:
+        return []
+    cell = F.floor((place - F.lit(lo)) / F.lit((hi - lo + 1) / cells))
+    used = rows.where(F.col(column).isNotNull()).groupBy(cell.alias("_cell")).agg(
+        F.min(column).alias("lo"), F.max(column).alias("hi")).orderBy("_cell").collect()
+    gaps = sorted(range(1, len(used)), key=lambda i: used[i].lo - used[i - 1].hi, reverse=True)[:most - 1]
+    edges = [0, *sorted(gaps), len(used)]
+    return [(used[a].lo, used[b - 1].hi) for a, b in zip(edges, edges[1:])]
+
+
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str],
                 range_column: Optional[str] = None) -> DataFrame:
     """Rows of ``batch`` whose key is not stored (exact comparison of the key values).
 
     With ``range_column`` (a key column that grows with time), the stored keys are first
-    restricted to the batch's range of that column. The batch must then be materialised; the
-    range filter reaches the Parquet scan, whose statistics skip the files of older loads, so
-    an hourly load does not read the key column of all history.
+    restricted to the ranges of that column that the batch occupies. The batch must then be
+    materialised; the filter reaches the Parquet scan, whose statistics skip the files of other
+    times, so neither an hourly load nor a single very old row reads the keys of all history.
     """
     stored_keys = stored.select(*key)
     if range_column is not None:
-        lo, hi = batch.agg(F.min(range_column), F.max(range_column)).first()
-        if lo is None:
-            stored_keys = stored_keys.limit(0)
-        else:
-            stored_keys = stored_keys.where(F.col(range_column).between(lo, hi))
+        inside = F.lit(False)
+        for lo, hi in occupied_ranges(batch, range_column):
+            inside = inside | F.col(range_column).between(lo, hi)
+        stored_keys = stored_keys.where(inside)
     return batch.join(stored_keys.distinct(), list(key), "left_anti")
 
 

@@ -58,8 +58,7 @@ class ApproachVersions:
 
     def latest(self) -> int:
         """Number of the newest committed version; 0 if there is none."""
-        commits = self.state.read("_commits")
-        return commits.agg(F.max("batch_id")).first()[0] if commits is not None else 0
+        return self.state.last_committed() or 0
 
     def rows(self, version: int) -> DataFrame:
         """The table as of ``version``; only the folders of its months are read."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stellarlake.operators import approaches as A
 from stellarlake.operators import (
-    feed_history, forecasts, landing_views, loading, models, orbit, refresh, repair, reports, sampling, stored,
+    feed_history, forecasts, landing_views, loading, models, orbit, overlap, refresh,
+    repair, reports, sampling, stored,
 )
 from stellarlake.operators import positions as P
 from stellarlake.schemas import APPROACH_KEY, POSITION_KEY, POSITIONS_TABLE
@@ -295,6 +296,12 @@ def refresh_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.approach_landing(spark, tables_dir), tables.stored_approaches(spark, tables_dir))
 
 
+def monthly_object_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects in either and in both of any two months, from summaries stored by month."""
+    return overlap.month_overlaps(overlap.add_documents(
+        spark, tables.approach_landing(spark, tables_dir), new_work_dir(spark, "month-summaries")))
+
+
 def monthly_orbit_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orbit.monthly_orbit_fit(tables.stored_positions(spark, tables_dir))
 

@@ -286,10 +286,10 @@ def alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 def object_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
     """The catalog after the last committed batch."""
     state = BatchState(spark, state_dir)
-    commits = state.read("_commits")
-    if commits is None:
+    last = state.last_committed()
+    if last is None:
         return spark.createDataFrame([], feed_history.CATALOG_SCHEMA)
-    return feed_history.catalog(state.read_batch("catalog", commits.agg(F.max("batch_id")).first()[0]))
+    return feed_history.catalog(state.read_batch("catalog", last))
 
 
 def feed_freshness(spark: SparkSession, state_dirs: dict) -> DataFrame:

@@ -75,6 +75,11 @@ class BatchState:
         except AnalysisException:
             return False
 
+    def last_committed(self) -> Optional[int]:
+        """The newest committed batch, or None."""
+        commits = self.read("_commits")
+        return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
+
     def commit(self, batch_id: int) -> None:
         self.spark.range(1).select(F.lit(batch_id).alias("committed")) \
             .write.mode("overwrite").parquet(self.path("_commits", batch_id))
