@@ -150,21 +150,34 @@ def token_ids(texts):
     return {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in texts.items()}
 
 
-def test_packing_places_every_token_once(docs, texts, no_docs):
-    ids, sequences, seen = token_ids(texts), {}, Counter()
-    for r in packing.pack(docs, 64).where("doc_id IS NOT NULL").collect():
+def test_written_sequences_give_every_document_back(spark, docs, texts, no_docs):
+    path = new_work_dir(spark, "test-sequences")
+    packing.pack(docs.union(docs.where("doc_id = 4")), 64).write.parquet(path)
+    written, ids, found = spark.read.parquet(path), token_ids(texts), {}
+    for row in written.collect():
+        tokens, end = np.frombuffer(row["tokens"], "<u4"), 0
+        for p in row["pieces"]:
+            assert p["offset"] == end
+            end += p["length"]
+            found.setdefault(p["doc_id"], []).append((p["start"], tokens[p["offset"]:end].tolist()))
+        assert end == row["n_tokens"] and not tokens[end:].any()
+        assert len(tokens) == (64 if end & (end - 1) else end)
+    found[4] = sorted(found[4])[::2]
+    assert {i: sum((x for _, x in sorted(p)), []) for i, p in found.items() if i} == {i: x.tolist() for i, x in ids.items()}
+    assert written.count() == written.select("sequence_id").distinct().count()
+    for r in packing.placed_pieces(written).where("doc_id IS NOT NULL").collect():
         piece = ids[r["doc_id"]][r["start"]:r["start"] + r["length"]]
         assert zlib.crc32(piece) == r["ids_crc32"] and r["doc_tokens"] == len(ids[r["doc_id"]])
-        seen[r["doc_id"]] += r["length"]
-    assert seen == {i: len(x) for i, x in ids.items()}
-    for r in packing.pack(docs, 64).collect():
-        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
-    for pieces in sequences.values():
-        ends = list(itertools.accumulate(n for _, n in sorted(pieces)))
-        assert [a for a, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 64
     assert packing.pack(no_docs).count() == 0
 
 
+def test_equal_rows_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RESTS_PER_GROUP", 100)
+    rows = spark.range(1000).select(F.lit(1).cast("long").alias("doc_id"), F.lit("").alias("text"))
+    sizes = [r["n_tokens"] for r in packing.pack(rows).collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
 def test_first_fit_against_a_scan():
     lengths = sorted(np.random.default_rng(4).integers(1, 100, 300).tolist(), reverse=True)
     room, expected = [], []
