@@ -5,6 +5,7 @@ shared working folder before the next one reads it, so a lost executor never rep
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stellarlake.llm import mixing, near_duplicates, packing, personal_data, quality
 from stellarlake.sources.tables import read_table
@@ -32,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place of every piece of every document in the training sequences."""
-    return packing.pack(docs)
+    """Padded training sequences, each with the documents in it."""
+    return packing.pack(docs).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
