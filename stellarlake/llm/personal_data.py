@@ -1,10 +1,11 @@
 """Find personal data in whole texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Patterns find what is written in the usual way. A character-level tagger, trained on spans that the
-patterns labelled and on the same spans rewritten in other ways (dots between card digits, phone
-numbers without a plus, a spelled-out at sign), adds what they miss. It reads overlapping windows
-around every place where an item could be; each character takes its tag from the window that it is
-most central in. What it adds must hold the digits of its kind and lies outside the patterns' spans.
+patterns labelled and on the same items written in other ways (spelled-out signs, other or no marks
+between digits), adds what they miss. It reads every text whole, in overlapping windows; each
+character takes its tag from the window that it is most central in. What the tagger adds must have
+the value of its kind, however it is written: an address once its signs are restored, or the digits
+of a number. It lies outside the patterns' spans.
 """
 
 import random
@@ -14,16 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellarlake.llm.tagger import Tagger, characters
+from stellarlake.llm.words import small_parts
 from stellarlake.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Labelled windows that the tagger is trained on, at most.
-TRAINING_WINDOWS = 1_500
-WINDOW, STEP = 64, 32
+#: Labelled items of each kind, and places without any, that the tagger is trained on at most.
+ITEMS_PER_KIND = 400
+#: Characters that the tagger reads at once in training and in texts; windows in texts overlap.
+TRAINING_WINDOW, WINDOW, OVERLAP = 80, 512, 64
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = {
@@ -31,9 +34,13 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-#: Places that an item the patterns miss could lie around: an at sign, or nine digits close together.
-_HINT = re.compile(r"[@\[(]\s?(?:at\b|[A-Za-z0-9])|[0-9](?:[^0-9\n]{0,3}[0-9]){8}")
-_AT = re.compile(r"[A-Za-z0-9._%+-]+ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(] ?dot ?[\])] ?)[A-Za-z0-9-]+)+")
+#: Places that resemble an item without being one: digits, and words that also spell out a sign.
+_RESEMBLING = re.compile(r"[0-9][0-9 .,:/-]{3,}|\b(?:at|dot)\b", re.IGNORECASE)
+#: Ways to write the signs of an address: as such, in brackets, or as a word.
+_AT, _DOT = (rf"(?:{sign}| ?[\[({{<] ?(?:{sign}|{word}) ?[\])}}>] ?| {word} )" for sign, word in (("@", "at"), (r"\.", "dot")))
+_ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)+", re.IGNORECASE)
+_IP = re.compile(rf"(?<![0-9])[0-9]++(?:{_DOT}[0-9]++){{3}}", re.IGNORECASE)
+_NUMBER = re.compile(r"\+?[0-9(](?:[^A-Za-z\n]*[0-9])?")
 
 
 class Span(NamedTuple):
@@ -76,92 +83,140 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def valued_part(kind: str, text: str) -> Span | None:
+    """The part of a tagged text that has the value of its kind, in any notation; None if there is none.
+
+    A number that is not what it was tagged as may still be an IP address or a card number, whose
+    digits tell.
+    """
+    if kind == "email":
+        found = _ADDRESS.search(text)
+        return Span(kind, *found.span()) if found else None
+    for number in dict.fromkeys((kind, "ip", "card")):
+        found = (_IP if number == "ip" else _NUMBER).search(text)
+        if found and plausible(number, ".".join(re.findall("[0-9]+", found[0]))):
+            return Span(number, *found.span())
+    return None
+
+
+def _other_address(words: list[str], draw: random.Random) -> str:
+    """An address made up of words, so that names are not learned by heart."""
+    name = draw.choice(["", ".", "_", "-"]).join(draw.sample(words, draw.randint(1, 2)))
+    return f"{name}@{draw.choice(words)}.{draw.choice(['com', 'org', 'net', 'de', 'fr', 'io', 'co.uk'])}"
+
+
 def _variant(kind: str, item: str, draw: random.Random) -> str:
-    """The item in one of the ways that people write it, often as it is."""
-    if draw.random() < 0.4:
+    """The item in one of the ways that people write it, sometimes as it is."""
+    if draw.random() < 0.2:
         return item
-    if kind == "email":
-        return item.replace("@", draw.choice([" (at) ", "(at)", " [at] ", "[at]"]))
+    digits = re.sub("[^0-9]", "", item)
+    if kind in ("email", "ip"):
+        around = draw.choice([" {} ", " {} ", " {} ", "({})", "[{}]", " ({}) ", " [{}] "])
+        dot = around.format(draw.choice(["dot", "."]) if around[1] != "{" else "dot")
+        if kind == "email":
+            name, domain = item.split("@")
+            return name + around.format("at") + (domain.replace(".", dot) if draw.random() < 0.5 else domain)
+        return item.replace(".", dot) if draw.random() < 0.5 else dot.join(item.rsplit(".", 1))
     if kind == "card":
-        digits = re.sub("[^0-9]", "", item)
-        return draw.choice([".", "_", "/", " "]).join(digits[i:i + 4] for i in range(0, len(digits), 4))
-    if kind == "phone":
-        return re.sub(r"[ ()-]+", draw.choice([".", "-", " ", "/"]), item.lstrip("+"))
-    return item
+        return draw.choice([".", "_", "/", " - ", ""]).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    number = draw.choice(["", "0", "00"]) + digits[draw.choice([0, 0, 1, 2]):]
+    size = draw.choice([2, 3, 4])
+    return draw.choice(["", "", ".", "-", " ", "/"]).join(number[i:i + size] for i in range(0, len(number), size))
+
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labelled items with what surrounds them, and per text one place without an item (kind "").
 
-def _labelled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A place that has the value of an address or card number, in whatever notation, is no example of either.
+    """
     for batch in batches:
-        rows = [(s.kind, text[max(0, s.start - WINDOW):s.start], text[s.start:s.end], text[s.end:s.end + WINDOW])
-                for text in batch.column("text").to_pylist() if text for s in pattern_spans(text)]
+        rows = []
+        for text in filter(None, batch.column("text").to_pylist()):
+            spans = pattern_spans(text)
+            free = [m.span() for m in _RESEMBLING.finditer(text) if not any(s.start < m.end() and m.start() < s.end for s in spans)]
+            draw = random.Random(len(text))
+            at = draw.choice(free)[0] if free and draw.random() < 0.7 else draw.randrange(len(text))
+            near = text[max(0, at - TRAINING_WINDOW):at + TRAINING_WINDOW]
+            if not pattern_spans(near) and not any(valued_part(kind, near) for kind in ("email", "ip")):
+                spans.append(Span("", at, min(at + TRAINING_WINDOW // 2, len(text))))
+            rows += [(s.kind, text[max(0, s.start - TRAINING_WINDOW):s.start], text[s.start:s.end],
+                      text[s.end:s.end + TRAINING_WINDOW]) for s in spans]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["kind", "before", "item", "after"])
 
 
-def train_tagger(rows: list, seed: int = 7) -> Tagger | None:
-    """A tagger from labelled items (``kind``, ``before``, ``item``, ``after``); None without any."""
-    if not rows:
+def training_items(docs: DataFrame) -> list[dict]:
+    """Different items of every kind, at most ``ITEMS_PER_KIND`` each, each once however often it occurs."""
+    items = (docs.select("text").mapInArrow(_examples, "kind string, before string, item string, after string")
+             .groupBy("kind", "item").agg(F.min(F.struct("before", "after")).alias("around")))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("item"), "item"))
+    chosen = items.withColumn("place", place).where(F.col("place") <= ITEMS_PER_KIND)
+    return chosen.select("kind", "item", "around.*").orderBy("kind", "place").toArrow().to_pylist()
+
+
+def train_tagger(rows: list[dict], windows: int = 4_000, seed: int = 7) -> Tagger | None:
+    """A tagger from labelled items (``kind``, ``before``, ``item``, ``after``); None without any.
+
+    Every kind has the same share of the training windows, and places without an item have one, too.
+    """
+    by_kind = [own for kind in ("", *KINDS) if (own := [r for r in rows if r["kind"] == kind])]
+    if not any(r["kind"] for r in rows):
         return None
-    draw, x, tags = random.Random(seed), [], []
-    for row in (rows * (TRAINING_WINDOWS // len(rows) + 1))[:TRAINING_WINDOWS]:
-        item = _variant(row["kind"], row["item"], draw)[:WINDOW]
-        lead = draw.randint(0, WINDOW - len(item))
+    draw, size = random.Random(seed), TRAINING_WINDOW
+    x, tags = np.zeros((windows, size), np.int64), np.zeros((windows, size), np.int64)
+    for i in range(windows):
+        row = draw.choice(by_kind[i % len(by_kind)])
+        item, words = row["item"], re.findall("[A-Za-z]{2,12}", row["before"] + row["after"])
+        if row["kind"] == "email" and len(words) > 1 and draw.random() < 0.6:
+            item = _other_address(words, draw)
+        item = (_variant(row["kind"], item, draw) if row["kind"] else item)[:size]
+        lead = draw.randint(0, size - len(item))
         before = row["before"][len(row["before"]) - lead:] if lead <= len(row["before"]) else row["before"].rjust(lead)
-        text = (before + item + row["after"])[:WINDOW].ljust(WINDOW)
-        x.append(characters(text))
-        tag = np.zeros(WINDOW, np.int64)
-        tag[lead:lead + len(item)] = 1 + KINDS.index(row["kind"])
-        tags.append(tag)
-    tagger = Tagger(len(KINDS) + 1)
-    tagger.fit(np.stack(x), np.stack(tags))
+        x[i] = characters((before + item + row["after"])[:size].ljust(size))
+        if row["kind"]:
+            tags[i, lead:lead + len(item)] = 1 + KINDS.index(row["kind"])
+    tagger = Tagger(len(KINDS) + 1, hidden=16)
+    tagger.fit(x, tags, steps=450, batch=64, rate=0.01)
     return tagger
 
 
 def tagged_spans(texts: list[str], tagger: Tagger, known: list[list[Span]]) -> list[list[Span]]:
     """Spans that the tagger adds to those ``known`` in each text."""
-    places = []
-    for i, text in enumerate(texts):
-        windows = set()
-        for hint in _HINT.finditer(text):
-            if not any(s.start < hint.end() and hint.start() < s.end for s in known[i]):
-                windows |= set(range(max(0, hint.start() // STEP - 1), hint.end() // STEP + 1))
-        places += [(i, w * STEP) for w in sorted(windows)]
+    step, edge = WINDOW - OVERLAP, OVERLAP // 2
+    windows = [-(-len(t) // step) for t in texts]
+    first = np.cumsum([0, *windows])
     added: list[list[Span]] = [[] for _ in texts]
-    tags: dict[int, dict[int, tuple[int, int]]] = {}
-    for a in range(0, len(places), 512):
-        some = places[a:a + 512]
-        found = tagger.decode(np.stack([characters(texts[i][p:p + WINDOW].ljust(WINDOW)) for i, p in some]))
-        for row, (i, p) in enumerate(some):
-            for j in range(min(WINDOW, len(texts[i]) - p)):
-                central = min(j, WINDOW - 1 - j)
-                if central >= tags.setdefault(i, {}).get(p + j, (-1, 0))[0]:
-                    tags[i][p + j] = central, int(found[row, j])
-    for i, by_place in tags.items():
-        start, last, kind = 0, -2, 0
-        for place, (_, tag) in [*sorted(by_place.items()), (len(texts[i]) + 1, (0, 0))]:
-            if tag != kind or place != last + 1:
-                if kind:
-                    item = texts[i][start:last + 1]
-                    start, end = start + len(item) - len(item.lstrip(" .,(")), last + 1 - len(item) + len(item.rstrip(" .,("))
-                    span = Span(KINDS[kind - 1], start, end)
-                    if _added(texts[i], span) and not any(s.start < end and start < s.end for s in known[i]):
-                        added[i].append(span)
-                start, kind = place, tag
-            last = place
+    codes = np.full(first[-1] * step + len(texts) * OVERLAP, characters(" ")[0], np.uint8)
+    for i, text in enumerate(texts):
+        start = first[i] * step + i * OVERLAP + edge
+        codes[start:start + len(text)] = characters(text)
+    owner = np.repeat(np.arange(len(texts)), windows)
+    starts = np.arange(first[-1]) * step + owner * OVERLAP
+    tags = np.zeros((first[-1], step), np.int8)
+    for a in range(0, len(starts), 1024):
+        tags[a:a + 1024] = tagger.decode(codes[starts[a:a + 1024, None] + np.arange(WINDOW)])[:, edge:edge + step]
+    tags = tags.ravel()
+    places = np.flatnonzero(tags)
+    cuts = np.flatnonzero((np.diff(places) != 1) | (np.diff(tags[places]) != 0) | (np.diff(owner[places // step]) != 0)) + 1
+    reached = 0, 0
+    for run in np.split(places, cuts) if len(places) else ():
+        i = owner[run[0] // step]
+        start, end = (min(int(p - first[i] * step), len(texts[i])) for p in (run[0], run[-1] + 1))
+        if (i, start) < reached:
+            continue  # in a word that an earlier run was extended to
+        while 0 < start and texts[i][start - 1:start + 1].isalnum():
+            start -= 1
+        while end < len(texts[i]) and texts[i][end - 1:end + 1].isalnum():
+            end += 1
+        reached = i, end
+        part = valued_part(KINDS[tags[run[0]] - 1], texts[i][start:end])
+        if part:
+            span = Span(part.kind, start + part.start, start + part.end)
+            if not any(s.start < span.end and span.start < s.end for s in known[i] + added[i][-1:]):
+                added[i].append(span)
     return added
 
 
-def _added(text: str, span: Span) -> bool:
-    """Whether a tagged span is whole and reads like its kind."""
-    item = text[span.start:span.end]
-    if text[span.start - 1:span.start].isalnum() or text[span.end:span.end + 1].isalnum():
-        return False
-    if span.kind == "email":
-        return bool(_AT.fullmatch(item))
-    groups = re.findall("[0-9]+", item)
-    return span.kind != "ip" and not re.search(r"[^0-9 ()./_-]", item) and 3 <= len(groups) <= 6 and plausible(span.kind, item)
-
-
 def personal_spans(docs: DataFrame, carry: list[str]) -> DataFrame:
     """One row per row of ``docs`` (``text`` and the ``carry`` columns).
 
@@ -169,14 +224,12 @@ def personal_spans(docs: DataFrame, carry: list[str]) -> DataFrame:
     end) found by the patterns, and by the tagger. NULL and empty texts have none. If no text has an
     item in the usual notation, there is nothing to train on and the tagger adds nothing.
     """
-    sample = (docs.select("text").mapInArrow(_labelled_windows, "kind string, before string, item string, after string")
-              .orderBy(F.xxhash64("kind", "before", "item", "after")).limit(TRAINING_WINDOWS).toArrow().to_pylist())
-    model = docs.sparkSession.sparkContext.broadcast(train_tagger(sample))
+    model = docs.sparkSession.sparkContext.broadcast(train_tagger(training_items(docs)))
     kind = "array<struct<kind:string,start:long,end:long>>"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_parts(whole)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             known = [pattern_spans(t) for t in texts]
             added = tagged_spans(texts, model.value, known) if model.value else [[] for _ in texts]

@@ -60,16 +60,45 @@ class Tagger:
 
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The best tag sequence of each window."""
-        scores, _ = self._scores(x)
-        best, choices = scores[:, 0], []
-        for t in range(1, x.shape[1]):
-            paths = best[:, :, None] + self.p["next"]
-            choices.append(paths.argmax(axis=1))
-            best = paths.max(axis=1) + scores[:, t]
-        tags = [best.argmax(axis=1)]
-        for choice in reversed(choices):
-            tags.append(choice[np.arange(len(x)), tags[-1]])
-        return np.stack(tags[::-1], axis=1)
+        best, move = self._quick_scores(x), self.p["next"].astype(np.float32)
+        for t in range(1, len(best)):
+            best[t] += (best[t - 1][:, None] + move[:, :, None]).max(axis=0)
+        tags = np.empty((len(best), len(x)), np.int8)
+        tags[-1] = best[-1].argmax(axis=0)
+        for t in range(len(best) - 2, -1, -1):
+            paths = best[t] + np.take(move, tags[t + 1], axis=1)
+            tags[t], most = 0, paths[0].copy()
+            for tag in range(1, len(move)):
+                tags[t][paths[tag] > most] = tag
+                np.maximum(most, paths[tag], out=most)
+        return tags.T
+
+    def _quick_scores(self, x: np.ndarray) -> np.ndarray:
+        """The scores of ``_scores`` as (place, tag, window), in single precision.
+
+        With windows as the last axis each gate is contiguous, which makes reading texts twice as fast.
+        """
+        (n, length), k = x.shape, self.hidden
+        halves = np.repeat(np.float32([0.5, 1]), [3 * k, k])  # a sigmoid is a tanh of half its input
+        scores = np.tile(self.p["bias"].astype(np.float32)[:, None], (length, 1, n))
+        letters = np.empty((n, 4 * k), np.float32)
+        for side, way in enumerate(("forward", "backward")):
+            into, back = ((self.p[f"{way}_{name}"] * halves).astype(np.float32) for name in ("in", "back"))
+            back, out = back.T.copy(), self.p["out"][side * k:(side + 1) * k].T.astype(np.float32)
+            h, c = np.zeros((k, n), np.float32), np.zeros((k, n), np.float32)
+            for t in range(length) if way == "forward" else range(length - 1, -1, -1):
+                gates = back @ h
+                gates += np.take(into, x[:, t], axis=0, out=letters, mode="clip").T
+                np.tanh(gates, out=gates)
+                opened = gates[:3 * k]
+                opened *= 0.5
+                opened += 0.5
+                c *= gates[k:2 * k]
+                c += gates[:k] * gates[3 * k:]
+                h = np.tanh(c)
+                h *= gates[2 * k:3 * k]
+                scores[t] += out @ h
+        return scores
 
     def gradient(self, x: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the tags per window, and its gradient."""
@@ -112,7 +141,7 @@ class Tagger:
 
     def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 48,
             rate: float = 0.02, seed: int = 6) -> None:
-        """Adam on random batches of the labelled windows."""
+        """Adam on random batches of the labelled windows, with a rate that falls to zero."""
         draw = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for step in range(1, steps + 1):
@@ -122,4 +151,4 @@ class Tagger:
                 g = np.clip(g, -1, 1)
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
-                self.p[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
+                self.p[k] -= rate * (1 - step / steps) * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
