@@ -80,7 +80,9 @@ def words(texts: TextBytes, languages: np.ndarray) -> tuple[Listed, np.ndarray,
         return listed(np.empty(0, np.uint64)), np.empty(0, bool), pa.array([], pa.int64()), pa.array([], pa.string())
     last = np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:]))
     text = np.searchsorted(ends, first, "right") - 1
-    found = listed(mixed(hashed_runs((data.astype(np.uint64) + np.uint64(1)) * inside[:-1], first) + languages[text]))
+    # A language's hash is mixed once more than a word's: "en" in "de" is not "de" in "en".
+    found = listed(mixed(hashed_runs((data.astype(np.uint64) + np.uint64(1)) * inside[:-1], first)
+                         + mixed(languages)[text]))
     piece = np.cumsum(_BREAK[data])[first] + text
     start, sizes = first[found.at], last[found.at] - first[found.at] + 1
     offsets = np.append(0, np.cumsum(sizes))
@@ -126,8 +128,8 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def hash_text(text: str) -> int:
-    data = np.frombuffer(text.encode() or b"\0", np.uint8).astype(np.uint64) + np.uint64(1)
-    return int(hashed_runs(data, np.array([0]))[0])
+    data = np.frombuffer(text.encode(), np.uint8).astype(np.uint64) + np.uint64(1)
+    return int(hashed_runs(np.append(data, np.uint64(0)), np.array([0]))[0])
 
 
 def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

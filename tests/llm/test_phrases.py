@@ -55,6 +55,14 @@ def test_phrases_equal_a_plain_count(spark):
     assert phrases.top_phrases(phrases.scored_phrases(table.limit(0))).count() == 0
 
 
+def test_words_named_like_languages_stay_in_their_own(spark):
+    docs = [("en", "de facto de facto und so"), ("de", "en bloc en bloc und en"), (None, "en de"), ("", "a b"),
+            ("\x00", "a c")]
+    table = spark.createDataFrame(docs, "lang string, text string").coalesce(1)
+    found = phrases.top_phrases(phrases.scored_phrases(table, 1))
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(docs, 1))
+
+
 def test_full_and_thin_tiles_count_alike():
     draw = np.random.default_rng(5)
     left = np.concatenate([draw.integers(0, 300, 100_000), draw.integers(0, 1 << 40, 2000), np.full(500, 7 << 20)])
