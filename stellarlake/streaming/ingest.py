@@ -115,15 +115,13 @@ def position_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         loading.create_table_if_absent(spark, table_path, POSITIONS_TABLE)
         if not state.committed(batch_id):
-            # The micro-batch is bounded by the trigger size; it is read once and reused.
-            landing = _unseen_files(state, batch, batch_id).persist()
-            files = P.position_files(landing).persist()
+            # Only parsed files are kept for reuse: whole payloads would fill a task's memory.
+            files = P.position_files(_unseen_files(state, batch, batch_id)).persist()
             _log_rejects(state, files, batch_id)
             clean = P.clean_positions_from_files(files, POSITION_STREAM_ORDER)
             stored = loading.read_stored(spark, table_path, POSITIONS_TABLE)
             new = loading.rows_to_append(spark, clean, stored, POSITION_KEY, POSITIONS_TABLE)
             files.unpersist()
-            landing.unpersist()
             state.write("appended", batch_id, new)
             state.write("profile", batch_id, _profile_delta(new))
             state.write("hours", batch_id, new.groupBy(hour_start("timestamp_utc").alias("hour_start"))
@@ -141,8 +139,7 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
     def run(batch: DataFrame, batch_id: int) -> None:
         loading.create_table_if_absent(spark, table_path, APPROACHES_TABLE)
         if not state.committed(batch_id):
-            landing = _unseen_files(state, batch, batch_id).persist()
-            files = A.feed_files(landing).persist()
+            files = A.feed_files(_unseen_files(state, batch, batch_id)).persist()
             _log_earliest_copies(state, files, batch_id, APPROACHES)
             entries = A.feed_entries(files)
             valid = A.valid_approaches(entries)
@@ -150,7 +147,6 @@ def approach_batch(spark: SparkSession, table_path: str, state_dir: str) -> Call
             stored = loading.read_stored(spark, table_path, APPROACHES_TABLE)
             new = loading.rows_to_append(spark, clean, stored, APPROACH_KEY, APPROACHES_TABLE)
             files.unpersist()
-            landing.unpersist()
             state.write("appended", batch_id, new)
             state.write("alerts", batch_id, hazard_alerts(new))
             state.commit(batch_id)

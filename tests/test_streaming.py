@@ -131,3 +131,12 @@ def test_ledger_opens_few_folders(spark, tmp_path):
         assert sorted(r.n for r in state.earlier("files", i + 1).collect()) == list(range(i + 1))
     assert max(len(state._runs(n)) for n in range(51)) <= 6
     assert state.earlier("files", 0) is None and state.read("files").count() == 11
+
+
+def test_batches_keep_parsed_files_not_payloads(spark, scratch_dir, monkeypatch):
+    rows, kept = landing(spark, [r for batch in position_batches() for r in batch]), []
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    ingest.position_batch(spark, f"{scratch_dir}/positions", f"{scratch_dir}/state")(rows, 0)
+    ingest.approach_batch(spark, f"{scratch_dir}/approaches", f"{scratch_dir}/approach-state")(rows, 0)
+    assert len(kept) == 2 and all("malformed" in columns for columns in kept)
