@@ -39,3 +39,8 @@ def test_nearest_is_a_top_k(spark):
 def test_speed_rank_has_no_window_over_all_rows(spark):
     text = plan(reports.hazard_speed_ranking(tables.stored_approaches(spark, data_dir("sf0.01"))))
     assert "rank(" not in text
+
+
+def test_copies_of_a_file_are_sorted_after_the_shuffle_only(spark):
+    text = plan(P.position_files(tables.position_landing(spark, data_dir("sf0.001"))))
+    assert "Sort" in text and "Sort" not in text.rsplit("Exchange", 1)[1]
