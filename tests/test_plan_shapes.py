@@ -2,8 +2,10 @@
 
 from stellarlake.operators import approaches as A
 from stellarlake.operators import positions as P
-from stellarlake.operators import reports
+from stellarlake.operators import landing_views, reports
+from stellarlake.plans import cycle
 from stellarlake.sources import tables
+from tests import fixtures
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -44,3 +46,8 @@ def test_speed_rank_has_no_window_over_all_rows(spark):
 def test_copies_of_a_file_are_sorted_after_the_shuffle_only(spark):
     text = plan(P.position_files(tables.position_landing(spark, data_dir("sf0.001"))))
     assert "Sort" in text and "Sort" not in text.rsplit("Exchange", 1)[1]
+
+
+def test_accounting_keeps_typed_values_not_their_texts(spark):
+    feeds = cycle.ValidatedFeeds(fixtures.golden_positions(spark), fixtures.golden_approaches(spark))
+    assert not {"timestamp", "latitude", "longitude"} & set(feeds.position_files.columns)
