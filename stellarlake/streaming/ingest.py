@@ -100,7 +100,8 @@ def quarantine_batch(spark: SparkSession, state_dir: str) -> Callable:
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if not state.committed(batch_id):
-            files = P.position_files(_unseen_files(state, batch, batch_id)).persist()
+            files = P.position_files(_unseen_files(state, batch, batch_id)).select(
+                "file_path", "landed_at", "reason", "payload").persist()
             _log_rejects(state, files, batch_id)
             files.unpersist()
             state.commit(batch_id)

@@ -140,3 +140,12 @@ def test_batches_keep_parsed_files_not_payloads(spark, scratch_dir, monkeypatch)
     ingest.position_batch(spark, f"{scratch_dir}/positions", f"{scratch_dir}/state")(rows, 0)
     ingest.approach_batch(spark, f"{scratch_dir}/approaches", f"{scratch_dir}/approach-state")(rows, 0)
     assert len(kept) == 2 and all("malformed" in columns for columns in kept)
+
+
+def test_quarantine_keeps_only_what_it_writes(spark, scratch_dir, monkeypatch):
+    rows, kept = landing(spark, [r for batch in position_batches() for r in batch]), []
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    ingest.quarantine_batch(spark, f"{scratch_dir}/state")(rows, 0)
+    assert kept == [["file_path", "landed_at", "reason", "payload"]]
+    assert [r.reason for r in ingest.quarantine(spark, f"{scratch_dir}/state").collect()] == ["bad_coordinate"]
