@@ -48,6 +48,17 @@ def test_copies_of_a_file_are_sorted_after_the_shuffle_only(spark):
     assert "Sort" in text and "Sort" not in text.rsplit("Exchange", 1)[1]
 
 
+def test_malformed_files_come_from_the_documents_already_parsed(spark):
+    # Texts broken on purpose.
+    texts = ["{}", "", "[1]", '{"timestamp": 1', '{"timestamp": 1} x', "{'a': 1}"]
+    positions = fixtures.landing(spark, [(fixtures.position_file(i), fixtures.BASE, t) for i, t in enumerate(texts)])
+    approaches = fixtures.landing(spark, [(fixtures.feed_file(i), fixtures.BASE, t) for i, t in enumerate(texts)])
+    found = cycle.ValidatedFeeds(positions, approaches, materialise=True).malformed_documents()
+    assert "from_json" not in plan(found)
+    expected = landing_views.malformed_documents(positions, approaches)
+    assert found.count() == 10 and sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_accounting_keeps_typed_values_not_their_texts(spark):
     feeds = cycle.ValidatedFeeds(fixtures.golden_positions(spark), fixtures.golden_approaches(spark))
     assert not {"timestamp", "latitude", "longitude"} & set(feeds.position_files.columns)
