@@ -16,6 +16,8 @@ from stellarlake.operators import positions as P
 from stellarlake.operators.dedup import first_wins
 from stellarlake.schemas import APPROACH_KEY, APPROACHES_TABLE, POSITION_KEY, POSITIONS_TABLE
 from stellarlake.sources import raw_store
+from stellarlake.sources.landing import feed_documents
+from stellarlake.workspace import stored_copy
 
 #: Columns that say where a row came from, not what it says.
 _NOT_COMPARED = {"id", "ingestion_ts", "source"}
@@ -48,11 +50,17 @@ def reprocess_history(spark: SparkSession, position_landing: DataFrame, approach
     """
     raw_store.append_raw_documents(
         spark, landing_views.land_raw_documents(position_landing, approach_landing), f"{out_dir}/raw", mask_keys=False)
+    # The store holds every file once, so no copies have to be brought together and compared. What is
+    # parsed is stored, or filters on it would parse every document again.
     documents = raw_store.read_raw_documents(spark, f"{out_dir}/raw")
-    positions = _rebuild(spark, P.clean_positions(documents.where(F.col("feed") == POSITIONS)), stored_positions,
+    files = stored_copy(P.validated_positions(documents.where(F.col("feed") == POSITIONS)).drop(
+        "payload", "timestamp", "latitude", "longitude", "missing", "copy_hash"), "position-files")
+    positions = _rebuild(spark, P.clean_positions_from_files(files), stored_positions,
                          POSITION_KEY, POSITIONS_TABLE, f"{out_dir}/iss_positions")
-    approaches = _rebuild(spark, A.clean_approaches(documents.where(F.col("feed") == APPROACHES)), stored_approaches,
-                          APPROACH_KEY, APPROACHES_TABLE, f"{out_dir}/neo_objects")
+    files = stored_copy(feed_documents(documents.where(F.col("feed") == APPROACHES)).drop(
+        "payload", "copy_hash"), "feed-files")
+    clean = A.clean_approaches_from_valid(A.valid_approaches(A.feed_entries(files)))
+    approaches = _rebuild(spark, clean, stored_approaches, APPROACH_KEY, APPROACHES_TABLE, f"{out_dir}/neo_objects")
     both = positions.withColumn("feed", F.lit(POSITIONS)).unionByName(
         approaches.withColumn("feed", F.lit(APPROACHES)), allowMissingColumns=True)
     return both.select("feed", *POSITION_KEY, *APPROACH_KEY, "status", "changed_columns")

@@ -89,3 +89,15 @@ def test_gaps_are_covered_greedily_and_once(spark, scratch_dir):
         assert raw_store.read_raw_documents(spark, store).count() == len(starts)
         assert feed_fetch.fill_gaps(spark, docs, empty_service, run_time, store).count() == 0
     assert feed_fetch.gap_windows(docs.limit(0)).count() == 0
+
+
+def test_rebuild_does_not_compare_copies_of_stored_documents(spark, scratch_dir, monkeypatch):
+    def fail(files):
+        raise AssertionError("the raw store holds every file once")
+
+    monkeypatch.setattr(P, "earliest_copy", fail)
+    monkeypatch.setattr(A, "earliest_copy", fail)
+    landed = landing(spark, [(position_file(0), BASE, position_doc(NOON, "1", "1"))] * 2)
+    found = reprocess.reprocess_history(spark, landed, landing(spark, []), spark.createDataFrame([], POSITIONS_TABLE),
+                                        spark.createDataFrame([], APPROACHES_TABLE), scratch_dir)
+    assert [(r.timestamp_unix, r.status) for r in found.collect()] == [(NOON, "only_rebuilt")]
