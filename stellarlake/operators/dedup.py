@@ -11,6 +11,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stellarlake.workspace import stored_copy
+
 
 def first_wins(df: DataFrame, key: Sequence[str], order: Sequence[str],
                values: Sequence[str]) -> DataFrame:
@@ -26,9 +28,11 @@ def later_arrivals(df: DataFrame, key: Sequence[str], order: Sequence[str],
                    winner_columns: Sequence[str]) -> DataFrame:
     """Rows that lose first-wins, each with the winner's ``winner_columns`` prefixed ``winner_``.
 
-    Only keys with several rows are joined. Their winners are checkpointed first: both sides of
-    the join are then plain shuffles, which adaptive execution can split where a key is hot.
+    ``df`` is computed once, though it is read for the winners and for the losers. Only keys with
+    several rows are joined. Their winners are checkpointed first: both sides of the join are then
+    plain shuffles, which adaptive execution can split where a key is hot.
     """
+    df = stored_copy(df, "arrivals")
     named = list(dict.fromkeys(list(order) + list(winner_columns)))
     best = F.min(F.struct(*[F.col(c) for c in named])).alias("_first")
     winners = df.groupBy(*key).agg(best, F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(

@@ -48,6 +48,10 @@ def test_copies_of_a_file_are_sorted_after_the_shuffle_only(spark):
     assert "Sort" in text and "Sort" not in text.rsplit("Exchange", 1)[1]
 
 
+def test_listing_duplicates_parses_each_document_once(spark):
+    assert "from_json" not in plan(P.position_duplicates(tables.position_landing(spark, data_dir("sf0.001"))))
+
+
 def test_malformed_files_come_from_the_documents_already_parsed(spark):
     # Texts broken on purpose.
     texts = ["{}", "", "[1]", '{"timestamp": 1', '{"timestamp": 1} x', "{'a': 1}"]
