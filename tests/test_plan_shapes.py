@@ -52,6 +52,13 @@ def test_listing_duplicates_parses_each_document_once(spark):
     assert "from_json" not in plan(P.position_duplicates(tables.position_landing(spark, data_dir("sf0.001"))))
 
 
+def test_raw_positions_are_shuffled_once(spark):
+    landing = tables.position_landing(spark, data_dir("sf0.001"))
+    positions = landing_views.land_raw_documents(landing, tables.approach_landing(spark, data_dir("sf0.001"))) \
+        .where("feed = 'positions'")
+    assert "Join" not in plan(positions) and plan(positions).count("Exchange") == 1
+
+
 def test_malformed_files_come_from_the_documents_already_parsed(spark):
     # Texts broken on purpose.
     texts = ["{}", "", "[1]", '{"timestamp": 1', '{"timestamp": 1} x', "{'a': 1}"]
