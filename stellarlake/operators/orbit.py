@@ -101,7 +101,8 @@ class Waves:
             middle = middle[bound >= np.sqrt(best) * (1 - 1e-12)]
             half /= 2
             middle = np.concatenate([middle - half, middle + half])
-        top = middle[explained >= best * (1 - 1e-12)].max()
+        # An earlier, coarser middle may explain more than any of the last ones.
+        top = middle[explained >= explained.max() * (1 - 1e-12)].max()
         # The ends of the range count as well; between neighbours the largest value is interpolated.
         near = np.clip(top + half * np.linspace(-2, 2, 41), _LOW, _HIGH)
         explained = self.fit(near)[0]
