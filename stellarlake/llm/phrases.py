@@ -1,15 +1,17 @@
 """Find phrases whose words occur together more often than chance would have it.
 
-Words get ids by frequency over the corpus, so pairs of neighbouring ids crowd into few tiles of a
-large square: a full tile is counted by addressing its cells directly, thin ones as sorted lists of
-coordinates. Frequent pairs get ids by frequency in turn. Two neighbouring pairs that both are
-frequent are a candidate for three words, and so on up to the longest phrase.
-
-The corpus is kept in blocks of codes into each block's own list of words or pairs. Blocks send these
-lists with their counts, and get back the ids of what is frequent everywhere; texts are never shuffled.
+Phrases are made of frequent words only, so these are counted first and get ids, small ones if they are
+very frequent. Each
+occurrence of one is then sent once, with the few words after it, to a bucket chosen by the first two
+words. So all that starts alike meets in one bucket, where phrases of two words are counted, then those
+of three that start with a frequent one of two, and so on up to the longest. What is sent grows with the
+number of words, whatever the number of frequent phrases.
+
+The corpus is kept in blocks of codes into each block's own list of words. Blocks send these lists with
+their counts, and get back the ids of what is frequent everywhere; texts are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stellarlake.llm.ordering import with_positions
 from stellarlake.llm.words import TextBytes, hashed_runs, mixed, small_parts, text_bytes
 from stellarlake.sources.tables import read_table
 from stellarlake.workspace import new_work_dir
 
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
+BUCKET_WORDS = 1_000_000
+#: A word is common if more than one in so many is that word. What starts with two of them may be too
+#: much for one bucket.
+COMMON = 64
 TILE_BITS = 10
 #: Tiles along each side of the square that are counted directly where they are full.
 TILES = 256
@@ -161,42 +166,120 @@ def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
             np.concatenate([*rights, cells.values % width]), np.concatenate([*counts, cells.n]), code)
 
 
-def _pair_block(block: pa.Table, ids: pa.Table) -> pa.Table:
-    """Codes of a block's neighbouring frequent ids, from its codes and the ids of frequent ones."""
-    codes = np.frombuffer(block["codes"][0].as_buffer(), np.int32)
-    names = np.full(codes.max(initial=-1) + 2, -1, np.int64)  # the last one stands for code -1
-    names[ids["place"].to_numpy()] = ids["id"].to_numpy()
-    found = names[codes]
-    found = found[(found >= 0) | np.append(False, found[:-1] >= 0)]  # one gap between two stretches is enough
-    pair = (found[:-1] >= 0) & (found[1:] >= 0)
-    left, right, n, code = counted_pairs(found[:-1][pair], found[1:][pair])
-    codes = np.full(len(pair), -1, np.int32)
-    codes[pair] = code
-    edges = pa.array([0, len(left)], pa.int32())
-    return pa.table({"block": block["block"], "codes": pa.array([codes.tobytes()]), **{
-        name: pa.ListArray.from_arrays(edges, pa.array(values, pa.int64()))
-        for name, values in (("left", left), ("right", right), ("n", n))}})
+def _numbering(at_least: int, parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """A function that counts words listed by blocks and numbers the frequent ones.
 
+    It returns a row for each frequent word, and one for each block with the places of its frequent
+    words in the block's list, and their ids.
+    """
 
-def _written(rows: DataFrame, purpose: str) -> DataFrame:
-    path = new_work_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    def number(key: tuple, asked: pa.Table) -> pa.Table:
+        lang, word = (asked[c].combine_chunks().dictionary_encode() for c in ("lang", "word"))
+        found = listed(lang.indices.to_numpy().astype(np.int64) * len(word.dictionary) + word.indices.to_numpy())
+        a = np.bincount(found.code, asked["n"].to_numpy()).astype(np.int64)
+        order = np.argsort(-a, kind="stable")[:np.count_nonzero(a >= at_least)]
+        ids = np.zeros(len(a), np.int32)
+        ids[order] = np.arange(len(order)) * parts + key[0].as_py() + 1
+        at = pa.array(found.at[order])
+        words = pa.table({"lang": asked["lang"].take(at), "word": asked["word"].take(at), "a": a[order],
+                          "id": ids[order]})
+        block, place, ids = asked["block"].to_numpy(), asked["place"].to_numpy(), ids[found.code]
+        rows = np.flatnonzero(ids)
+        rows = rows[np.lexsort((place[rows], block[rows]))]
+        block, place, ids = block[rows], place[rows].astype(np.int32), ids[rows]
+        edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1)).tolist()
+        told = pa.table({"of": block[edges[:-1]], **{
+            name: pa.array([x[i:j].tobytes() for i, j in zip(edges, edges[1:])], pa.binary())
+            for name, x in (("places", place), ("ids", ids))}})
+        return pa.concat_tables([told, words], promote_options="default").select(
+            ["of", "places", "ids", "lang", "word", "a", "id"])
+
+    return number
+
+
+def buckets_of(windows: np.ndarray, buckets: int, common: np.ndarray) -> np.ndarray:
+    """The bucket of each window, a column of word ids from 1 on that ends in zeros.
+
+    The first two words decide. While all words so far are ``common``, the next one does, too, so
+    only phrases of such words are counted in several buckets.
+    """
+    key, undecided = np.zeros(windows.shape[1], np.uint64), np.ones(windows.shape[1], bool)
+    for i, ids in enumerate(windows):
+        key = np.where(undecided | (i < 2), mixed(key + ids.astype(np.uint64)), key)
+        undecided &= np.isin(ids, common)
+    return (key % np.uint64(buckets)).astype(np.int64)
 
 
-def _asked(blocks: DataFrame, *names: str) -> DataFrame:
-    """What the blocks list: one row per block and distinct word or pair."""
-    return blocks.select("block", F.posexplode(F.arrays_zip(*names, "n")).alias("place", "_x")) \
-        .select("block", "place", "_x.*")
+def _dealing(longest: int, buckets: int, common: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that deals a block's windows to buckets, from its codes and the ids of frequent words."""
+
+    def deal(block: pa.Table, told: pa.Table) -> pa.Table:
+        codes = np.frombuffer(block["codes"][0].as_buffer(), np.int32)
+        names = np.zeros(codes.max(initial=-1) + 2, np.int32)  # the last one stands for code -1
+        for places, ids in zip(told["places"], told["ids"]):
+            names[np.frombuffer(places.as_buffer(), np.int32)] = np.frombuffer(ids.as_buffer(), np.int32)
+        found = np.append(names[codes], np.zeros(longest, np.int32))
+        first = np.flatnonzero((found[:-1] > 0) & (found[1:] > 0))
+        windows = np.empty((longest, len(first)), np.int32)
+        windows[0] = found[first]
+        for i in range(1, longest):
+            windows[i] = found[first + i] * (windows[i - 1] > 0)
+        bucket = buckets_of(windows, buckets, common)
+        order = np.argsort(bucket << 32 | windows[0])
+        bucket, sent = bucket[order], _planes(windows.take(order, axis=1))
+        edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
+        return pa.table({"bucket": pa.array(bucket[edges[:-1]]), "windows": pa.array(
+            [sent[:, :, a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+
+    return deal
+
+
+def _planes(windows: np.ndarray) -> np.ndarray:
+    """First all lowest bytes, last all highest, which are nearly all zero and compress well."""
+    return windows.view(np.uint8).reshape(*windows.shape, 4).transpose(2, 0, 1)
+
 
+def _windows(planes: bytes, longest: int) -> np.ndarray:
+    parts = np.frombuffer(planes, np.uint8).reshape(4, longest, -1).transpose(1, 2, 0)
+    return np.ascontiguousarray(parts).view(np.int32)[:, :, 0]
 
-def _ranked(found: DataFrame, key: list[str]) -> DataFrame:
-    """``found`` with ``id``, its place by frequency.
 
-    Spark knows the size of what is written, and broadcasts it to the blocks only where it is small.
+def starting_phrases(windows: np.ndarray, at_least: int,
+                     common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of two words, of three, ... that windows start with: a column of ids each, and its count.
+
+    Phrases of common words only, which other buckets count as well, are given however rare they are here.
     """
-    order = [F.desc("a"), *map(F.col, key)]
-    return _written(with_positions(_written(found, "frequent-phrases"), order, "id"), "ranked-phrases")
+    first = listed(windows[0])
+    words, group, at = first.values[None], first.code, np.arange(windows.shape[1])
+    for ids in windows[1:]:
+        more = ids[at] > 0
+        at, group = at[more], group[more]
+        left, right, n, code = counted_pairs(group, ids[at])
+        words = np.vstack([words[:, left], right])
+        kept = (n >= at_least) | np.isin(words, common).all(axis=0)
+        words, more = words[:, kept], kept[code]
+        at, group = at[more], (np.cumsum(kept) - 1)[code[more]]
+        yield words, n[kept]
+
+
+def _counting(longest: int, at_least: int, common: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """A function that counts the phrases of a bucket."""
+
+    def count(bucket: pa.Table) -> pa.Table:
+        windows = np.concatenate([_windows(x.as_buffer(), longest) for x in bucket["windows"]], axis=1)
+        return pa.concat_tables(pa.table({
+            "words": pa.ListArray.from_arrays(
+                pa.array(np.arange(len(n) + 1) * len(words), pa.int32()), pa.array(words.T.ravel(), pa.int32())),
+            "n": pa.array(n, pa.int64())}) for words, n in starting_phrases(windows, at_least, common))
+
+    return count
+
+
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def frequent_phrases(docs: DataFrame, at_least: int = 100, longest: int = 5) -> list[DataFrame]:
@@ -206,31 +289,41 @@ def frequent_phrases(docs: DataFrame, at_least: int = 100, longest: int = 5) ->
     are lower-cased. Words are separated by spaces and tabs; phrases stay within pieces, which end at
     ``.,;:!?`` and at new lines. Each result has ``lang``, ``phrase``, ``a`` (its occurrences,
     overlapping ones included), ``n`` (all words of the language), ``heads`` and ``tails`` (occurrences
-    of its first and last 1, 2, ... words), ``last`` (its last word), ``id``, and from two words on
-    ``left`` and ``right``, the ids of the phrases without its last and its first word.
+    of its first and last 1, 2, ... words), ``last`` (its last word), ``words`` (their ids), and from
+    two words on ``left`` and ``right``, the ids without the last and without the first.
     """
     # The upper bits are the task's own, so numbers of blocks are distinct.
     task = F.monotonically_increasing_id().bitwiseAND(F.lit(~((1 << 33) - 1)))
     blocks = _written(docs.select(F.col("lang").cast("string").alias("lang"), "text", task.alias("task")).mapInArrow(
         _word_blocks, "block long, codes binary, lang array<string>, word array<string>, n array<long>"), "word-blocks")
-    asked, key = _asked(blocks, "lang", "word"), ["lang", "word"]
-    counts = asked.groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= at_least)
-    found = counts.join(asked.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
-        *key, "a", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
-        F.array("a").alias("heads"), F.array("a").alias("tails"))
-    levels = [_ranked(found, key)]
+    asked = blocks.select("block", F.posexplode(F.arrays_zip("lang", "word", "n")).alias("place", "_x")) \
+        .select("block", "place", "_x.*")
+    parts = (blocks.agg(F.sum(F.size("word"))).first()[0] or 0) // BLOCK_WORDS + 1
+    numbered = _written(asked.groupBy(F.pmod(F.xxhash64("lang", "word"), F.lit(parts)).alias("part")).applyInArrow(
+        _numbering(at_least, parts),
+        "of long, places binary, ids binary, lang string, word string, a long, id int"), "frequent-words")
+    words = numbered.where(F.col("of").isNull())
+    levels = [_written(words.join(asked.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
+        F.array("id").alias("words"), "lang", "a", "n", F.col("word").alias("phrase"), F.col("word").alias("last"),
+        F.array("a").alias("heads"), F.array("a").alias("tails")), "phrases")]
+
+    total = words.agg(F.sum("a")).first()[0] or 0
+    buckets = total // BUCKET_WORDS + 1
+    common = np.array([x.id for x in words.where(F.col("a") * COMMON > total).select("id").collect()], np.int32)
+    told = numbered.where(F.col("of").isNotNull()).select("of", "places", "ids")
+    dealt = blocks.select("block", "codes").groupBy("block").cogroup(told.groupBy("of")).applyInArrow(
+        _dealing(longest, buckets, common), "bucket long, windows binary")
+    counts = _written(
+        dealt.groupBy("bucket").applyInArrow(_counting(longest, at_least, common), "words array<int>, n long")
+        .groupBy("words").agg(F.sum("n").alias("a")).where(F.col("a") >= at_least), "frequent-phrases")
     for length in range(2, longest + 1):
-        ids = asked.join(levels[-1].select(*key, "id"), key).select(F.col("block").alias("of"), "place", "id")
-        blocks = _written(blocks.select("block", "codes").groupBy("block").cogroup(ids.groupBy("of")).applyInArrow(
-            _pair_block, "block long, codes binary, left array<long>, right array<long>, n array<long>"), "pair-blocks")
-        asked, key = _asked(blocks, "left", "right"), ["left", "right"]
-        counts = asked.groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= at_least)
-        starts = levels[-1].select(F.col("id").alias("left"), "lang", "n", "phrase", "heads")
-        ends = levels[-1].select(F.col("id").alias("right"), "last", "tails")
-        found = counts.join(starts, "left").join(ends, "right").select(
-            *key, "lang", "a", "n", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
-            *[F.concat(c, F.array("a")).alias(c) for c in ("heads", "tails")])
-        levels.append(_ranked(found, key))
+        starts = levels[-1].select(F.col("words").alias("left"), "lang", "n", "phrase", "heads")
+        ends = levels[-1].select(F.col("words").alias("right"), "last", "tails")
+        found = counts.where(F.size("words") == length).withColumns({
+            "left": F.slice("words", 1, length - 1), "right": F.slice("words", 2, length - 1)})
+        levels.append(_written(found.join(starts, "left").join(ends, "right").select(
+            "words", "left", "right", "lang", "a", "n", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
+            *[F.concat(c, F.array("a")).alias(c) for c in ("heads", "tails")]), "phrases"))
     return levels
 
 
@@ -253,8 +346,8 @@ def scored_phrases(docs: DataFrame, at_least: int = 100, longest: int = 5) -> Da
     for level, longer in zip(levels, [*levels[1:], None]):
         if longer is not None:
             # Whatever is as frequent as a longer phrase is as frequent as one with a single word more.
-            inside = longer.select(F.explode(F.array("left", "right")).alias("id"), "a").distinct()
-            level = level.join(inside, ["id", "a"], "left_anti")
+            inside = longer.select(F.explode(F.array("left", "right")).alias("words"), "a").distinct()
+            level = level.join(inside, ["words", "a"], "left_anti")
         rows = level.select("lang", "phrase", "a", "n", F.array_min(F.expr(_CUTS)).alias("_cut"))
         kept = rows if kept is None else kept.unionByName(rows)
     return kept.select("lang", "phrase", "a", "_cut.l", "_cut.r", "n", "_cut.score")

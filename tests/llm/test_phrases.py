@@ -63,6 +63,32 @@ def test_words_named_like_languages_stay_in_their_own(spark):
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(docs, 1))
 
 
+def test_phrases_from_many_buckets_equal_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 700)
+    monkeypatch.setattr(phrases, "BUCKET_WORDS", 700)
+    draw = np.random.default_rng(7)
+    # Made-up texts in which nearly every phrase of two words is frequent.
+    docs = [("en", " ".join(f"w{i}" for i in draw.zipf(1.3, 200) % 40)) for _ in range(60)]
+    table = spark.createDataFrame(docs, "lang string, text string").repartition(4)
+    found = phrases.top_phrases(phrases.scored_phrases(table, 5))
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(docs, 5))
+
+
+def test_only_phrases_of_common_words_are_counted_in_several_buckets():
+    draw = np.random.default_rng(9)
+    windows = (draw.zipf(1.2, (5, 50_000)) % 60 + 1).astype(np.int32)
+    windows[3:, ::7] = 0
+    common = np.arange(2, 9)
+    bucket = phrases.buckets_of(windows, 50, common)
+    assert len(set(bucket.tolist())) == 50
+    for length in range(2, 6):
+        seen = {}
+        for *words, b in zip(*windows[:length].tolist(), bucket.tolist()):
+            seen.setdefault(tuple(words), set()).add(b)
+        assert all(len(b) == 1 for words, b in seen.items() if 0 not in words and not {*words} <= {*common.tolist()})
+        assert length == 5 or len(seen[(2,) * length]) > 1
+
+
 def test_full_and_thin_tiles_count_alike():
     draw = np.random.default_rng(5)
     left = np.concatenate([draw.integers(0, 300, 100_000), draw.integers(0, 1 << 40, 2000), np.full(500, 7 << 20)])
