@@ -31,6 +31,7 @@ from stellarlake.schemas import (
     APPROACH_KEY, APPROACHES_TABLE, LANDING_SCHEMA, POSITION_KEY, POSITIONS_TABLE,
 )
 from stellarlake.streaming.state import BatchState
+from stellarlake.workspace import shuffles_sized_for
 
 POSITION_STREAM_ORDER = ["landed_at", "file_name", "file_path"]
 APPROACH_STREAM_ORDER = ["landed_at", "file_name", "file_path", "date_position", "list_position"]
@@ -167,14 +168,15 @@ def catalog_batch(spark: SparkSession, state_dir: str) -> Callable:
     def run(batch: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
-        files = A.feed_files(_unseen_files(state, batch, batch_id)).persist()
-        _log_earliest_copies(state, files, batch_id, APPROACHES)
-        records = feed_history.object_records(A.valid_approaches(A.feed_entries(files)))
-        if batch_id:
-            records = feed_history.merged_records(records.unionByName(state.read_batch("catalog", batch_id - 1)))
-        state.write("catalog", batch_id, records)
-        files.unpersist()
-        state.commit(batch_id)
+        with shuffles_sized_for(batch):
+            # Paths are read again for the ledger: parsed documents would fill the memory if they were kept.
+            landing = _unseen_files(state, batch, batch_id)
+            _log_files(state, landing, batch_id, APPROACHES)
+            records = feed_history.object_records(A.valid_approaches(A.feed_entries(A.feed_files(landing))))
+            if batch_id:
+                records = feed_history.merged_records(records.unionByName(state.read_batch("catalog", batch_id - 1)))
+            state.write("catalog", batch_id, records)
+            state.commit(batch_id)
 
     return run
 

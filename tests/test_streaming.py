@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from stellarlake import workspace
 from stellarlake.operators import approaches as A
 from stellarlake.operators import feed_history, loading
-from stellarlake.schemas import POSITIONS_TABLE, APPROACHES_TABLE
+from stellarlake.schemas import POSITIONS_TABLE, APPROACHES_TABLE, LANDING_SCHEMA
 from stellarlake.streaming import ingest
 from stellarlake.streaming.state import BatchState
 from tests import fixtures
@@ -149,3 +150,19 @@ def test_quarantine_keeps_only_what_it_writes(spark, scratch_dir, monkeypatch):
     ingest.quarantine_batch(spark, f"{scratch_dir}/state")(rows, 0)
     assert kept == [["file_path", "landed_at", "reason", "payload"]]
     assert [r.reason for r in ingest.quarantine(spark, f"{scratch_dir}/state").collect()] == ["bad_coordinate"]
+
+
+def test_shuffles_of_a_batch_grow_with_its_payloads(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_BYTES", 10)
+    landing = spark.range(40).selectExpr("'12345' AS payload")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with workspace.shuffles_sized_for(landing):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 21
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_catalog_keeps_no_parsed_documents_in_memory(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", None)
+    landing = spark.createDataFrame([], LANDING_SCHEMA)
+    ingest.catalog_batch(spark, f"{scratch_dir}/state")(landing, 0)
+    assert ingest.object_catalog(spark, f"{scratch_dir}/state").count() == 0
