@@ -166,3 +166,18 @@ def test_catalog_keeps_no_parsed_documents_in_memory(spark, scratch_dir, monkeyp
     landing = spark.createDataFrame([], LANDING_SCHEMA)
     ingest.catalog_batch(spark, f"{scratch_dir}/state")(landing, 0)
     assert ingest.object_catalog(spark, f"{scratch_dir}/state").count() == 0
+
+
+def test_position_batches_get_more_tasks_for_more_payloads(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_BYTES", 50)
+    tasks, delta = [], ingest._profile_delta
+
+    def counted(rows):
+        tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return delta(rows)
+
+    monkeypatch.setattr(ingest, "_profile_delta", counted)
+    rows = [(position_file(i), T0, position_doc(1780272000 + i, "1", "1")) for i in range(5)]
+    ingest.position_batch(spark, f"{scratch_dir}/table", f"{scratch_dir}/state")(landing(spark, rows), 0)
+    assert tasks == [sum(len(payload) for *_, payload in rows) // 50 + 1]
+    assert ingest.appended_rows(spark, f"{scratch_dir}/state", POSITIONS_TABLE).count() == 5
