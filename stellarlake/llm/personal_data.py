@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +27,19 @@ KINDS = ("email", "ip", "card", "phone")
 #: Labelled items of each kind, and places without any, that the tagger is trained on at most.
 ITEMS_PER_KIND = 400
 #: Characters that the tagger reads at once in training and in texts; windows in texts overlap.
-TRAINING_WINDOW, WINDOW, OVERLAP = 80, 512, 64
+TRAINING_WINDOW, WINDOW, OVERLAP = 80, 2048, 64
+#: Windows that are read side by side.
+WINDOWS_AT_ONCE = 3072
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: A pattern that begins with the characters it can start with is searched several times as fast.
 _NUMBERS = {
-    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "ip": re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 #: Places that resemble an item without being one: digits, and words that also spell out a sign.
-_RESEMBLING = re.compile(r"[0-9][0-9 .,:/-]{3,}|\b(?:at|dot)\b", re.IGNORECASE)
+_RESEMBLING = re.compile(r"[0-9AaDd](?:(?<=[0-9])[0-9 .,:/-]{3,}|(?<=\b[Aa])[Tt]\b|(?<=\b[Dd])[Oo][Tt]\b)")
 #: Ways to write the signs of an address: as such, in brackets, or as a word.
 _AT, _DOT = (rf"(?:{sign}| ?[\[({{<] ?(?:{sign}|{word}) ?[\])}}>] ?| {word} )" for sign, word in (("@", "at"), (r"\.", "dot")))
 _ADDRESS = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)+", re.IGNORECASE)
@@ -183,25 +187,30 @@ def train_tagger(rows: list[dict], windows: int = 4_000, seed: int = 7) -> Tagge
 def tagged_spans(texts: list[str], tagger: Tagger, known: list[list[Span]]) -> list[list[Span]]:
     """Spans that the tagger adds to those ``known`` in each text."""
     step, edge = WINDOW - OVERLAP, OVERLAP // 2
-    windows = [-(-len(t) // step) for t in texts]
-    first = np.cumsum([0, *windows])
-    added: list[list[Span]] = [[] for _ in texts]
-    codes = np.full(first[-1] * step + len(texts) * OVERLAP, characters(" ")[0], np.uint8)
-    for i, text in enumerate(texts):
-        start = first[i] * step + i * OVERLAP + edge
-        codes[start:start + len(text)] = characters(text)
+    lengths = np.array([len(t) for t in texts], np.int64)
+    first = np.cumsum(lengths + OVERLAP) - lengths - edge  # where each text begins, with blanks around it
+    codes = np.full((lengths + OVERLAP).sum() + WINDOW, characters(" ")[0], np.uint8)
+    for text, at in zip(texts, first):
+        codes[at:at + len(text)] = characters(text)
+    windows = -(-lengths // step)
     owner = np.repeat(np.arange(len(texts)), windows)
-    starts = np.arange(first[-1]) * step + owner * OVERLAP
-    tags = np.zeros((first[-1], step), np.int8)
-    for a in range(0, len(starts), 1024):
-        tags[a:a + 1024] = tagger.decode(codes[starts[a:a + 1024, None] + np.arange(WINDOW)])[:, edge:edge + step]
-    tags = tags.ravel()
+    offsets = (np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]) * step
+    starts, sizes = first[owner] + offsets - edge, np.minimum(lengths[owner] - offsets + OVERLAP, WINDOW)
+    order = np.argsort(-sizes, kind="stable")
+    tags = np.zeros(len(codes), np.int8)
+    for a in range(0, len(order), WINDOWS_AT_ONCE):
+        part = order[a:a + WINDOWS_AT_ONCE]
+        found = tagger.decode(sliding_window_view(codes, sizes[part[0]])[starts[part]], sizes[part])
+        for w in np.flatnonzero(found.any(axis=1)):
+            start, size = starts[part[w]], sizes[part[w]]
+            tags[start + edge:start + size - edge] = found[w, edge:size - edge]
     places = np.flatnonzero(tags)
-    cuts = np.flatnonzero((np.diff(places) != 1) | (np.diff(tags[places]) != 0) | (np.diff(owner[places // step]) != 0)) + 1
+    cuts = np.flatnonzero((np.diff(places) != 1) | (np.diff(tags[places]) != 0)) + 1
+    added: list[list[Span]] = [[] for _ in texts]
     reached = 0, 0
     for run in np.split(places, cuts) if len(places) else ():
-        i = owner[run[0] // step]
-        start, end = (min(int(p - first[i] * step), len(texts[i])) for p in (run[0], run[-1] + 1))
+        i = int(np.searchsorted(first, run[0], side="right")) - 1
+        start, end = int(run[0] - first[i]), int(run[-1] + 1 - first[i])
         if (i, start) < reached:
             continue  # in a word that an earlier run was extended to
         while 0 < start and texts[i][start - 1:start + 1].isalnum():
@@ -229,7 +238,7 @@ def personal_spans(docs: DataFrame, carry: list[str]) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in (part for whole in batches for part in small_parts(whole)):
+        for batch in (part for whole in batches for part in small_parts(whole, limit=4 << 20)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             known = [pattern_spans(t) for t in texts]
             added = tagged_spans(texts, model.value, known) if model.value else [[] for _ in texts]

@@ -11,8 +11,8 @@ LETTERS = 97  # printable ASCII and one class for everything else
 
 
 def characters(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64) - 32
-    return np.where((codes >= 0) & (codes < LETTERS - 1), codes, LETTERS - 1)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32) - np.uint32(32)  # control characters wrap around
+    return np.minimum(codes, LETTERS - 1).astype(np.uint8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -24,6 +24,14 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - most).sum(axis=axis)) + most.squeeze(axis)
 
 
+def _aligned(*shape: int) -> np.ndarray:
+    """Zeros that begin with a cache line, which makes arithmetic on them up to twice as fast."""
+    size = int(np.prod(shape))
+    room = np.zeros(size + 16, np.float32)
+    start = -room.ctypes.data // room.itemsize % 16
+    return room[start:start + size].reshape(shape)
+
+
 class Tagger:
     """Tags characters 0 to ``tags`` - 1; all parameters are in ``self.p``."""
 
@@ -58,46 +66,68 @@ class Tagger:
                                  for way in ("forward", "backward")], axis=2)
         return states @ self.p["out"] + self.p["bias"], states
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The best tag sequence of each window."""
-        best, move = self._quick_scores(x), self.p["next"].astype(np.float32)
-        for t in range(1, len(best)):
-            best[t] += (best[t - 1][:, None] + move[:, :, None]).max(axis=0)
-        tags = np.empty((len(best), len(x)), np.int8)
-        tags[-1] = best[-1].argmax(axis=0)
-        for t in range(len(best) - 2, -1, -1):
-            paths = best[t] + np.take(move, tags[t + 1], axis=1)
-            tags[t], most = 0, paths[0].copy()
-            for tag in range(1, len(move)):
-                tags[t][paths[tag] > most] = tag
-                np.maximum(most, paths[tag], out=most)
-        return tags.T
-
-    def _quick_scores(self, x: np.ndarray) -> np.ndarray:
-        """The scores of ``_scores`` as (place, tag, window), in single precision.
-
-        With windows as the last axis each gate is contiguous, which makes reading texts twice as fast.
+    def decode(self, x: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+        """The best tag sequence of each window.
+
+        With ``sizes``, which must not rise from one window to the next, only so many characters of each
+        window are read, and the tags of the others are 0.
+        """
+        sizes = np.full(len(x), x.shape[1]) if sizes is None else sizes
+        open_windows = np.searchsorted(-sizes, -np.arange(x.shape[1]))
+        best, move = self._quick_scores(x, open_windows), self.p["next"].astype(np.float32)
+        plain = np.ones(len(x), bool)  # windows in which the best way to tag 0 has been tag 0 so far
+        for before, here in zip(best, best[1:]):
+            n = here.shape[1]
+            reached = (before[:, None, :n] + move[:, :, None]).max(axis=0)
+            plain[:n] &= reached[0] == before[0, :n] + move[0, 0]
+            here += reached
+        for t in np.unique(sizes[sizes > 0]) - 1:
+            ends = slice(open_windows[t + 1] if t + 1 < len(best) else 0, open_windows[t])
+            plain[ends] &= best[t][:, ends].argmax(axis=0) == 0
+        tags, others, after = np.zeros(x.shape, np.int8), np.flatnonzero(~plain), np.empty(0, np.int8)
+        for t in range(len(best) - 1, -1, -1):
+            windows = others[:np.searchsorted(others, open_windows[t])]
+            paths = best[t][:, windows]
+            paths[:, :len(after)] += np.take(move, after, axis=1)
+            after = tags[windows, t] = paths.argmax(axis=0)
+        return tags
+
+    def _quick_scores(self, x: np.ndarray, open_windows: np.ndarray) -> list[np.ndarray]:
+        """The scores of ``_scores`` as (tag, window) for each place, in single precision.
+
+        At each place only the first ``open_windows`` are read. Each gate is an array of its own, (window,
+        unit), so that all steps run over contiguous memory. A sigmoid is (1 + tanh of half its input) / 2;
+        its last halving is left to what follows, so ``h`` is twice the hidden state.
         """
-        (n, length), k = x.shape, self.hidden
-        halves = np.repeat(np.float32([0.5, 1]), [3 * k, k])  # a sigmoid is a tanh of half its input
-        scores = np.tile(self.p["bias"].astype(np.float32)[:, None], (length, 1, n))
-        letters = np.empty((n, 4 * k), np.float32)
+        k, letters_at = self.hidden, np.ascontiguousarray(x.T)
+        scores = [np.repeat(self.p["bias"].astype(np.float32)[:, None], n, axis=1) for n in open_windows]
+        rows = LETTERS * np.arange(4)[:, None]
+        room = _aligned(2, 4 * k * len(x))
         for side, way in enumerate(("forward", "backward")):
-            into, back = ((self.p[f"{way}_{name}"] * halves).astype(np.float32) for name in ("in", "back"))
-            back, out = back.T.copy(), self.p["out"][side * k:(side + 1) * k].T.astype(np.float32)
-            h, c = np.zeros((k, n), np.float32), np.zeros((k, n), np.float32)
-            for t in range(length) if way == "forward" else range(length - 1, -1, -1):
-                gates = back @ h
-                gates += np.take(into, x[:, t], axis=0, out=letters, mode="clip").T
+            into, back = (np.ascontiguousarray(self.p[f"{way}_{name}"].reshape(-1, 4, k).transpose(1, 0, 2), np.float32)
+                          for name in ("in", "back"))
+            into[:3] *= 0.5
+            back[:3] *= 0.5
+            table, back = _aligned(4 * LETTERS, k), back * np.float32(0.5)
+            table[:] = into.reshape(-1, k)
+            out = self.p["out"][side * k:(side + 1) * k].T.astype(np.float32) * np.float32(0.5)
+            hidden, cells = _aligned(len(x), k), _aligned(len(x), k)
+            for t in range(len(scores)) if way == "forward" else range(len(scores) - 1, -1, -1):
+                n = open_windows[t]
+                h, c = hidden[:n], cells[:n]
+                gates, letters = room[:, :4 * k * n].reshape(2, 4, n, k)
+                np.matmul(h, back, out=gates)
+                gates += table.take(letters_at[t, :n] + rows, axis=0, out=letters, mode="clip")
                 np.tanh(gates, out=gates)
-                opened = gates[:3 * k]
-                opened *= 0.5
-                opened += 0.5
-                c *= gates[k:2 * k]
-                c += gates[:k] * gates[3 * k:]
-                h = np.tanh(c)
-                h *= gates[2 * k:3 * k]
-                scores[t] += out @ h
+                gates[:3] += 1
+                i, f, o, g = gates
+                c *= f
+                g *= i
+                c += g
+                c *= 0.5
+                np.tanh(c, out=h)
+                h *= o
+                scores[t] += out @ h.T
         return scores
 
     def gradient(self, x: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:

@@ -1,10 +1,13 @@
 """The tagger finds items in notations that no pattern covers. All contact data here is made up."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from stellarlake.llm import personal_data
+from stellarlake.llm.tagger import Tagger
 
 WORDS = "the order was sent on monday and we look at it again when they call from room number or page".split()
 
@@ -55,3 +58,30 @@ def test_repeated_items_are_learned_once(spark):
     rows = [(f"call +1 (017) 555-7713 or {i}.0.0.1",) for i in range(50)]
     items = personal_data.training_items(spark.createDataFrame(rows, "text string"))
     assert sum(r["kind"] == "phone" for r in items) == 1 and sum(r["kind"] == "ip" for r in items) == 50
+
+
+def test_texts_are_read_once_without_filling_up_windows():
+    class Counting:
+        read = 0
+
+        def decode(self, x, sizes=None):
+            self.read += x.size if sizes is None else int(sizes.sum())
+            return np.zeros(x.shape, np.int8)
+
+    texts, tagger = ["a" * n for n in (5000, 0, 460, 1, 900)], Counting()
+    assert personal_data.tagged_spans(texts, tagger, [[] for _ in texts]) == [[]] * 5
+    assert sum(map(len, texts)) <= tagger.read < 1.1 * sum(map(len, texts))
+
+
+def test_windows_of_any_length_are_decoded_as_if_alone():
+    tagger, draw = Tagger(3, hidden=4), np.random.default_rng(2)
+    tagger.p["next"], tagger.p["bias"] = draw.normal(0, 1, (3, 3)), np.array([0.5, 0, 0])
+    tagger.p["out"] *= 20
+    x, sizes = draw.integers(0, 97, (40, 7)), np.sort(draw.integers(1, 8, 40))[::-1]
+    tags = tagger.decode(x, sizes)
+    for row, size, found in zip(x, sizes, tags):
+        scores, places = tagger._scores(row[None, :size])[0][0], np.arange(size)
+        best = max(itertools.product(range(3), repeat=int(size)), key=lambda way: scores[places, way].sum()
+                   + sum(tagger.p["next"][a, b] for a, b in itertools.pairwise(way)))
+        assert tuple(found) == best + (0,) * (7 - size)
+    assert tags.any(axis=1).any() and not tags.any(axis=1).all()
