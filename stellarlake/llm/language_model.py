@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from stellarlake.llm.words import hashed_words, mixed, small_parts, text_bytes
 from stellarlake.sources.tables import read_table
+from stellarlake.workspace import stored_copy
 
 CLASSES, FEATURE_BITS, FEATURES = 64, 14, 4
 GROUP_BYTES = 40 << 20
 #: Models trained side by side in a round, one for each core up to this many.
 MOST_REPLICAS = 256
 _END_WORD = mixed(np.array([1], np.uint64))[0]
+#: Class of a word by its last byte, times 256, and the byte before that.
+_CLASS = 1 + (mixed(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int64)
 
 
 class Tokens(NamedTuple):
@@ -43,10 +46,8 @@ def tokens(part: pa.RecordBatch) -> Tokens:
     texts = text_bytes(part.column("text"))
     found = hashed_words(texts)
     data = texts.data | np.uint8(32)
-    last = data[found.last].astype(np.uint64)
-    before = np.where(found.last > found.first, data[np.maximum(found.last - 1, 0)], 0).astype(np.uint64)
-    classes = 1 + (mixed(last * np.uint64(256) + before) % np.uint64(CLASSES - 1)).astype(np.int64)
-    at = found.ends[1:]
+    before = np.where(found.last > found.first, data[np.maximum(found.last - 1, 0)], 0)
+    classes, at = _CLASS[data[found.last].astype(np.int64) << 8 | before], found.ends[1:]
     return Tokens(np.insert(found.hashes, at, _END_WORD), np.insert(classes, at, 0),
                   found.ends + np.arange(len(found.ends)))
 
@@ -68,24 +69,42 @@ def features(found: Tokens) -> np.ndarray:
 
 
 def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = weights[rows[:, 0]]
+    total = weights.take(rows[:, 0], axis=0)
     for i in range(1, rows.shape[1]):
-        total += weights[rows[:, i]]
+        total += weights.take(rows[:, i], axis=0)
     total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+    total -= np.log(np.exp(total).sum(axis=1, keepdims=True))
+    return total
+
+
+def summed_by_row(error: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``rows``, and for each the sum of the errors of the tokens that have it.
+
+    Most values occur once or twice in a batch; only the others need a general sum.
+    """
+    flat = rows.ravel().astype(np.uint16)  # short integers sort in linear time
+    order = np.argsort(flat, kind="stable")
+    token, flat = order // rows.shape[1], flat[order].astype(np.int64)
+    first = np.flatnonzero(np.diff(flat, prepend=-1))
+    n = np.diff(first, append=len(flat))
+    total = error.take(token[first], axis=0)
+    total[n == 2] += error.take(token[first[n == 2] + 1], axis=0)
+    if (more := n > 2).any():
+        total[more] = np.add.reduceat(error.take(token[np.repeat(more, n)], axis=0), np.cumsum(n[more]) - n[more], axis=0)
+    return flat[first], total
 
 
 def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray,
             rate: float = 0.5) -> None:
     """One AdaGrad step on a batch, in place."""
-    error = -np.exp(log_softmax(weights, rows))
+    error = log_softmax(weights, rows)
+    np.negative(np.exp(error, out=error), out=error)
     error[np.arange(len(classes)), classes] += 1
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    row, first = np.unique(flat[order], return_index=True)
-    gradient = np.add.reduceat(error[order // rows.shape[1]], first, axis=0)
+    row, gradient = summed_by_row(error, rows)
     squares[row] += (gradient * gradient).mean(axis=1)
-    weights[row] += rate * gradient / np.sqrt(squares[row] * CLASSES)[:, None].clip(1e-3)
+    gradient *= rate
+    gradient /= np.sqrt(squares[row] * CLASSES)[:, None].clip(1e-3)
+    weights[row] += gradient
 
 
 def train(docs: DataFrame, rounds: int = 2) -> np.ndarray:
@@ -155,7 +174,8 @@ def score(docs: DataFrame) -> DataFrame:
                          "class": np.concatenate(classes)[at],
                          "n": np.bincount(inverse, np.concatenate(counts)).astype(np.int64)})
 
-    asked = grouped.groupBy("part").applyInArrow(vocabulary, "part long, word long, class long, n long")
+    asked = stored_copy(grouped.groupBy("part").applyInArrow(
+        vocabulary, "part long, word long, class long, n long"), "group-words")
     counts = asked.groupBy("word").agg(F.sum("n").alias("c"), F.min("class").alias("class")).where("c > 0").checkpoint()
     by_class = counts.groupBy("class").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).toArrow()
     n, v = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -176,8 +196,8 @@ def score(docs: DataFrame) -> DataFrame:
                 c = np.where(word[at] == wanted, count[at], 0) if len(word) else np.zeros(len(wanted), np.int64)
                 weight = np.log10(c + 0.5)
                 rows, log_class = features(found), np.empty(len(c))
-                for a in range(0, len(c), 8192):
-                    some = slice(a, a + 8192)
+                for a in range(0, len(c), 1024):
+                    some = slice(a, a + 1024)
                     chosen = found.classes[some]
                     log_class[some] = log_softmax(model.value, rows[some])[np.arange(len(chosen)), chosen]
                 score = log_class / np.log(10) + weight - in_class[found.classes]

@@ -11,9 +11,14 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: What a byte of a text adds to the hash of its word: none is 0 but white space.
+_VALUE = np.where(_SPACE, 0, _LOWER + 1).astype(np.uint8)
 #: Odd multipliers by a byte's place in its word; later places use them again.
 _PLACES = np.random.default_rng(20).integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Bytes hashed at a time, so that what is computed for each of them stays in the processor's cache.
+_BLOCK = 1 << 15
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits."""
@@ -53,12 +58,18 @@ def hashed_runs(data: np.ndarray, first: np.ndarray) -> np.ndarray:
 
     Bytes of value 0 at the end of a run do not count.
     """
-    place = np.arange(first[0], len(data), dtype=np.int64)
-    place -= np.repeat(first, np.diff(first, append=len(data)))
-    place &= len(_PLACES) - 1
-    terms = _PLACES[place]
-    terms *= data[first[0]:]
-    return mixed(np.add.reduceat(terms, first - first[0]))
+    ends = np.append(first, len(data))
+    edges = [*np.searchsorted(first, np.arange(first[0], len(data), _BLOCK)).tolist(), len(first)]
+    sums = np.empty(len(first), np.uint64)
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            place = np.arange(ends[a], ends[b], dtype=np.int64)
+            place -= np.repeat(first[a:b], np.diff(ends[a:b + 1]))
+            place &= len(_PLACES) - 1
+            terms = _PLACES[place]
+            terms *= data[ends[a]:ends[b]]
+            sums[a:b] = np.add.reduceat(terms, first[a:b] - first[a])
+    return mixed(sums)
 
 
 class Words(NamedTuple):
@@ -88,8 +99,7 @@ def hashed_words(texts: TextBytes) -> Words:
     last = np.flatnonzero(stops)
     if not len(first):
         return Words(np.empty(0, np.uint64), np.zeros(len(ends), np.int64), first, last)
-    values = (_LOWER[data].astype(np.uint64) + np.uint64(1)) * inside[:-1]
-    return Words(hashed_runs(values, first), np.searchsorted(first, ends), first, last)
+    return Words(hashed_runs(_VALUE[data], first), np.searchsorted(first, ends), first, last)
 
 
 #: A shingle is kept with the place of its text above these bits.
