@@ -5,12 +5,14 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Id that ends every document.
 END = 0
 _WHITE_RUN = re.compile(r"\s\s")
 _WORD_START = re.compile(r"(?=[ \n]\S)")
+_PLAIN_WORD = re.compile(r"\n?\S+")
 
 
 def default_tokenizer() -> str:
@@ -24,6 +26,10 @@ def definition(path: str) -> str:
         return f.read()
 
 
+def _in_text(word: str) -> str:
+    return word if word[:1] == "\n" else " " + word
+
+
 class _Words(dict):
     """Ids by word, as bytes. A word stands for itself after a space, or starts with a new line.
 
@@ -32,16 +38,47 @@ class _Words(dict):
 
     def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
         super().__init__()
-        self.encode, self.limit, self.older = tokenizer.encode, limit, {}
-
-    def __missing__(self, word: str) -> bytes:
+        self.encode, self.limit, self.older, self.new = tokenizer.encode, limit, {}, set()
+        vocabulary = tokenizer.get_vocab()
+        #: By id: does the token begin with a space or a new line, as byte-level vocabularies write them?
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
+
+    def __missing__(self, word: str) -> bytes | str:
+        """Ids from the older generation; a new word is noted and stands for its ids until it is encoded."""
         ids = self.older.get(word)
         if ids is None:
-            text = word if word[:1] == "\n" else " " + word
-            ids = array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+            self.new.add(word)
+            return word
         self[word] = ids
         return ids
 
+    def ids(self, words: list[str]) -> bytes:
+        found = list(map(self.__getitem__, words))
+        if self.new:
+            self.learn()
+            found = [self[x] if type(x) is str else x for x in found]
+        return b"".join(found)
+
+    def learn(self) -> None:
+        """Encode the new words, all in one call, which takes half the time of a call for each.
+
+        Each begins with the only white space in it, so its first token shows where it begins. Words
+        with other white space are encoded on their own.
+        """
+        plain = [w for w in self.new if _PLAIN_WORD.fullmatch(w)]
+        ids = self.encoded("".join(map(_in_text, plain)))
+        starts = np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])
+        if len(starts) == len(plain):  # not if words next to each other make up an added token
+            edges = [*(4 * starts).tolist(), len(ids)]
+            self.update(zip(plain, map(ids.__getitem__, map(slice, edges, edges[1:]))))
+            self.new.difference_update(plain)
+        self.update((w, self.encoded(_in_text(w))) for w in self.new)
+        self.new.clear()
+
+    def encoded(self, text: str) -> bytes:
+        return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+
     def tidy(self) -> None:
         if len(self) > self.limit:
             self.older = self.copy()
@@ -71,8 +108,8 @@ class Encoder:
             words = [w[1:] if w[0] == " " else w for w in words]
         else:
             start, *words = text.replace("\n", " \n").split(" ")
-        first = array("I", self.tokenizer.encode(start, add_special_tokens=False).ids).tobytes()
-        found = b"".join(map(self.words.__getitem__, words))
+        first = self.words.encoded(start)
+        found = self.words.ids(words)
         self.words.tidy()
         return first + found + END.to_bytes(4, "little")
 
